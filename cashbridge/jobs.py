@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cashbridge.plans import diagnostics, findings, quality
 from cashbridge.plans.build import Reconciliation
 from cashbridge.sources.feeds import read_raw_feeds
 
@@ -82,6 +83,151 @@ def payment_attempts_summary(spark: SparkSession, location: str) -> DataFrame:
 
 
 def feed_row_counts(spark: SparkSession, location: str) -> DataFrame:
-    from cashbridge.plans.diagnostics import feed_row_counts as counts
+    return diagnostics.feed_row_counts(read_raw_feeds(spark, location))
 
-    return counts(read_raw_feeds(spark, location))
+
+# Diagnostics ------------------------------------------------------------------
+
+
+def timestamp_years(spark: SparkSession, location: str) -> DataFrame:
+    return diagnostics.timestamp_years(read_raw_feeds(spark, location))
+
+
+def order_status_breakdown(spark: SparkSession, location: str) -> DataFrame:
+    return diagnostics.order_status_breakdown(_recon(spark, location).orders)
+
+
+def duplicate_payment_summary(spark: SparkSession, location: str) -> DataFrame:
+    return diagnostics.duplicate_payment_summary(_recon(spark, location).payments)
+
+
+def dedup_counts(spark: SparkSession, location: str) -> DataFrame:
+    r = _recon(spark, location)
+    return diagnostics.dedup_counts(r.payments, r.settlements)
+
+
+def cash_by_status(spark: SparkSession, location: str) -> DataFrame:
+    r = _recon(spark, location)
+    return diagnostics.cash_by_status(r.orders, r.settlements)
+
+
+def cash_still_held(spark: SparkSession, location: str) -> DataFrame:
+    r = _recon(spark, location)
+    return diagnostics.cash_still_held(r.orders, r.settlements, r.refunds_by_order)
+
+
+def ledger_grain_check(spark: SparkSession, location: str) -> DataFrame:
+    r = _recon(spark, location)
+    return diagnostics.ledger_grain_check(
+        [
+            ("orders", "order_id", r.orders),
+            ("payments", "payment_id", r.payments),
+            ("refunds", "refund_id", r.refunds),
+            ("shipping", "shipment_id", r.shipping),
+            ("settlements", "order_id", r.settlements),
+            ("ledger", "order_id", r.ledger),
+        ]
+    )
+
+
+def shipping_evidence(spark: SparkSession, location: str) -> DataFrame:
+    r = _recon(spark, location)
+    return diagnostics.shipping_evidence(r.orders, r.settlements, r.shipping)
+
+
+def revenue_category_summary(spark: SparkSession, location: str) -> DataFrame:
+    return diagnostics.revenue_category_summary(_recon(spark, location).ledger)
+
+
+def compare_policies(spark: SparkSession, location: str) -> DataFrame:
+    return diagnostics.compare_policies(_recon(spark, location).facts)
+
+
+def recognised_by_currency(spark: SparkSession, location: str) -> DataFrame:
+    return diagnostics.recognised_by_currency(_recon(spark, location).ledger)
+
+
+def order_timestamp_check(spark: SparkSession, location: str) -> DataFrame:
+    return diagnostics.order_timestamp_check(_recon(spark, location).orders)
+
+
+def worst_clock_skew(spark: SparkSession, location: str) -> DataFrame:
+    return diagnostics.worst_clock_skew(_recon(spark, location).orders)
+
+
+def data_defect_summary(spark: SparkSession, location: str) -> DataFrame:
+    r = _recon(spark, location)
+    return diagnostics.data_defect_summary(r.orders, r.settlements, r.shipping)
+
+
+# Findings ---------------------------------------------------------------------
+
+
+def leakage_summary(spark: SparkSession, location: str) -> DataFrame:
+    r = _recon(spark, location)
+    return findings.leakage_summary(r.revenue_bridge_by_currency(), r.ledger)
+
+
+def improper_charge_exposure(spark: SparkSession, location: str) -> DataFrame:
+    return findings.improper_charge_exposure(_recon(spark, location).ledger)
+
+
+def refund_timing(spark: SparkSession, location: str) -> DataFrame:
+    r = _recon(spark, location)
+    return findings.refund_timing(r.ledger, r.refunds)
+
+
+def fees_on_refunds(spark: SparkSession, location: str) -> DataFrame:
+    return findings.fees_on_refunds(_recon(spark, location).ledger)
+
+
+def payment_recovery(spark: SparkSession, location: str) -> DataFrame:
+    return findings.payment_recovery(_recon(spark, location).attempts)
+
+
+# Quality ----------------------------------------------------------------------
+
+
+def unique_key_violations(spark: SparkSession, location: str) -> DataFrame:
+    return quality.unique_key_violations(_recon(spark, location).relations())
+
+
+def not_null_violations(spark: SparkSession, location: str) -> DataFrame:
+    return quality.not_null_violations(_recon(spark, location).relations())
+
+
+def accepted_value_violations(spark: SparkSession, location: str) -> DataFrame:
+    return quality.accepted_value_violations(_recon(spark, location).relations())
+
+
+def orphan_key_violations(spark: SparkSession, location: str) -> DataFrame:
+    return quality.orphan_key_violations(_recon(spark, location).relations())
+
+
+def bridge_balance_check(spark: SparkSession, location: str) -> DataFrame:
+    return quality.bridge_balance_check(_recon(spark, location).revenue_bridge())
+
+
+def invariant_checks(spark: SparkSession, location: str) -> DataFrame:
+    r = _recon(spark, location)
+    return quality.invariant_checks(
+        r.ledger,
+        r.settlements,
+        r.attempts,
+        r.revenue_bridge(),
+        r.revenue_bridge_by_currency(),
+        r.revenue_by_month(),
+    )
+
+
+def data_quality_run(spark: SparkSession, location: str) -> DataFrame:
+    """Build the relations under test once (checkpointed), then run all 41 checks."""
+    r = _recon(spark, location).materialize()
+    return quality.data_quality_run(r.relations())
+
+
+FRESHNESS_AS_OF = "2026-01-01 00:00:00"
+
+
+def feed_freshness_run(spark: SparkSession, location: str) -> DataFrame:
+    return quality.feed_freshness_run(read_raw_feeds(spark, location), FRESHNESS_AS_OF)

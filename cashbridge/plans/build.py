@@ -124,3 +124,18 @@ class Reconciliation:
 
     def payment_attempts_summary(self) -> DataFrame:
         return reports.payment_attempts_summary(self.attempts)
+
+    def relations(self) -> dict[str, DataFrame]:
+        """Every relation the declared quality checks look at, by check name."""
+        return {
+            "orders": self.orders,
+            "payments": self.payments,
+            "refunds": self.refunds,
+            "shipping": self.shipping,
+            "settlements": self.settlements,
+            "ledger": self.ledger,
+            "bridge": self.revenue_bridge(),
+            "by_currency": self.revenue_bridge_by_currency(),
+            "by_month": self.revenue_by_month(),
+            "attempts": self.payment_attempts_summary(),
+        }

@@ -4,7 +4,9 @@ Each ``sql/<name>.sql`` file states one report in standard SQL over the raw
 tables ``raw_orders``, ``raw_payments``, ``raw_refunds``, ``raw_shipping`` and
 ``fx_rates``.  The shared staging, settlement and ledger definitions live in
 ``sql/ledger_relations.sql`` as common table expressions; a report file may
-start with its own ``WITH`` list, which is appended to the shared one.  The
+start with its own ``WITH`` list, which is appended to the shared one.  A file
+whose first line reads ``-- uses: a, b`` may select from reports ``a`` and
+``b`` as ``rpt_a`` and ``rpt_b``.  The
 statements are written independently of the DataFrame code and are used by
 the tests to compare results on a second engine.
 """
@@ -27,10 +29,25 @@ def available() -> list[str]:
     return sorted(p.stem for p in SQL_DIR.glob("*.sql") if p.stem != SHARED)
 
 
+def _uses(body: str) -> list[str]:
+    first = body.lstrip().splitlines()[0] if body.strip() else ""
+    if first.startswith("-- uses:"):
+        return [n.strip() for n in first[len("-- uses:"):].split(",") if n.strip()]
+    return []
+
+
+def _body(name: str) -> str:
+    return _read(name).strip().rstrip(";")
+
+
 def statement(name: str) -> str:
     """The complete statement for report ``name``."""
     shared = _read(SHARED).rstrip().rstrip(";")
-    body = _read(name).strip().rstrip(";")
+    body = _body(name)
+    used = "".join(f",\nrpt_{u} AS (\n{_body(u)}\n)" for u in _uses(body))
+    lines = body.splitlines()
+    if _uses(body):
+        body = "\n".join(lines[1:]).strip()
     if body[:4].upper() == "WITH":
-        return f"{shared},\n{body[4:].lstrip()}"
-    return f"{shared}\n{body}"
+        return f"{shared}{used},\n{body[4:].lstrip()}"
+    return f"{shared}{used}\n{body}"
