@@ -9,11 +9,19 @@ under the cluster's ``spark.checkpoint.dir``.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 
-from cashbridge.plans import diagnostics, findings, quality
+from cashbridge.operators import sessions
+from cashbridge.plans import diagnostics, findings, nightly, operations, quality
 from cashbridge.plans.build import Reconciliation
 from cashbridge.sources.feeds import read_raw_feeds
+from cashbridge.sources.sinks import storage_root
+
+
+# Instant at which time-dependent reports (freshness, ageing, follow-ups) are taken.
+AS_OF = "2026-01-01 00:00:00"
 
 
 def _recon(spark: SparkSession, location: str) -> Reconciliation:
@@ -226,8 +234,105 @@ def data_quality_run(spark: SparkSession, location: str) -> DataFrame:
     return quality.data_quality_run(r.relations())
 
 
-FRESHNESS_AS_OF = "2026-01-01 00:00:00"
+def feed_freshness_run(spark: SparkSession, location: str) -> DataFrame:
+    return quality.feed_freshness_run(read_raw_feeds(spark, location), AS_OF)
 
 
-def feed_freshness_run(spark: SparkSession, location: str) -> DataFrame:
-    return quality.feed_freshness_run(read_raw_feeds(spark, location), FRESHNESS_AS_OF)
+# Operations -------------------------------------------------------------------
+
+
+def stale_placed_charges(spark: SparkSession, location: str) -> DataFrame:
+    return operations.stale_placed_charges(_recon(spark, location).ledger, AS_OF)
+
+
+def unrecovered_failures_by_method(spark: SparkSession, location: str) -> DataFrame:
+    r = _recon(spark, location)
+    return operations.unrecovered_failures_by_method(r.attempts, r.payments)
+
+
+def customer_revenue_summary(spark: SparkSession, location: str) -> DataFrame:
+    return operations.customer_revenue_summary(_recon(spark, location).ledger)
+
+
+def top_customers_by_overstatement(spark: SparkSession, location: str) -> DataFrame:
+    summary = operations.customer_revenue_summary(_recon(spark, location).ledger)
+    return operations.top_customers_by_overstatement(summary)
+
+
+def daily_gateway_cash(spark: SparkSession, location: str) -> DataFrame:
+    r = _recon(spark, location)
+    return operations.daily_gateway_cash(r.payments, r.settlements)
+
+
+def payment_method_summary(spark: SparkSession, location: str) -> DataFrame:
+    return operations.payment_method_summary(_recon(spark, location).payments)
+
+
+def refund_reason_breakdown(spark: SparkSession, location: str) -> DataFrame:
+    return operations.refund_reason_breakdown(_recon(spark, location).refunds)
+
+
+def carrier_performance(spark: SparkSession, location: str) -> DataFrame:
+    return operations.carrier_performance(_recon(spark, location).shipping)
+
+
+def refund_cohort_matrix(spark: SparkSession, location: str) -> DataFrame:
+    r = _recon(spark, location)
+    return operations.refund_cohort_matrix(r.ledger, r.refunds)
+
+
+def currency_mismatch_payments(spark: SparkSession, location: str) -> DataFrame:
+    r = _recon(spark, location)
+    return operations.currency_mismatch_payments(r.settlements, r.orders)
+
+
+def orphan_payment_cash(spark: SparkSession, location: str) -> DataFrame:
+    r = _recon(spark, location)
+    return operations.orphan_payment_cash(r.payments, r.orders)
+
+
+def negative_revenue_orders(spark: SparkSession, location: str) -> DataFrame:
+    return operations.negative_revenue_orders(_recon(spark, location).ledger)
+
+
+def split_payment_orders(spark: SparkSession, location: str) -> DataFrame:
+    r = _recon(spark, location)
+    return operations.split_payment_orders(r.payments, r.settlements)
+
+
+def pending_refund_aging(spark: SparkSession, location: str) -> DataFrame:
+    return operations.pending_refund_aging(_recon(spark, location).refunds, AS_OF)
+
+
+def deferred_cash_rollforward(spark: SparkSession, location: str) -> DataFrame:
+    return operations.deferred_cash_rollforward(_recon(spark, location).ledger)
+
+
+def duplicate_shipment_orders(spark: SparkSession, location: str) -> DataFrame:
+    return operations.duplicate_shipment_orders(_recon(spark, location).shipping)
+
+
+def top_attempt_orders(spark: SparkSession, location: str) -> DataFrame:
+    return operations.top_attempt_orders(_recon(spark, location).payments)
+
+
+def refund_payment_mismatch(spark: SparkSession, location: str) -> DataFrame:
+    r = _recon(spark, location)
+    return operations.refund_payment_mismatch(r.refunds, r.settlements)
+
+
+def retry_sessions(spark: SparkSession, location: str) -> DataFrame:
+    return sessions.retry_sessions(_recon(spark, location).payments)
+
+
+# Stored runs ------------------------------------------------------------------
+
+
+def _store_for(spark: SparkSession, kind: str, location: str) -> str:
+    digest = hashlib.sha1(location.encode("utf-8")).hexdigest()[:12]
+    return storage_root(spark, kind, digest)
+
+
+def reconcile_revenue_run(spark: SparkSession, location: str) -> DataFrame:
+    """Nightly build into the shared checkpoint folder; returns the stored ledger."""
+    return nightly.reconcile_revenue_run(spark, location, _store_for(spark, "nightly", location))
