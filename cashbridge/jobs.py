@@ -13,10 +13,10 @@ import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cashbridge.operators import sessions
-from cashbridge.plans import diagnostics, findings, nightly, operations, quality
+from cashbridge.operators import sampling, sessions
+from cashbridge.plans import currency, diagnostics, estimates, findings, nightly, operations, quality
 from cashbridge.plans.build import Reconciliation
-from cashbridge.sources.feeds import read_raw_feeds
+from cashbridge.sources.feeds import read_fx_rates, read_raw_feeds
 from cashbridge.sources.sinks import storage_root
 
 
@@ -336,3 +336,43 @@ def _store_for(spark: SparkSession, kind: str, location: str) -> str:
 def reconcile_revenue_run(spark: SparkSession, location: str) -> DataFrame:
     """Nightly build into the shared checkpoint folder; returns the stored ledger."""
     return nightly.reconcile_revenue_run(spark, location, _store_for(spark, "nightly", location))
+
+
+# Currency restatement ---------------------------------------------------------
+
+
+def fx_rate_gaps(spark: SparkSession, location: str) -> DataFrame:
+    return currency.fx_rate_gaps(_recon(spark, location).payments, read_fx_rates(spark, location))
+
+
+def revenue_restated_usd(spark: SparkSession, location: str) -> DataFrame:
+    return currency.revenue_restated_usd(_recon(spark, location).ledger, read_fx_rates(spark, location))
+
+
+def bridge_restated_usd(spark: SparkSession, location: str) -> DataFrame:
+    r = _recon(spark, location)
+    return currency.bridge_restated_usd(r.ledger, r.payments, r.settlements, read_fx_rates(spark, location))
+
+
+# Estimates and samples --------------------------------------------------------
+
+
+def approx_distinct_customers_by_month(spark: SparkSession, location: str) -> DataFrame:
+    return estimates.approx_distinct_customers_by_month(_recon(spark, location).orders)
+
+
+def approx_refund_lag_quantiles(spark: SparkSession, location: str) -> DataFrame:
+    r = _recon(spark, location)
+    return estimates.approx_refund_lag_quantiles(r.ledger, r.refunds)
+
+
+def approx_order_value_quantiles(spark: SparkSession, location: str) -> DataFrame:
+    return estimates.approx_order_value_quantiles(_recon(spark, location).orders)
+
+
+def heavy_hitter_attempt_orders(spark: SparkSession, location: str) -> DataFrame:
+    return estimates.heavy_hitter_attempt_orders(_recon(spark, location).payments)
+
+
+def audit_sample_orders(spark: SparkSession, location: str) -> DataFrame:
+    return sampling.audit_sample_orders(_recon(spark, location).ledger, k=50, seed=7)

@@ -2,13 +2,16 @@
 
 Everything is a lazy DataFrame; nothing runs until a report is written or
 collected.  When several reports are built from the same ledger, call
-``materialize`` first: it cuts the lineage with a reliable checkpoint in the
-cluster's checkpoint folder, so later reports read the stored ledger instead of
-recomputing the joins, and a lost executor does not replay the whole chain.
+``materialize`` first: it writes settlements and the ledger as Parquet under
+the cluster's checkpoint folder, so later reports read the stored tables
+instead of recomputing the joins, and a lost executor does not replay the
+whole chain.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 from cashbridge.operators.attempts import order_attempts
@@ -22,6 +25,7 @@ from cashbridge.operators.ledger import (
 from cashbridge.operators.settlement import refunds_per_order, settle_payments
 from cashbridge.plans import reports
 from cashbridge.sources.feeds import RawFeeds, read_raw_feeds
+from cashbridge.sources.sinks import storage_root
 from cashbridge.sources.staging import StagedFeeds, stage_all
 
 
@@ -102,10 +106,20 @@ class Reconciliation:
         other._facts = self._facts
         return other
 
-    def materialize(self) -> Reconciliation:
-        """Checkpoint settlements and the ledger so several reports can reuse them."""
-        self._settlements = self.settlements.checkpoint(eager=True)
-        self._ledger = self.ledger.checkpoint(eager=True)
+    def materialize(self, folder: str | None = None) -> Reconciliation:
+        """Store settlements and the ledger as Parquet and read them back.
+
+        Later reports then scan the stored tables (columnar, pruned) instead of
+        recomputing the window and joins, and lost executors replay from the
+        stored files.  ``folder`` defaults to a new folder under the cluster's
+        checkpoint location.
+        """
+        spark = self.orders.sparkSession
+        folder = folder or storage_root(spark, "work", uuid.uuid4().hex)
+        for name in ("settlements", "ledger"):
+            path = f"{folder}/{name}"
+            getattr(self, name).write.mode("overwrite").parquet(path)
+            setattr(self, f"_{name}", spark.read.parquet(path))
         return self
 
     # Reports ---------------------------------------------------------------

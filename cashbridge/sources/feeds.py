@@ -9,10 +9,8 @@ so a row that breaks one must still load.
 from __future__ import annotations
 
 import os
-from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import (
     DateType,
     DecimalType,
@@ -90,26 +88,15 @@ FEED_TABLES: dict[str, tuple[str, StructType]] = {
 }
 
 
-def conform(df: DataFrame, schema: StructType) -> DataFrame:
-    """Select the declared columns in declared order, cast to declared types.
-
-    Extra columns are dropped (so the scan reads only what is declared) and a
-    missing column is an error rather than a silent NULL.
-    """
-    missing = [f.name for f in schema.fields if f.name not in df.columns]
-    if missing:
-        raise ValueError(f"feed is missing declared columns: {missing}")
-    return df.select([F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
-
-
 def read_feed(spark: SparkSession, location: str, schema: StructType) -> DataFrame:
     """Read one raw feed stored as Parquet at ``location`` against ``schema``.
 
     ``location`` may be a file, a directory of part files or a glob.  The
-    declared schema is applied on read, so Parquet footers are not used for
-    inference and column pruning reaches the scan.
+    declared schema is applied on read (schema on read): no footer is used for
+    inference, a file whose column has another type fails the scan, and
+    column pruning and filters reach the Parquet reader.
     """
-    return conform(spark.read.schema(schema).parquet(location), schema)
+    return spark.read.schema(schema).parquet(location)
 
 
 def feed_path(root: str, table: str) -> str:
@@ -117,31 +104,60 @@ def feed_path(root: str, table: str) -> str:
     return os.path.join(root, f"{table}.parquet")
 
 
-@dataclass(frozen=True)
 class RawFeeds:
-    """The four raw feeds as read, before staging."""
+    """The four raw feeds, before staging.
+
+    Built either from DataFrames or from a folder; a feed read from a folder
+    is opened on first use, so a job touching one feed lists only that table.
+    """
 
-    orders: DataFrame
-    payments: DataFrame
-    refunds: DataFrame
-    shipping: DataFrame
+    def __init__(
+        self,
+        orders: DataFrame | None = None,
+        payments: DataFrame | None = None,
+        refunds: DataFrame | None = None,
+        shipping: DataFrame | None = None,
+        *,
+        spark: SparkSession | None = None,
+        root: str | None = None,
+    ):
+        self._frames = {"orders": orders, "payments": payments, "refunds": refunds, "shipping": shipping}
+        self._spark = spark
+        self._root = root
+
+    def feed(self, name: str) -> DataFrame:
+        df = self._frames[name]
+        if df is None:
+            if self._spark is None or self._root is None:
+                raise ValueError(f"feed {name!r} was not given")
+            table, schema = FEED_TABLES[name]
+            df = read_feed(self._spark, feed_path(self._root, table), schema)
+            self._frames[name] = df
+        return df
+
+    @property
+    def orders(self) -> DataFrame:
+        return self.feed("orders")
+
+    @property
+    def payments(self) -> DataFrame:
+        return self.feed("payments")
+
+    @property
+    def refunds(self) -> DataFrame:
+        return self.feed("refunds")
+
+    @property
+    def shipping(self) -> DataFrame:
+        return self.feed("shipping")
 
     def as_dict(self) -> dict[str, DataFrame]:
-        return {
-            "orders": self.orders,
-            "payments": self.payments,
-            "refunds": self.refunds,
-            "shipping": self.shipping,
-        }
+        return {name: self.feed(name) for name in FEED_TABLES}
 
 
 def read_raw_feeds(spark: SparkSession, root: str) -> RawFeeds:
-    """Read the four raw feeds from a folder holding ``raw_<feed>.parquet``."""
-    frames = {
-        feed: read_feed(spark, feed_path(root, table), schema)
-        for feed, (table, schema) in FEED_TABLES.items()
-    }
-    return RawFeeds(**frames)
+    """The four raw feeds under a folder holding ``raw_<feed>.parquet``, opened lazily."""
+    return RawFeeds(spark=spark, root=root)
 
 
 def read_fx_rates(spark: SparkSession, root: str) -> DataFrame:

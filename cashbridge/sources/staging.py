@@ -8,8 +8,6 @@ that the accepted-values check reports.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -68,28 +66,45 @@ def stage_shipping(raw: DataFrame) -> DataFrame:
     )
 
 
-@dataclass(frozen=True)
+STAGERS = {
+    "orders": stage_orders,
+    "payments": stage_payments,
+    "refunds": stage_refunds,
+    "shipping": stage_shipping,
+}
+
+
 class StagedFeeds:
-    """The four feeds after staging."""
+    """The four feeds after staging, each staged on first use."""
+
+    def __init__(self, raw: RawFeeds):
+        self._raw = raw
+        self._frames: dict[str, DataFrame] = {}
+
+    def feed(self, name: str) -> DataFrame:
+        if name not in self._frames:
+            self._frames[name] = STAGERS[name](self._raw.feed(name))
+        return self._frames[name]
 
-    orders: DataFrame
-    payments: DataFrame
-    refunds: DataFrame
-    shipping: DataFrame
+    @property
+    def orders(self) -> DataFrame:
+        return self.feed("orders")
+
+    @property
+    def payments(self) -> DataFrame:
+        return self.feed("payments")
+
+    @property
+    def refunds(self) -> DataFrame:
+        return self.feed("refunds")
+
+    @property
+    def shipping(self) -> DataFrame:
+        return self.feed("shipping")
 
     def as_dict(self) -> dict[str, DataFrame]:
-        return {
-            "orders": self.orders,
-            "payments": self.payments,
-            "refunds": self.refunds,
-            "shipping": self.shipping,
-        }
+        return {name: self.feed(name) for name in STAGERS}
 
 
 def stage_all(raw: RawFeeds) -> StagedFeeds:
-    return StagedFeeds(
-        orders=stage_orders(raw.orders),
-        payments=stage_payments(raw.payments),
-        refunds=stage_refunds(raw.refunds),
-        shipping=stage_shipping(raw.shipping),
-    )
+    return StagedFeeds(raw)
