@@ -10,14 +10,18 @@ under the cluster's ``spark.checkpoint.dir``.
 from __future__ import annotations
 
 import hashlib
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
 from cashbridge.operators import sampling, sessions
 from cashbridge.plans import currency, diagnostics, estimates, findings, nightly, operations, quality
 from cashbridge.plans.build import Reconciliation
-from cashbridge.sources.feeds import read_fx_rates, read_raw_feeds
+from cashbridge.sources.feeds import FEED_TABLES, feed_path, read_fx_rates, read_raw_feeds
 from cashbridge.sources.sinks import storage_root
+from cashbridge.streaming import gateway
+from cashbridge.streaming.restatement import MonthRevenueRestatement
+from cashbridge.streaming.settlements import SettlementIngest
 
 
 # Instant at which time-dependent reports (freshness, ageing, follow-ups) are taken.
@@ -376,3 +380,35 @@ def heavy_hitter_attempt_orders(spark: SparkSession, location: str) -> DataFrame
 
 def audit_sample_orders(spark: SparkSession, location: str) -> DataFrame:
     return sampling.audit_sample_orders(_recon(spark, location).ledger, k=50, seed=7)
+
+
+# Streams ----------------------------------------------------------------------
+# Each call keeps its state (checkpoint and tables) in a new folder under the
+# shared checkpoint location, so it always processes the whole input.
+
+
+def _fresh_store(spark: SparkSession, kind: str) -> str:
+    return storage_root(spark, kind, uuid.uuid4().hex)
+
+
+def settlements_stream_ingest(spark: SparkSession, location: str) -> DataFrame:
+    ingest = SettlementIngest(spark, _fresh_store(spark, "settlements_stream"))
+    return ingest.run(feed_path(location, "raw_payments"))
+
+
+def hourly_gateway_cash_stream(spark: SparkSession, location: str) -> DataFrame:
+    return gateway.hourly_gateway_cash_stream(
+        spark, feed_path(location, "raw_payments"), _fresh_store(spark, "hourly_cash_stream")
+    )
+
+
+def failure_rate_sliding_stream(spark: SparkSession, location: str) -> DataFrame:
+    return gateway.failure_rate_sliding_stream(
+        spark, feed_path(location, "raw_payments"), _fresh_store(spark, "failure_rate_stream")
+    )
+
+
+def month_revenue_stream_restatement(spark: SparkSession, location: str) -> DataFrame:
+    locations = {feed: feed_path(location, table) for feed, (table, _) in FEED_TABLES.items()}
+    job = MonthRevenueRestatement(spark, _fresh_store(spark, "month_restatement"))
+    return job.run(locations)

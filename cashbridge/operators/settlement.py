@@ -42,21 +42,30 @@ def settlement_order():
     return [F.col("processed_at").asc_nulls_last(), F.col("payment_id").asc_nulls_last()]
 
 
-def settle_payments(payments: DataFrame) -> DataFrame:
-    """Keep each order's earliest successful payment (ties: lowest payment id).
+def keep_first_per_order(candidates: DataFrame) -> DataFrame:
+    """The first row per order in settlement order, among rows with settlement columns.
 
-    Rows with a NULL order id form one group and yield one row, as in SQL
-    window partitioning.
+    Also used to merge newly arrived candidates with stored winners: the rule
+    is a minimum, so merging in any order and any batch split gives the same
+    winner.
     """
     w = Window.partitionBy("order_id").orderBy(*settlement_order())
     return (
-        successful(payments)
-        .withColumn("_rank", F.row_number().over(w))
+        candidates.withColumn("_rank", F.row_number().over(w))
         .where(F.col("_rank") == 1)
         .select(*SETTLEMENT_COLUMNS)
     )
 
 
+def settle_payments(payments: DataFrame) -> DataFrame:
+    """Keep each order's earliest successful payment (ties: lowest payment id).
+
+    Rows with a NULL order id form one group and yield one row, as in SQL
+    window partitioning.
+    """
+    return keep_first_per_order(successful(payments).select(*SETTLEMENT_COLUMNS))
+
+
 def refunds_per_order(refunds: DataFrame) -> DataFrame:
     """Total and earliest time of completed refunds per order.
 
