@@ -15,7 +15,16 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 from cashbridge.operators import sampling, sessions
-from cashbridge.plans import currency, diagnostics, estimates, findings, nightly, operations, quality
+from cashbridge.plans import (
+    currency,
+    diagnostics,
+    estimates,
+    findings,
+    models,
+    nightly,
+    operations,
+    quality,
+)
 from cashbridge.plans.build import Reconciliation
 from cashbridge.sources.feeds import FEED_TABLES, feed_path, read_fx_rates, read_raw_feeds
 from cashbridge.sources.sinks import storage_root
@@ -412,3 +421,19 @@ def month_revenue_stream_restatement(spark: SparkSession, location: str) -> Data
     locations = {feed: feed_path(location, table) for feed, (table, _) in FEED_TABLES.items()}
     job = MonthRevenueRestatement(spark, _fresh_store(spark, "month_restatement"))
     return job.run(locations)
+
+
+# Models -----------------------------------------------------------------------
+
+
+def refund_propensity_model(spark: SparkSession, location: str) -> DataFrame:
+    r = _recon(spark, location)
+    return models.refund_propensity_model(r.orders, r.payments, r.settlements, r.shipping, r.refunds)
+
+
+def payment_failure_model(spark: SparkSession, location: str) -> DataFrame:
+    return models.payment_failure_model(_recon(spark, location).payments)
+
+
+def gateway_cash_anomalies(spark: SparkSession, location: str) -> DataFrame:
+    return models.gateway_cash_anomalies(_recon(spark, location).settlements)

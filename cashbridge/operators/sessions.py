@@ -56,3 +56,40 @@ def retry_sessions(payments: DataFrame, gap_minutes: int = 30) -> DataFrame:
         F.sum("failed").cast("bigint").alias("failed"),
         F.sum("succeeded").cast("bigint").alias("succeeded"),
     ).select("order_id", "session_start", "session_end", "attempts", "failed", "succeeded")
+
+
+def attempt_position(payments: DataFrame) -> DataFrame:
+    """Add ``attempt_position``: 1 + the number of the order's attempts strictly earlier.
+
+    Computed in three levels so no task ever holds one order's whole history:
+    attempts before the row's day (a running sum over the order's days), before
+    its minute within the day (a running sum over at most 1,440 minutes), and
+    its rank within the minute.  Each window runs over rows whose count is
+    bounded by the calendar, not by the number of attempts.  Rows without an
+    order id (or attempt time) get a NULL position.
+    """
+    rows = payments.withColumn("_day", F.to_date("attempted_at")).withColumn(
+        "_minute", (F.hour("attempted_at") * 60 + F.minute("attempted_at")).cast("int")
+    )
+    per_day = rows.groupBy("order_id", "_day").agg(F.count(F.lit(1)).alias("_n_day"))
+    days = Window.partitionBy("order_id").orderBy("_day").rowsBetween(Window.unboundedPreceding, -1)
+    per_day = per_day.withColumn("_before_day", F.coalesce(F.sum("_n_day").over(days), F.lit(0)))
+    per_minute = rows.groupBy("order_id", "_day", "_minute").agg(F.count(F.lit(1)).alias("_n_min"))
+    minutes = (
+        Window.partitionBy("order_id", "_day").orderBy("_minute").rowsBetween(Window.unboundedPreceding, -1)
+    )
+    per_minute = per_minute.withColumn(
+        "_before_minute", F.coalesce(F.sum("_n_min").over(minutes), F.lit(0))
+    )
+    within = Window.partitionBy("order_id", "_day", "_minute").orderBy("attempted_at")
+    keys_day = ["order_id", "_day"]
+    keys_minute = ["order_id", "_day", "_minute"]
+    joined = (
+        rows.withColumn("_rank", F.rank().over(within))
+        .join(per_day.select(*keys_day, "_before_day"), keys_day, "left")
+        .join(per_minute.select(*keys_minute, "_before_minute"), keys_minute, "left")
+    )
+    position = F.col("_before_day") + F.col("_before_minute") + F.col("_rank")
+    return joined.withColumn("attempt_position", position.cast("bigint")).drop(
+        "_day", "_minute", "_rank", "_before_day", "_before_minute"
+    )
