@@ -15,6 +15,8 @@ Steps, each a Spark job:
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 
 from cashbridge.plans.build import Reconciliation
@@ -51,7 +53,14 @@ def reconcile_revenue_run(
     stored_ledger = spark.read.parquet(store.write(run_id, "ledger", recon.ledger))
     recon._ledger = stored_ledger
 
-    for table in REPORT_TABLES:
-        store.write(run_id, table, getattr(recon, table)())
+    # The four reports read the stored settlements and ledger (and the staged
+    # feeds) and do not depend on each other: they are submitted together so
+    # their small jobs share the cluster.
+    with ThreadPoolExecutor(max_workers=len(REPORT_TABLES)) as pool:
+        futures = [
+            pool.submit(store.write, run_id, table, getattr(recon, table)()) for table in REPORT_TABLES
+        ]
+        for future in futures:
+            future.result()
     store.commit(run_id)
     return store.read("ledger")

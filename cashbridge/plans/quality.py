@@ -84,91 +84,85 @@ def _union_all(frames: list[DataFrame]) -> DataFrame:
     return out
 
 
-def _by_relation(checks) -> dict[str, list]:
-    grouped: dict[str, list] = {}
-    for check in checks:
-        grouped.setdefault(check[0], []).append(check)
-    return grouped
-
+def _checked_relations(*declarations) -> list[str]:
+    seen: list[str] = []
+    for checks in declarations:
+        for check in checks:
+            if check[0] not in seen:
+                seen.append(check[0])
+    return seen
+
+
+def row_check_findings(
+    relations: dict[str, DataFrame],
+    unique=UNIQUE_CHECKS,
+    not_null=NOT_NULL_CHECKS,
+    accepted=ACCEPTED_VALUES,
+) -> DataFrame:
+    """All row-level findings of the declared checks, counted, in one aggregate.
 
-def unique_key_violations(relations: dict[str, DataFrame], checks=UNIQUE_CHECKS) -> DataFrame:
-    """Every non-NULL key value occurring more than once, per declared check."""
+    Each relation is scanned once: every row emits one (check_type, column,
+    value) record per unique column (its non-NULL value), per accepted-value
+    column holding a value outside the list, and per not-null column that is
+    NULL.  One aggregate over the union of all relations counts the records,
+    combining repeated values map-side before the shuffle.
+    """
     parts = []
-    for relation, cols in _by_relation(checks).items():
-        keys = F.inline(
-            F.array(
-                *[
-                    F.struct(F.lit(c).alias("column_name"), F.col(c).cast("string").alias("key_value"))
-                    for _, c in cols
-                ]
-            )
-        )
+    for relation in _checked_relations(unique, not_null, accepted):
+        records = []
+        for rel, c in unique:
+            if rel == relation:
+                value = F.col(c).cast("string")
+                records.append(F.when(value.isNotNull(), F.struct(
+                    F.lit("unique").alias("check_type"), F.lit(c).alias("column_name"), value.alias("value"))))
+        for rel, c, allowed in accepted:
+            if rel == relation:
+                bad = F.col(c).isNotNull() & ~F.col(c).isin(*allowed)
+                records.append(F.when(bad, F.struct(
+                    F.lit("accepted_values").alias("check_type"), F.lit(c).alias("column_name"),
+                    F.col(c).cast("string").alias("value"))))
+        for rel, c in not_null:
+            if rel == relation:
+                records.append(F.when(F.col(c).isNull(), F.struct(
+                    F.lit("not_null").alias("check_type"), F.lit(c).alias("column_name"),
+                    F.lit(None).cast("string").alias("value"))))
+        emitted = F.filter(F.array(*records), lambda r: r.isNotNull())
         parts.append(
             relations[relation]
-            .select(keys)
-            .where(F.col("key_value").isNotNull())
-            .select(F.lit(relation).alias("relation"), "column_name", "key_value")
+            .select(F.inline(emitted))
+            .select("check_type", F.lit(relation).alias("relation"), "column_name", "value")
         )
     return (
         _union_all(parts)
-        .groupBy("relation", "column_name", "key_value")
+        .groupBy("check_type", "relation", "column_name", "value")
         .agg(F.count(F.lit(1)).cast("bigint").alias("occurrences"))
-        .where(F.col("occurrences") > 1)
+    )
+
+
+def unique_key_violations(relations: dict[str, DataFrame], checks=UNIQUE_CHECKS) -> DataFrame:
+    """Every non-NULL key value occurring more than once, per declared check."""
+    found = row_check_findings(relations, unique=checks, not_null=[], accepted=[])
+    return found.where(F.col("occurrences") > 1).select(
+        "relation", "column_name", F.col("value").alias("key_value"), "occurrences"
     )
 
 
 def not_null_violations(relations: dict[str, DataFrame], checks=NOT_NULL_CHECKS) -> DataFrame:
     """NULL count per declared column, zero counts included."""
-    parts = []
-    for relation, cols in _by_relation(checks).items():
-        counts = relations[relation].agg(
-            *[F.count_if(F.col(c).isNull()).cast("bigint").alias(c) for _, c in cols]
-        )
-        parts.append(
-            counts.select(
-                F.inline(
-                    F.array(
-                        *[
-                            F.struct(
-                                F.lit(relation).alias("relation"),
-                                F.lit(c).alias("column_name"),
-                                F.col(c).alias("null_rows"),
-                            )
-                            for _, c in cols
-                        ]
-                    )
-                )
-            )
-        )
-    return _union_all(parts)
+    found = row_check_findings(relations, unique=[], not_null=checks, accepted=[])
+    declared = relations["orders"].sparkSession.createDataFrame(
+        [(r, c) for r, c in checks], "relation string, column_name string"
+    )
+    counts = found.select("relation", "column_name", "occurrences")
+    return declared.join(counts, ["relation", "column_name"], "left").select(
+        "relation", "column_name", F.coalesce("occurrences", F.lit(0)).cast("bigint").alias("null_rows")
+    )
 
 
 def accepted_value_violations(relations: dict[str, DataFrame], checks=ACCEPTED_VALUES) -> DataFrame:
     """Each non-NULL value outside its allowed list, with its count (case-sensitive)."""
-    parts = []
-    for relation, cols in _by_relation(checks).items():
-        bad = F.inline(
-            F.array(
-                *[
-                    F.struct(
-                        F.lit(c).alias("column_name"),
-                        F.when(~F.col(c).isin(*allowed), F.col(c)).alias("bad_value"),
-                    )
-                    for _, c, allowed in cols
-                ]
-            )
-        )
-        parts.append(
-            relations[relation]
-            .select(bad)
-            .where(F.col("bad_value").isNotNull())
-            .select(F.lit(relation).alias("relation"), "column_name", "bad_value")
-        )
-    return (
-        _union_all(parts)
-        .groupBy("relation", "column_name", "bad_value")
-        .agg(F.count(F.lit(1)).cast("bigint").alias("occurrences"))
-    )
+    found = row_check_findings(relations, unique=[], not_null=[], accepted=checks)
+    return found.select("relation", "column_name", F.col("value").alias("bad_value"), "occurrences")
 
 
 def orphan_key_violations(relations: dict[str, DataFrame], checks=RELATIONSHIPS) -> DataFrame:
@@ -281,23 +275,12 @@ def data_quality_run(relations: dict[str, DataFrame], bridge_tolerance: str = "0
     failing check fails; all checks are reported even when some fail.
     """
     spark = relations["orders"].sparkSession
-    unique = (
-        unique_key_violations(relations)
-        .groupBy("relation", "column_name")
-        .agg(F.count(F.lit(1)).alias("failures"))
-        .withColumn("check_type", F.lit("unique"))
-    )
-    not_null = not_null_violations(relations).select(
-        F.lit("not_null").alias("check_type"),
-        "relation",
-        "column_name",
-        F.col("null_rows").alias("failures"),
-    )
-    accepted = (
-        accepted_value_violations(relations)
-        .groupBy("relation", "column_name")
-        .agg(F.count(F.lit(1)).alias("failures"))
-        .withColumn("check_type", F.lit("accepted_values"))
+    findings = row_check_findings(relations)
+    failing = F.when(F.col("check_type") == "unique", (F.col("occurrences") > 1).cast("bigint")).when(
+        F.col("check_type") == "accepted_values", F.lit(1)
+    ).otherwise(F.col("occurrences"))
+    row_checks = findings.groupBy("check_type", "relation", "column_name").agg(
+        F.sum(failing).alias("failures")
     )
     orphans = (
         orphan_key_violations(relations)
@@ -327,7 +310,7 @@ def data_quality_run(relations: dict[str, DataFrame], bridge_tolerance: str = "0
     found = _union_all(
         [
             d.select("check_type", "relation", "column_name", F.col("failures").cast("bigint"))
-            for d in (unique, not_null, accepted, orphans, balance, skew)
+            for d in (row_checks, orphans, balance, skew)
         ]
     )
     keys = [
