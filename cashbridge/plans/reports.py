@@ -139,45 +139,37 @@ def month_postings(ledger: DataFrame, refunds: DataFrame, keys: list[str] | None
     """Signed postings behind the by-month report.
 
     Each recognisable sale posts its payment to the month it was paid.  Each
-    completed refund row joined to a recognisable ledger row posts twice: to
-    the month it was booked and to the month of the sale.  One join feeds both
-    postings, and one aggregate sums them.
+    completed refund of that order posts twice: to the month it was booked and
+    to the month of the sale.  Refunds are first summed per (order, month
+    booked) - a map-side combined aggregate whose size per order is bounded by
+    the calendar - and attached to the sales in one join on the order key, so
+    the ledger is read once and every posting comes out of that single pass.
     """
     keys = keys or []
     zero = F.lit(0).cast(MONEY_TOTAL)
     sales = ledger.where(_cat("recognisable"))
-    sale_rows = sales.select(
-        *keys,
-        month_start("paid_at").alias("month"),
-        F.col("payment_amount").cast(MONEY_TOTAL).alias("gross"),
-        zero.alias("booked"),
-        zero.alias("matched"),
-    )
-    completed = refunds.where(F.col("refund_status") == "completed").select(
-        "order_id", "refund_amount", "refunded_at"
+    booked = (
+        refunds.where(F.col("refund_status") == "completed")
+        .groupBy("order_id", month_start("refunded_at").alias("booked_month"))
+        .agg(F.sum("refund_amount").cast(MONEY_TOTAL).alias("amount"))
+        .groupBy("order_id")
+        .agg(F.collect_list(F.struct("booked_month", "amount")).alias("refund_months"))
     )
-    matched = completed.join(sales.select("order_id", "paid_at", *keys), "order_id")
-    amount = F.col("refund_amount").cast(MONEY_TOTAL)
-    refund_rows = matched.select(
-        *keys,
-        F.inline(
-            F.array(
-                F.struct(
-                    month_start("refunded_at").alias("month"),
-                    zero.alias("gross"),
-                    amount.alias("booked"),
-                    zero.alias("matched"),
-                ),
-                F.struct(
-                    month_start("paid_at").alias("month"),
-                    zero.alias("gross"),
-                    zero.alias("booked"),
-                    amount.alias("matched"),
-                ),
-            )
-        ),
+    joined = sales.select("order_id", "paid_at", "payment_amount", *keys).join(booked, "order_id", "left")
+    sale_month = month_start("paid_at")
+    months = F.coalesce(F.col("refund_months"), F.array().cast("array<struct<booked_month:date,amount:decimal(38,2)>>"))
+
+    def posting(month, gross, booked_amount, matched):
+        return F.struct(
+            month.alias("month"), gross.alias("gross"), booked_amount.alias("booked"), matched.alias("matched")
+        )
+
+    postings = F.concat(
+        F.array(posting(sale_month, F.col("payment_amount").cast(MONEY_TOTAL), zero, zero)),
+        F.transform(months, lambda r: posting(r["booked_month"], zero, r["amount"], zero)),
+        F.transform(months, lambda r: posting(sale_month, zero, zero, r["amount"])),
     )
-    return sale_rows.unionByName(refund_rows)
+    return joined.select(*keys, F.inline(postings))
 
 
 def _month_report(postings: DataFrame, keys: list[str]) -> DataFrame:
