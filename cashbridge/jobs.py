@@ -186,7 +186,7 @@ def data_defect_summary(spark: SparkSession, location: str) -> DataFrame:
 
 def leakage_summary(spark: SparkSession, location: str) -> DataFrame:
     r = _recon(spark, location)
-    return findings.leakage_summary(r.revenue_bridge_by_currency(), r.ledger)
+    return findings.leakage_summary(r.ledger, r.payments, r.settlements)
 
 
 def improper_charge_exposure(spark: SparkSession, location: str) -> DataFrame:
@@ -230,7 +230,8 @@ def bridge_balance_check(spark: SparkSession, location: str) -> DataFrame:
 
 
 def invariant_checks(spark: SparkSession, location: str) -> DataFrame:
-    r = _recon(spark, location)
+    """Reads the ledger five ways, so settlements and the ledger are stored first."""
+    r = _recon(spark, location).materialize()
     return quality.invariant_checks(
         r.ledger,
         r.settlements,

@@ -12,28 +12,29 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cashbridge.functions.columns import MONEY_TOTAL, cents, count_where, month_start, ratio, total
+from cashbridge.plans.reports import ledger_by_currency, revenue_bridge_by_currency
 
 
 def _recognisable(ledger: DataFrame) -> DataFrame:
     return ledger.where(F.col("revenue_category") == "recognisable")
 
 
-def leakage_summary(by_currency: DataFrame, ledger: DataFrame) -> DataFrame:
+def leakage_summary(ledger: DataFrame, payments: DataFrame, settlements: DataFrame) -> DataFrame:
     """Overstatement of gateway cash over recognised revenue, per currency and overall.
 
-    Per-currency rows come from the bridge by currency; fees are the
-    recognisable ledger rows' fees in that currency.  The overall row sums the
-    currency rows, while its fees cover every currency in the ledger.
+    Per-currency rows are the bridge by currency; fees are the recognisable
+    ledger rows' fees in that currency.  The overall row sums the currency
+    rows, while its fees cover every currency in the ledger.  The ledger is
+    aggregated once per currency and both parts read that aggregate.
     """
-    fee = F.coalesce(F.col("gateway_fee"), F.lit(0))
-    fees_by_currency = (
-        _recognisable(ledger).groupBy("currency").agg(total(fee).alias("fees"))
-    )
-    fees_all = _recognisable(ledger).agg(total(fee).alias("fees"))
+    totals = ledger_by_currency(ledger)
+    by_currency = revenue_bridge_by_currency(ledger, payments, settlements, totals)
+    fees = totals.select("currency", F.col("fees_recognised").alias("fees"))
+    fees_all = totals.agg(total("fees_recognised").alias("fees"))
     zero = F.lit(0).cast(MONEY_TOTAL)
     per_currency = by_currency.select(
         "currency", "gateway_total", "defensible_revenue", "overstatement"
-    ).join(fees_by_currency, "currency", "left").select(
+    ).join(fees, "currency", "left").select(
         "currency",
         F.lit(False).alias("is_total"),
         "gateway_total",

@@ -87,13 +87,30 @@ def revenue_bridge(ledger: DataFrame, payments: DataFrame, settlements: DataFram
     return bridge_from_totals(row)
 
 
+def ledger_by_currency(ledger: DataFrame) -> DataFrame:
+    """Per order currency: the bridge's ledger sums, plus fees of recognisable rows."""
+    fee = F.coalesce(F.col("gateway_fee"), F.lit(0))
+    return ledger.groupBy("currency").agg(
+        sum_if(_cat("cancelled_but_charged"), "payment_amount").alias("cancelled_charged"),
+        sum_if(_cat("placed_but_charged"), "payment_amount").alias("placed_charged"),
+        sum_if(_cat("charged_not_shipped"), "payment_amount").alias("not_shipped"),
+        sum_if(_cat("recognisable"), "refund_amount").alias("refunds_on_recognised"),
+        F.sum("recognised_revenue").cast(MONEY_TOTAL).alias("recognised"),
+        sum_if(_cat("recognisable"), fee).alias("fees_recognised"),
+    )
+
+
 def revenue_bridge_by_currency(
-    ledger: DataFrame, payments: DataFrame, settlements: DataFrame
+    ledger: DataFrame,
+    payments: DataFrame,
+    settlements: DataFrame,
+    by_currency_totals: DataFrame | None = None,
 ) -> DataFrame:
     """Bridge steps 1-7 as columns per currency, plus overstatement.
 
     Gateway and deduplicated totals group by the payment's currency, the rest
     by the order's.  Inner joins keep only currencies present in all three.
+    ``by_currency_totals`` may pass in an already built ``ledger_by_currency``.
     """
     gateway = (
         successful(payments)
@@ -103,13 +120,7 @@ def revenue_bridge_by_currency(
     deduped = settlements.groupBy("currency").agg(
         F.sum("payment_amount").cast(MONEY_TOTAL).alias("deduped_total")
     )
-    agg = ledger.groupBy("currency").agg(
-        sum_if(_cat("cancelled_but_charged"), "payment_amount").alias("cancelled_charged"),
-        sum_if(_cat("placed_but_charged"), "payment_amount").alias("placed_charged"),
-        sum_if(_cat("charged_not_shipped"), "payment_amount").alias("not_shipped"),
-        sum_if(_cat("recognisable"), "refund_amount").alias("refunds_on_recognised"),
-        F.sum("recognised_revenue").cast(MONEY_TOTAL).alias("recognised"),
-    )
+    agg = ledger_by_currency(ledger) if by_currency_totals is None else by_currency_totals
     joined = gateway.join(deduped, "currency").join(agg, "currency")
     g = F.col("gateway_total")
     return joined.select(
