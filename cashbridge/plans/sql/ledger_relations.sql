@@ -22,16 +22,15 @@ stg_shipping AS (
     FROM raw_shipping
 ),
 settlements AS (
+    -- The earliest capture per order; undated captures rank last, then the lowest id.
     SELECT payment_id, order_id, payment_amount, currency, payment_method, gateway_fee,
            attempted_at, processed_at
-    FROM (
-        SELECT *, row_number() OVER (
-                   PARTITION BY order_id
-                   ORDER BY processed_at ASC NULLS LAST, payment_id ASC NULLS LAST) AS rn
-        FROM stg_payments
-        WHERE payment_status = 'succeeded'
-    ) ranked
-    WHERE rn = 1
+    FROM stg_payments
+    WHERE payment_status = 'succeeded'
+    QUALIFY row_number() OVER (
+        PARTITION BY order_id
+        ORDER BY processed_at IS NULL, processed_at, payment_id
+    ) = 1
 ),
 refund_totals AS (
     SELECT order_id, CAST(sum(refund_amount) AS DECIMAL(38, 2)) AS refund_amount,

@@ -1,32 +1,35 @@
-WITH mc_recognised AS (
-    SELECT * FROM ledger WHERE revenue_category = 'recognisable'
-),
-mc_refunds AS (
-    SELECT order_id, refund_amount, refunded_at FROM stg_refunds WHERE refund_status = 'completed'
-),
-mc_sales AS (
+WITH bc_sales AS (
     SELECT currency, date_trunc('month', paid_at)::DATE AS month, sum(payment_amount) AS gross
-    FROM mc_recognised GROUP BY 1, 2
+    FROM ledger WHERE revenue_category = 'recognisable' GROUP BY ALL
+),
+bc_refund_rows AS (
+    SELECT l.currency, f.refund_amount, date_trunc('month', f.refunded_at)::DATE AS booked_month,
+           date_trunc('month', l.paid_at)::DATE AS sale_month
+    FROM stg_refunds f
+    JOIN ledger l ON l.order_id = f.order_id AND l.revenue_category = 'recognisable'
+    WHERE f.refund_status = 'completed'
 ),
-mc_booked AS (
-    SELECT o.currency, date_trunc('month', f.refunded_at)::DATE AS month, sum(f.refund_amount) AS refunds
-    FROM mc_refunds f JOIN mc_recognised o ON o.order_id = f.order_id GROUP BY 1, 2
+bc_booked AS (
+    SELECT currency, booked_month AS month, sum(refund_amount) AS booked FROM bc_refund_rows GROUP BY ALL
 ),
-mc_matched AS (
-    SELECT o.currency, date_trunc('month', o.paid_at)::DATE AS month, sum(f.refund_amount) AS refunds
-    FROM mc_refunds f JOIN mc_recognised o ON o.order_id = f.order_id GROUP BY 1, 2
+bc_matched AS (
+    SELECT currency, sale_month AS month, sum(refund_amount) AS matched FROM bc_refund_rows GROUP BY ALL
 ),
-mc_keys AS (
-    SELECT currency, month FROM mc_sales UNION SELECT currency, month FROM mc_booked
+bc_all AS (
+    SELECT coalesce(s.currency, b.currency) AS currency, coalesce(s.month, b.month) AS month,
+           coalesce(s.gross, 0) AS g, coalesce(b.booked, 0) AS b, coalesce(m.matched, 0) AS m
+    FROM bc_sales s
+    FULL OUTER JOIN bc_booked b
+      ON s.currency IS NOT DISTINCT FROM b.currency AND s.month IS NOT DISTINCT FROM b.month
+    LEFT JOIN bc_matched m
+      ON m.currency IS NOT DISTINCT FROM coalesce(s.currency, b.currency)
+     AND m.month IS NOT DISTINCT FROM coalesce(s.month, b.month)
 )
-SELECT k.currency, k.month,
-       round(coalesce(s.gross, 0), 2) AS gross_revenue,
-       round(coalesce(b.refunds, 0), 2) AS refunds_as_booked,
-       round(coalesce(m.refunds, 0), 2) AS refunds_matched_to_sale,
-       round(coalesce(s.gross, 0) - coalesce(b.refunds, 0), 2) AS net_as_reported,
-       round(coalesce(s.gross, 0) - coalesce(m.refunds, 0), 2) AS net_matched,
-       round(coalesce(b.refunds, 0) - coalesce(m.refunds, 0), 2) AS distortion
-FROM mc_keys k
-LEFT JOIN mc_sales s ON k.currency IS NOT DISTINCT FROM s.currency AND k.month = s.month
-LEFT JOIN mc_booked b ON k.currency IS NOT DISTINCT FROM b.currency AND k.month = b.month
-LEFT JOIN mc_matched m ON k.currency IS NOT DISTINCT FROM m.currency AND k.month = m.month
+SELECT currency, month,
+       round(CASE WHEN month IS NULL THEN 0 ELSE g END, 2) AS gross_revenue,
+       round(CASE WHEN month IS NULL THEN 0 ELSE b END, 2) AS refunds_as_booked,
+       round(CASE WHEN month IS NULL THEN 0 ELSE m END, 2) AS refunds_matched_to_sale,
+       round(CASE WHEN month IS NULL THEN 0 ELSE g - b END, 2) AS net_as_reported,
+       round(CASE WHEN month IS NULL THEN 0 ELSE g - m END, 2) AS net_matched,
+       round(CASE WHEN month IS NULL THEN 0 ELSE b - m END, 2) AS distortion
+FROM bc_all
