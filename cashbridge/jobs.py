@@ -438,3 +438,20 @@ def payment_failure_model(spark: SparkSession, location: str) -> DataFrame:
 
 def gateway_cash_anomalies(spark: SparkSession, location: str) -> DataFrame:
     return models.gateway_cash_anomalies(_recon(spark, location).settlements)
+
+
+# Further operational reports ---------------------------------------------------
+
+
+def refund_reason_by_carrier(spark: SparkSession, location: str) -> DataFrame:
+    r = _recon(spark, location)
+    return operations.refund_reason_by_carrier(r.refunds, r.shipping)
+
+
+def monthly_fee_rate(spark: SparkSession, location: str) -> DataFrame:
+    return operations.monthly_fee_rate(_recon(spark, location).settlements)
+
+
+def repeat_refund_customers(spark: SparkSession, location: str) -> DataFrame:
+    r = _recon(spark, location)
+    return operations.repeat_refund_customers(r.ledger, r.refunds)

@@ -399,3 +399,64 @@ def refund_payment_mismatch(refunds: DataFrame, settlements: DataFrame) -> DataF
     return joined.where(
         F.col("kept_payment_id").isNull() | (F.col("kept_payment_id") != F.col("refund_payment_id"))
     ).select("refund_id", "order_id", "refund_payment_id", "kept_payment_id", "refund_amount")
+
+
+def refund_reason_by_carrier(refunds: DataFrame, shipping: DataFrame) -> DataFrame:
+    """Completed refunds of shipped orders per carrier and reason group.
+
+    Ties refund cost (damaged goods, late deliveries) to the logistics partners
+    that carried the order.  Refunds are first summed per (order, reason
+    group) and shipments reduced to distinct (order, carrier) pairs, so an
+    order with many refunds or shipment rows meets the join as a few rows; an
+    order carried by two carriers counts under both.
+    """
+    per_order = (
+        refunds.where(F.col("refund_status") == "completed")
+        .groupBy("order_id", reason_group(F.col("refund_reason")).alias("reason_group"))
+        .agg(F.count(F.lit(1)).alias("rows"), F.sum("refund_amount").alias("amount"))
+    )
+    carriers = shipping.select("order_id", "carrier").distinct()
+    joined = per_order.join(carriers, "order_id")
+    return joined.groupBy("carrier", "reason_group").agg(
+        F.sum("rows").cast("bigint").alias("refunds"),
+        F.count(F.lit(1)).cast("bigint").alias("orders"),
+        total("amount").alias("amount"),
+    )
+
+
+def monthly_fee_rate(settlements: DataFrame) -> DataFrame:
+    """Gateway fees as a share of captured cash per capture month, currency and method."""
+    captured = settlements.where(F.col("processed_at").isNotNull())
+    grouped = captured.groupBy(
+        month_start("processed_at").alias("month"), "currency", "payment_method"
+    ).agg(
+        F.count(F.lit(1)).cast("bigint").alias("payments"),
+        total("payment_amount").alias("captured"),
+        total(F.coalesce(F.col("gateway_fee"), F.lit(0))).alias("fees"),
+    )
+    return grouped.withColumn("fee_rate", ratio("fees", "captured"))
+
+
+def repeat_refund_customers(
+    ledger: DataFrame, refunds: DataFrame, min_orders: int = 3, min_share: float = 0.5
+) -> DataFrame:
+    """Named customers whose completed refunds touch a large share of their charged orders."""
+    charged = (
+        ledger.where(F.col("customer_id").isNotNull() & F.col("payment_amount").isNotNull())
+        .select("customer_id", "order_id")
+        .distinct()
+    )
+    refunded = (
+        refunds.where(F.col("refund_status") == "completed")
+        .groupBy("order_id")
+        .agg(F.sum("refund_amount").alias("refunded_amount"))
+    )
+    per_customer = charged.join(refunded, "order_id", "left").groupBy("customer_id").agg(
+        F.count(F.lit(1)).cast("bigint").alias("charged_orders"),
+        F.count("refunded_amount").cast("bigint").alias("refunded_orders"),
+        total("refunded_amount").alias("refunded_amount"),
+    )
+    share = ratio("refunded_orders", "charged_orders")
+    return per_customer.withColumn("refund_share", share).where(
+        (F.col("charged_orders") >= min_orders) & (F.col("refund_share") >= min_share)
+    )
