@@ -1,21 +1,22 @@
 """Keep a stored ledger current as feed rows arrive in batches.
 
-Layout under ``root``:
-
-* ``feeds/<feed>/bucket=<b>/batch=<id>/`` - every raw row ever received,
-  hash-bucketed by order id;
-* ``ledger/data/bucket=<b>/`` - the current ledger rows of the orders in
-  bucket ``b``;
-* ``progress/<id>`` - a marker per fully applied batch.
-
-Applying a batch: (1) append its raw rows (rewriting only this batch's
-partitions, so a rerun writes the same files); (2) find the orders it
-touches; (3) rebuild the ledger rows of just those orders from their full
-history, read from the touched buckets only; (4) replace those orders' rows
-in the touched ledger buckets, keeping every other order as stored; (5) mark
-the batch done.  An order's rows are always replaced as a whole.  A batch
-already marked is skipped, and a batch stopped part way is simply applied
-again: every step rewrites the same partitions with the same rows.
+Layout under ``root`` (append-only: nothing is overwritten or deleted):
+
+* ``feeds/<feed>/bucket=<b>/version=<v>/`` - raw rows received, hash-bucketed
+  by order id, one version per attempt to apply a batch;
+* ``ledger/`` - a bucketed table holding the current ledger rows;
+* ``progress/<batch>@<v>`` - a marker per applied batch, naming the version
+  of raw rows it applied.
+
+Applying a batch: (1) append its raw rows as a new version; (2) find the
+orders it touches; (3) rebuild the ledger rows of just those orders from
+their full history - raw rows of applied batches plus this one, read from the
+touched buckets only; (4) add a ledger version for the touched buckets that
+keeps every other order as stored and replaces the touched orders' rows as a
+whole; (5) mark the batch applied.  A batch already marked is skipped.  A
+batch stopped part way is applied again from the start: its earlier raw rows
+were never marked, so they are ignored, and the new ledger version supersedes
+any earlier one.
 """
 
 from __future__ import annotations
@@ -26,7 +27,7 @@ from pyspark.sql import functions as F
 from cashbridge.operators.ledger import LEDGER_COLUMNS
 from cashbridge.plans.build import Reconciliation
 from cashbridge.sources.feeds import FEED_TABLES, RawFeeds
-from cashbridge.sources.sinks import _fs
+from cashbridge.sources.sinks import _fs, list_names, new_attempt_id, touch
 from cashbridge.sources.streams import BucketedTable, bucket_of, default_buckets
 
 
@@ -41,38 +42,43 @@ class IncrementalLedger:
 
     # Progress -----------------------------------------------------------------
 
-    def _marker(self, batch_id: str) -> str:
-        return f"{self.root}/progress/{batch_id}"
+    def _progress(self) -> dict[str, str]:
+        """Applied batch id -> the version of raw rows it applied."""
+        names = list_names(self.spark, f"{self.root}/progress")
+        return dict(name.split("@", 1) for name in names)
 
     def is_applied(self, batch_id: str) -> bool:
-        fs, path, _ = _fs(self.spark, self._marker(batch_id))
-        return bool(fs.exists(path))
+        return str(batch_id) in self._progress()
 
-    def _mark_applied(self, batch_id: str) -> None:
-        fs, path, _ = _fs(self.spark, self._marker(batch_id))
-        fs.create(path, True).close()
+    def _mark_applied(self, batch_id: str, version: str) -> None:
+        touch(self.spark, f"{self.root}/progress/{batch_id}@{version}")
 
     # Feed history -------------------------------------------------------------
 
     def _feed_path(self, feed: str) -> str:
         return f"{self.root}/feeds/{feed}"
 
-    def _history(self, feed: str, buckets: list[int]) -> DataFrame:
+    def _history(self, feed: str, buckets: list[int], extra_version: str | None = None) -> DataFrame:
+        """Raw rows of ``feed`` in ``buckets`` from applied batches (and ``extra_version``)."""
         _, schema = FEED_TABLES[feed]
+        versions = set(self._progress().values())
+        if extra_version:
+            versions.add(extra_version)
         fs, path, _ = _fs(self.spark, self._feed_path(feed))
-        if not fs.exists(path):
+        if not versions or not fs.exists(path):
             return self.spark.createDataFrame([], schema)
         stored = self.spark.read.parquet(self._feed_path(feed))
-        return stored.where(F.col("bucket").isin(buckets)).select(*schema.fieldNames())
+        return stored.where(
+            F.col("bucket").isin([int(b) for b in buckets]) & F.col("version").isin(sorted(versions))
+        ).select(*schema.fieldNames())
 
-    def _append(self, feed: str, rows: DataFrame, batch_id: str) -> None:
+    def _append(self, feed: str, rows: DataFrame, version: str) -> None:
         (
             rows.withColumn("bucket", bucket_of("order_id", self.buckets))
-            .withColumn("batch", F.lit(batch_id))
+            .withColumn("version", F.lit(version))
             .repartition("bucket")
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("bucket", "batch")
+            .write.mode("append")
+            .partitionBy("bucket", "version")
             .parquet(self._feed_path(feed))
         )
 
@@ -83,26 +89,26 @@ class IncrementalLedger:
         batch_id = str(batch_id)
         if self.is_applied(batch_id):
             return []
+        version = f"{new_attempt_id()}-b{batch_id}"
         present = {feed: df for feed, df in raw.items() if df is not None}
         for feed, rows in present.items():
-            self._append(feed, rows, batch_id)
+            self._append(feed, rows, version)
         touched_orders = None
         for rows in present.values():
             ids = rows.select("order_id").where(F.col("order_id").isNotNull())
             touched_orders = ids if touched_orders is None else touched_orders.unionByName(ids)
-        if touched_orders is None:
-            self._mark_applied(batch_id)
-            return []
-        touched_orders = touched_orders.distinct().withColumn("bucket", bucket_of("order_id", self.buckets))
-        touched = sorted(r["bucket"] for r in touched_orders.select("bucket").distinct().collect())
-        if touched:
-            self._rebuild(touched, touched_orders.select("order_id"), batch_id)
-        self._mark_applied(batch_id)
+        touched: list[int] = []
+        if touched_orders is not None:
+            touched_orders = touched_orders.distinct().withColumn("bucket", bucket_of("order_id", self.buckets))
+            touched = sorted(r["bucket"] for r in touched_orders.select("bucket").distinct().collect())
+            if touched:
+                self._rebuild(touched, touched_orders.select("order_id"), batch_id, version)
+        self._mark_applied(batch_id, version)
         return touched
 
-    def _rebuild(self, buckets: list[int], orders: DataFrame, batch_id: str) -> None:
+    def _rebuild(self, buckets: list[int], orders: DataFrame, batch_id: str, version: str) -> None:
         history = {
-            feed: self._history(feed, buckets).join(orders, "order_id", "left_semi")
+            feed: self._history(feed, buckets, version).join(orders, "order_id", "left_semi")
             for feed in FEED_TABLES
         }
         rebuilt = Reconciliation.from_raw(RawFeeds(**history)).ledger

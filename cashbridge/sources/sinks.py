@@ -1,13 +1,15 @@
 """Sinks: views for ad hoc SQL and tables published atomically per run.
 
-A run writes every table into its own folder ``<root>/runs/<run_id>/<table>``
-and then commits by creating ``<root>/commits/<run_id>``.  Readers always take
-the newest committed run, so a run that fails part way leaves the previous
-run's tables readable, and a rerun replaces them as a whole.  Files go through
-Hadoop's FileSystem API, so the same code works on a local folder, HDFS or an
-object store mounted by the cluster.
-
-Old runs are not deleted: retention belongs to whoever owns the storage.
+Storage is append-only.  A writer puts every table of a run into a folder of
+its own attempt, ``<root>/runs/<run_id>/<attempt>/<table>``, and then commits
+by creating the marker ``<root>/commits/<run_id>@<attempt>``.  Readers take
+the newest committed run (and, for a run committed twice, its newest attempt),
+so a run that fails part way leaves the previous run's tables readable, and
+rerunning a run id publishes a fresh attempt instead of touching files an
+earlier process wrote.  Files go through Hadoop's FileSystem API, so the same
+code works on a local folder, HDFS or an object store mounted by the cluster.
+
+Nothing is deleted: retention belongs to whoever owns the storage.
 """
 
 from __future__ import annotations
@@ -37,45 +39,63 @@ def new_run_id() -> str:
     return f"{now}-{uuid.uuid4().hex[:8]}"
 
 
+def new_attempt_id() -> str:
+    """Sortable id of one writing attempt (UTC time to the microsecond, random suffix)."""
+    return new_run_id()
+
+
+def list_names(spark: SparkSession, folder: str) -> list[str]:
+    """Names of the entries of ``folder`` (empty when it does not exist)."""
+    fs, path, _ = _fs(spark, folder)
+    if not fs.exists(path):
+        return []
+    return [status.getPath().getName() for status in fs.listStatus(path)]
+
+
+def touch(spark: SparkSession, path: str) -> None:
+    """Create an empty marker file."""
+    fs, jpath, _ = _fs(spark, path)
+    fs.create(jpath, False).close()
+
+
 class TableStore:
     """A folder of tables replaced together, one committed run at a time."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self.attempt = new_attempt_id()
 
-    def run_path(self, run_id: str, table: str) -> str:
-        return f"{self.root}/runs/{run_id}/{table}"
+    def run_path(self, run_id: str, table: str, attempt: str | None = None) -> str:
+        return f"{self.root}/runs/{run_id}/{attempt or self.attempt}/{table}"
 
     def write(self, run_id: str, table: str, df: DataFrame) -> str:
-        """Write one table of an uncommitted run (overwriting a partial earlier attempt)."""
+        """Write one table of this attempt's run (rewriting only this attempt's own folder)."""
         path = self.run_path(run_id, table)
         df.write.mode("overwrite").parquet(path)
         return path
 
     def commit(self, run_id: str) -> None:
-        """Make ``run_id`` the current run by creating its commit marker."""
-        fs, _, jvm = _fs(self.spark, self.root)
-        marker = jvm.org.apache.hadoop.fs.Path(f"{self.root}/commits/{run_id}")
-        stream = fs.create(marker, True)
-        stream.close()
+        """Make this attempt of ``run_id`` the current run by creating its commit marker."""
+        touch(self.spark, f"{self.root}/commits/{run_id}@{self.attempt}")
+
+    def _commits(self) -> list[tuple[str, str]]:
+        pairs = [name.split("@", 1) for name in list_names(self.spark, f"{self.root}/commits")]
+        return sorted((run, attempt) for run, attempt in pairs)
 
     def committed_runs(self) -> list[str]:
-        fs, _, jvm = _fs(self.spark, self.root)
-        commits = jvm.org.apache.hadoop.fs.Path(f"{self.root}/commits")
-        if not fs.exists(commits):
-            return []
-        return sorted(status.getPath().getName() for status in fs.listStatus(commits))
+        return sorted({run for run, _ in self._commits()})
 
     def current_run(self) -> str | None:
-        runs = self.committed_runs()
-        return runs[-1] if runs else None
+        commits = self._commits()
+        return commits[-1][0] if commits else None
 
     def read(self, table: str) -> DataFrame:
-        run_id = self.current_run()
-        if run_id is None:
+        commits = self._commits()
+        if not commits:
             raise FileNotFoundError(f"no committed run under {self.root}")
-        return self.spark.read.parquet(self.run_path(run_id, table))
+        run_id, attempt = commits[-1]
+        return self.spark.read.parquet(self.run_path(run_id, table, attempt))
 
     def publish(self, tables: dict[str, DataFrame], run_id: str | None = None) -> str:
         """Write all ``tables`` for one run, then commit it; returns the run id."""

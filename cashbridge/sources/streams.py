@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from cashbridge.sources.sinks import _fs
+from cashbridge.sources.sinks import _fs, list_names, new_attempt_id, touch
 
 
 def _is_dir(spark: SparkSession, location: str) -> bool:
@@ -47,13 +47,16 @@ def bucket_of(key: str, buckets: int) -> F.Column:
 
 
 class BucketedTable:
-    """A Parquet table hash-partitioned into buckets and replaced bucket by bucket.
-
-    A writer replaces only the buckets it touched (dynamic partition
-    overwrite), so upserting a batch rewrites a fraction of the table.  The
-    new content is first written to a staging folder named by the batch, so
-    the overwrite never reads the partitions it replaces, and rerunning a
-    batch rewrites the same staging folder and the same buckets.
+    """A Parquet table hash-partitioned into buckets, updated by adding versions.
+
+    Layout: ``data/bucket=<b>/version=<v>/`` plus a marker ``commits/<v>`` per
+    committed version.  A writer appends a new version holding the buckets it
+    replaces (append mode: no file is ever overwritten or deleted) and then
+    commits it; a reader takes, per bucket, the newest committed version, and
+    partition pruning reads only those folders.  Upserting a batch therefore
+    writes a fraction of the table, a reader never sees a half-written
+    version, and a rerun of a batch adds an equal version.  Version ids sort
+    by the time they were written.
     """
 
     def __init__(self, spark: SparkSession, root: str, key: str, buckets: int | None = None):
@@ -66,30 +69,52 @@ class BucketedTable:
     def data_path(self) -> str:
         return f"{self.root}/data"
 
-    def exists(self) -> bool:
-        fs, path, _ = _fs(self.spark, self.data_path)
-        return bool(fs.exists(path))
-
     def with_bucket(self, df: DataFrame) -> DataFrame:
         return df.withColumn("bucket", bucket_of(self.key, self.buckets))
 
+    def live_versions(self, buckets: list[int] | None = None) -> dict[int, str]:
+        """bucket -> its newest committed version."""
+        committed = set(list_names(self.spark, f"{self.root}/commits"))
+        fs, pattern, _ = _fs(self.spark, f"{self.data_path}/bucket=*/version=*")
+        wanted = None if buckets is None else {int(b) for b in buckets}
+        live: dict[int, str] = {}
+        for status in fs.globStatus(pattern) or []:
+            path = status.getPath()
+            version = path.getName().split("=", 1)[1]
+            bucket = int(path.getParent().getName().split("=", 1)[1])
+            if version not in committed or (wanted is not None and bucket not in wanted):
+                continue
+            if bucket not in live or version > live[bucket]:
+                live[bucket] = version
+        return live
+
+    def exists(self) -> bool:
+        return bool(self.live_versions())
+
+    def _read_live(self, live: dict[int, str]) -> DataFrame:
+        keys = [f"{b}:{v}" for b, v in live.items()]
+        tag = F.concat(F.col("bucket").cast("string"), F.lit(":"), F.col("version"))
+        return self.spark.read.parquet(self.data_path).where(tag.isin(keys)).drop("version")
+
     def read(self) -> DataFrame:
-        return self.spark.read.parquet(self.data_path)
+        live = self.live_versions()
+        if not live:
+            raise FileNotFoundError(f"no committed version under {self.root}")
+        return self._read_live(live)
 
     def read_buckets(self, buckets: list[int]) -> DataFrame | None:
-        if not self.exists() or not buckets:
-            return None
-        return self.read().where(F.col("bucket").isin([int(b) for b in buckets]))
-
-    def replace_buckets(self, df: DataFrame, batch_id: str) -> None:
-        """Replace every bucket present in ``df`` (which carries a ``bucket`` column)."""
-        staging = f"{self.root}/_staging/{batch_id}"
-        df.write.mode("overwrite").parquet(staging)
-        staged = self.spark.read.parquet(staging)
+        live = self.live_versions(buckets)
+        return self._read_live(live) if live else None
+
+    def replace_buckets(self, df: DataFrame, batch_id: str) -> str:
+        """Add a version replacing every bucket present in ``df`` (which has a ``bucket`` column)."""
+        version = f"{new_attempt_id()}-{batch_id}"
         (
-            staged.repartition("bucket")
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("bucket")
+            df.withColumn("version", F.lit(version))
+            .repartition("bucket")
+            .write.mode("append")
+            .partitionBy("bucket", "version")
             .parquet(self.data_path)
         )
+        touch(self.spark, f"{self.root}/commits/{version}")
+        return version

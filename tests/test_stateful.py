@@ -89,9 +89,9 @@ def test_incremental_ledger_is_idempotent_and_complete(spark, scratch_dir):
     early = {f: feeds.feed(f).where(F.col(c).isNull() | (F.col(c) < cut)) for f, c in times.items()}
     late = {f: feeds.feed(f).where(F.col(c) >= cut) for f, c in times.items()}
     ledger.apply_batch("0", early)
-    # A stop after the raw rows were stored but before the ledger was replaced.
+    # An attempt that stopped after storing its raw rows, before marking the batch.
     for feed, df in late.items():
-        ledger._append(feed, df, "1")
+        ledger._append(feed, df, "stopped-attempt")
     ledger.apply_batch("1", late)
     ledger.apply_batch("1", late)
     expected = Reconciliation.from_raw(feeds).ledger
