@@ -30,6 +30,7 @@ from cashbridge.sources.feeds import FEED_TABLES, feed_path, read_fx_rates, read
 from cashbridge.sources.sinks import storage_root
 from cashbridge.streaming import gateway
 from cashbridge.streaming.restatement import MonthRevenueRestatement
+from cashbridge.streaming.sessions import RetrySessionStream
 from cashbridge.streaming.settlements import SettlementIngest
 
 
@@ -455,3 +456,9 @@ def monthly_fee_rate(spark: SparkSession, location: str) -> DataFrame:
 def repeat_refund_customers(spark: SparkSession, location: str) -> DataFrame:
     r = _recon(spark, location)
     return operations.repeat_refund_customers(r.ledger, r.refunds)
+
+
+def retry_sessions_stream(spark: SparkSession, location: str) -> DataFrame:
+    """Retry sessions maintained from raw payments read as a stream."""
+    job = RetrySessionStream(spark, _fresh_store(spark, "retry_sessions_stream"))
+    return job.run(feed_path(location, "raw_payments"))

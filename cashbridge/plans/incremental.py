@@ -2,11 +2,10 @@
 
 Layout under ``root`` (append-only: nothing is overwritten or deleted):
 
-* ``feeds/<feed>/bucket=<b>/version=<v>/`` - raw rows received, hash-bucketed
-  by order id, one version per attempt to apply a batch;
-* ``ledger/`` - a bucketed table holding the current ledger rows;
-* ``progress/<batch>@<v>`` - a marker per applied batch, naming the version
-  of raw rows it applied.
+* ``feeds/`` - every raw row received, hash-bucketed by order id, one version
+  per attempt to apply a batch, and a marker per applied batch
+  (``sources.streams.FeedHistory``);
+* ``ledger/`` - a bucketed table holding the current ledger rows.
 
 Applying a batch: (1) append its raw rows as a new version; (2) find the
 orders it touches; (3) rebuild the ledger rows of just those orders from
@@ -22,13 +21,11 @@ any earlier one.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from cashbridge.operators.ledger import LEDGER_COLUMNS
 from cashbridge.plans.build import Reconciliation
 from cashbridge.sources.feeds import FEED_TABLES, RawFeeds
-from cashbridge.sources.sinks import _fs, list_names, new_attempt_id, touch
-from cashbridge.sources.streams import BucketedTable, bucket_of, default_buckets
+from cashbridge.sources.streams import BucketedTable, FeedHistory, default_buckets
 
 
 class IncrementalLedger:
@@ -38,77 +35,31 @@ class IncrementalLedger:
         self.spark = spark
         self.root = root.rstrip("/")
         self.buckets = int(buckets or default_buckets(spark))
+        schemas = {feed: schema for feed, (_, schema) in FEED_TABLES.items()}
+        self.feeds = FeedHistory(spark, f"{self.root}/feeds", schemas, self.buckets)
         self.ledger = BucketedTable(spark, f"{self.root}/ledger", "order_id", self.buckets)
 
-    # Progress -----------------------------------------------------------------
-
-    def _progress(self) -> dict[str, str]:
-        """Applied batch id -> the version of raw rows it applied."""
-        names = list_names(self.spark, f"{self.root}/progress")
-        return dict(name.split("@", 1) for name in names)
-
     def is_applied(self, batch_id: str) -> bool:
-        return str(batch_id) in self._progress()
-
-    def _mark_applied(self, batch_id: str, version: str) -> None:
-        touch(self.spark, f"{self.root}/progress/{batch_id}@{version}")
-
-    # Feed history -------------------------------------------------------------
-
-    def _feed_path(self, feed: str) -> str:
-        return f"{self.root}/feeds/{feed}"
-
-    def _history(self, feed: str, buckets: list[int], extra_version: str | None = None) -> DataFrame:
-        """Raw rows of ``feed`` in ``buckets`` from applied batches (and ``extra_version``)."""
-        _, schema = FEED_TABLES[feed]
-        versions = set(self._progress().values())
-        if extra_version:
-            versions.add(extra_version)
-        fs, path, _ = _fs(self.spark, self._feed_path(feed))
-        if not versions or not fs.exists(path):
-            return self.spark.createDataFrame([], schema)
-        stored = self.spark.read.parquet(self._feed_path(feed))
-        return stored.where(
-            F.col("bucket").isin([int(b) for b in buckets]) & F.col("version").isin(sorted(versions))
-        ).select(*schema.fieldNames())
-
-    def _append(self, feed: str, rows: DataFrame, version: str) -> None:
-        (
-            rows.withColumn("bucket", bucket_of("order_id", self.buckets))
-            .withColumn("version", F.lit(version))
-            .repartition("bucket")
-            .write.mode("append")
-            .partitionBy("bucket", "version")
-            .parquet(self._feed_path(feed))
-        )
-
-    # Applying batches ---------------------------------------------------------
+        return self.feeds.is_applied(str(batch_id))
 
     def apply_batch(self, batch_id: str, raw: dict[str, DataFrame]) -> list[int]:
         """Apply one batch of raw rows (feed name -> rows); returns the touched buckets."""
         batch_id = str(batch_id)
         if self.is_applied(batch_id):
             return []
-        version = f"{new_attempt_id()}-b{batch_id}"
+        version = self.feeds.new_version(batch_id)
         present = {feed: df for feed, df in raw.items() if df is not None}
         for feed, rows in present.items():
-            self._append(feed, rows, version)
-        touched_orders = None
-        for rows in present.values():
-            ids = rows.select("order_id").where(F.col("order_id").isNotNull())
-            touched_orders = ids if touched_orders is None else touched_orders.unionByName(ids)
-        touched: list[int] = []
-        if touched_orders is not None:
-            touched_orders = touched_orders.distinct().withColumn("bucket", bucket_of("order_id", self.buckets))
-            touched = sorted(r["bucket"] for r in touched_orders.select("bucket").distinct().collect())
-            if touched:
-                self._rebuild(touched, touched_orders.select("order_id"), batch_id, version)
-        self._mark_applied(batch_id, version)
+            self.feeds.append(feed, rows, version)
+        orders, touched = self.feeds.touched(present)
+        if touched:
+            self._rebuild(touched, orders, batch_id, version)
+        self.feeds.mark_applied(batch_id, version)
         return touched
 
     def _rebuild(self, buckets: list[int], orders: DataFrame, batch_id: str, version: str) -> None:
         history = {
-            feed: self._history(feed, buckets, version).join(orders, "order_id", "left_semi")
+            feed: self.feeds.read(feed, buckets, version).join(orders, "order_id", "left_semi")
             for feed in FEED_TABLES
         }
         rebuilt = Reconciliation.from_raw(RawFeeds(**history)).ledger
@@ -125,6 +76,6 @@ class IncrementalLedger:
             raise FileNotFoundError(f"no ledger stored under {self.root}")
         return self.ledger.read().select(*LEDGER_COLUMNS)
 
-    def history(self, feed: str) -> DataFrame:
-        """Every raw row of ``feed`` received so far."""
-        return self._history(feed, list(range(self.buckets)))
+    def history(self, feed: str, buckets: list[int] | None = None) -> DataFrame:
+        """Raw rows of ``feed`` received by applied batches."""
+        return self.feeds.read(feed, buckets)

@@ -118,3 +118,69 @@ class BucketedTable:
         )
         touch(self.spark, f"{self.root}/commits/{version}")
         return version
+
+
+class FeedHistory:
+    """Every raw row received for some feeds, bucketed by order id, append-only.
+
+    Layout: ``<feed>/bucket=<b>/version=<v>/`` per feed plus a marker
+    ``applied/<batch>@<v>`` per applied batch.  Rows of a batch are stored as
+    a new version; only versions of applied batches (and the batch being
+    applied) are read back, so rows of an attempt that stopped before it was
+    marked are ignored when the batch is applied again.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, schemas: dict[str, StructType], buckets: int):
+        self.spark = spark
+        self.root = root.rstrip("/")
+        self.schemas = schemas
+        self.buckets = int(buckets)
+
+    def applied(self) -> dict[str, str]:
+        """Applied batch id -> its version."""
+        return dict(name.split("@", 1) for name in list_names(self.spark, f"{self.root}/applied"))
+
+    def is_applied(self, batch_id: str) -> bool:
+        return str(batch_id) in self.applied()
+
+    def new_version(self, batch_id: str) -> str:
+        return f"{new_attempt_id()}-b{batch_id}"
+
+    def append(self, feed: str, rows: DataFrame, version: str) -> None:
+        (
+            rows.withColumn("bucket", bucket_of("order_id", self.buckets))
+            .withColumn("version", F.lit(version))
+            .repartition("bucket")
+            .write.mode("append")
+            .partitionBy("bucket", "version")
+            .parquet(f"{self.root}/{feed}")
+        )
+
+    def mark_applied(self, batch_id: str, version: str) -> None:
+        touch(self.spark, f"{self.root}/applied/{batch_id}@{version}")
+
+    def read(self, feed: str, buckets: list[int] | None = None, extra_version: str | None = None) -> DataFrame:
+        """Rows of ``feed`` from applied batches (and ``extra_version``), optionally in ``buckets``."""
+        schema = self.schemas[feed]
+        versions = set(self.applied().values())
+        if extra_version:
+            versions.add(extra_version)
+        fs, path, _ = _fs(self.spark, f"{self.root}/{feed}")
+        if not versions or not fs.exists(path):
+            return self.spark.createDataFrame([], schema)
+        cond = F.col("version").isin(sorted(versions))
+        if buckets is not None:
+            cond = cond & F.col("bucket").isin([int(b) for b in buckets])
+        return self.spark.read.parquet(f"{self.root}/{feed}").where(cond).select(*schema.fieldNames())
+
+    def touched(self, batch: dict[str, DataFrame]) -> tuple[DataFrame | None, list[int]]:
+        """Distinct non-NULL order ids in a batch, and their buckets (at most the bucket count)."""
+        ids = None
+        for rows in batch.values():
+            part = rows.select("order_id").where(F.col("order_id").isNotNull())
+            ids = part if ids is None else ids.unionByName(part)
+        if ids is None:
+            return None, []
+        ids = ids.distinct().withColumn("bucket", bucket_of("order_id", self.buckets))
+        buckets = sorted(r["bucket"] for r in ids.select("bucket").distinct().collect())
+        return ids.select("order_id"), buckets

@@ -75,7 +75,7 @@ class MonthRevenueRestatement:
 
     def _restate(self, buckets: list[int], batch_id: int) -> None:
         ledger = self.ledger.ledger.read_buckets(buckets)
-        refunds = stage_refunds(self.ledger._history("refunds", buckets))
+        refunds = stage_refunds(self.ledger.history("refunds", buckets))
         postings = month_postings(ledger, refunds, ["bucket"])
         sums = postings.groupBy("bucket", "month").agg(
             F.sum("gross").cast(MONEY_TOTAL).alias("gross"),

@@ -91,7 +91,7 @@ def test_incremental_ledger_is_idempotent_and_complete(spark, scratch_dir):
     ledger.apply_batch("0", early)
     # An attempt that stopped after storing its raw rows, before marking the batch.
     for feed, df in late.items():
-        ledger._append(feed, df, "stopped-attempt")
+        ledger.feeds.append(feed, df, "stopped-attempt")
     ledger.apply_batch("1", late)
     ledger.apply_batch("1", late)
     expected = Reconciliation.from_raw(feeds).ledger
@@ -145,3 +145,34 @@ def test_nightly_run_replaces_tables_atomically(spark, scratch_dir, tmp_path):
     assert rows(first) == rows(second)
     assert rows(store.read("revenue_bridge")) == rows(Reconciliation.from_raw(feeds).revenue_bridge())
     assert spark.sql("SELECT count(*) AS n FROM settlements").first()["n"] == 8
+
+
+def test_retry_sessions_stream_matches_batch_with_boundary_gaps(spark, scratch_dir):
+    import datetime as dt
+    from decimal import Decimal
+
+    from cashbridge.operators.sessions import retry_sessions
+    from cashbridge.streaming.sessions import RetrySessionStream
+
+    base = dt.datetime(2024, 3, 1, 12, 0)
+    minute = dt.timedelta(minutes=1)
+    # Made-up attempts: equal times, a gap of exactly 30 minutes (same session),
+    # a gap of 30 minutes and one microsecond (new session), and a NULL order.
+    times = [base, base, base + 10 * minute, base + 40 * minute,
+             base + 70 * minute + dt.timedelta(microseconds=1), base + 5 * minute]
+    orders = [500, 500, 500, 500, 500, None]
+    rows_ = [
+        (9000 + i, oid, "failed" if i < 3 else "succeeded", Decimal("1.00"), "USD", "card", Decimal("0.00"), ts, None)
+        for i, (oid, ts) in enumerate(zip(orders, times))
+    ] + fixture.payment_rows()
+    src = f"{scratch_dir}/src"
+    order = list(reversed(range(len(rows_))))
+    chunks = [order[i:i + 5] for i in range(0, len(order), 5)]
+    write_files(spark, rows_, RAW_PAYMENTS, src, chunks)
+    feed = f"{scratch_dir}/feed"
+    stream_folder(spark, src, feed, range(len(chunks)))
+    result = RetrySessionStream(spark, f"{scratch_dir}/sessions", buckets=4).run(feed, max_files_per_trigger=2)
+    batch = retry_sessions(stage_payments(spark.createDataFrame(rows_, RAW_PAYMENTS)))
+    assert rows(result) == rows(batch)
+    mine = sorted((r["session_start"], r["attempts"]) for r in batch.where("order_id = 500").collect())
+    assert mine == [(base, 4), (base + 70 * minute + dt.timedelta(microseconds=1), 1)]
