@@ -45,11 +45,16 @@ def new_attempt_id() -> str:
 
 
 def list_names(spark: SparkSession, folder: str) -> list[str]:
-    """Names of the entries of ``folder`` (empty when it does not exist)."""
+    """Names of the visible entries of ``folder`` (empty when it does not exist).
+
+    Hidden names (checksum files such as ``.x.crc``, ``_SUCCESS``) are skipped,
+    as Spark's own readers skip them.
+    """
     fs, path, _ = _fs(spark, folder)
     if not fs.exists(path):
         return []
-    return [status.getPath().getName() for status in fs.listStatus(path)]
+    names = (status.getPath().getName() for status in fs.listStatus(path))
+    return [n for n in names if not n.startswith((".", "_"))]
 
 
 def touch(spark: SparkSession, path: str) -> None:
@@ -67,7 +72,11 @@ class TableStore:
         self.attempt = new_attempt_id()
 
     def run_path(self, run_id: str, table: str, attempt: str | None = None) -> str:
-        return f"{self.root}/runs/{run_id}/{attempt or self.attempt}/{table}"
+        attempt = self.attempt if attempt is None else attempt
+        if not attempt:
+            # Runs committed before attempts were recorded keep tables directly under the run.
+            return f"{self.root}/runs/{run_id}/{table}"
+        return f"{self.root}/runs/{run_id}/{attempt}/{table}"
 
     def write(self, run_id: str, table: str, df: DataFrame) -> str:
         """Write one table of this attempt's run (rewriting only this attempt's own folder)."""
@@ -80,8 +89,9 @@ class TableStore:
         touch(self.spark, f"{self.root}/commits/{run_id}@{self.attempt}")
 
     def _commits(self) -> list[tuple[str, str]]:
-        pairs = [name.split("@", 1) for name in list_names(self.spark, f"{self.root}/commits")]
-        return sorted((run, attempt) for run, attempt in pairs)
+        """(run id, attempt) of every commit; a marker without an attempt has attempt ''."""
+        names = list_names(self.spark, f"{self.root}/commits")
+        return sorted(tuple(name.split("@", 1)) if "@" in name else (name, "") for name in names)
 
     def committed_runs(self) -> list[str]:
         return sorted({run for run, _ in self._commits()})
