@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 
 from cashbridge.functions.columns import (
     MONEY_TOTAL,
-    cents,
     count_where,
     fractional_hours,
     month_start,

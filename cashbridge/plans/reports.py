@@ -136,16 +136,6 @@ def revenue_bridge_by_currency(
     ).orderBy(F.col("defensible_revenue").desc(), F.col("currency"))
 
 
-MONTH_AMOUNTS = [
-    "gross_revenue",
-    "refunds_as_booked",
-    "refunds_matched_to_sale",
-    "net_as_reported",
-    "net_matched",
-    "distortion",
-]
-
-
 def month_postings(ledger: DataFrame, refunds: DataFrame, keys: list[str] | None = None) -> DataFrame:
     """Signed postings behind the by-month report.
 

@@ -16,7 +16,6 @@ failure rewrites the same buckets with the same rows.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from cashbridge.operators.settlement import SETTLEMENT_COLUMNS, keep_first_per_order, successful
 from cashbridge.sources.feeds import RAW_PAYMENTS
