@@ -46,30 +46,31 @@ def ledger_totals(ledger: DataFrame) -> DataFrame:
     )
 
 
+# Signed amount of each bridge step over the one-row totals, as SQL.
+BRIDGE_AMOUNTS = {
+    1: "gateway_total",
+    2: "-(gateway_total - deduped_total)",
+    3: "-cancelled_charged",
+    4: "-placed_charged",
+    5: "-not_shipped",
+    6: "-refunds_on_recognised",
+    7: "recognised",
+    8: "-fees_recognised",
+    9: "recognised - fees_recognised",
+    10: "-fees_other",
+}
+
+
 def bridge_from_totals(row: DataFrame) -> DataFrame:
-    """Reshape the one-row totals into the ten bridge steps."""
-    g, d = F.col("gateway_total"), F.col("deduped_total")
-    amounts = {
-        1: g,
-        2: -(g - d),
-        3: -F.col("cancelled_charged"),
-        4: -F.col("placed_charged"),
-        5: -F.col("not_shipped"),
-        6: -F.col("refunds_on_recognised"),
-        7: F.col("recognised"),
-        8: -F.col("fees_recognised"),
-        9: F.col("recognised") - F.col("fees_recognised"),
-        10: -F.col("fees_other"),
-    }
-    steps = [
-        F.struct(
-            F.lit(step).cast("int").alias("step"),
-            F.lit(label).alias("line_item"),
-            cents(amounts[step]).alias("amount"),
+    """Reshape the one-row totals into the ten bridge steps (one generator, no union)."""
+    steps = ", ".join(
+        "struct(CAST({step} AS INT) AS step, '{label}' AS line_item, "
+        "CAST(round(CAST({amount} AS DECIMAL(38,2)), 2) AS DECIMAL(38,2)) AS amount)".format(
+            step=step, label=label.replace("'", "\\'"), amount=BRIDGE_AMOUNTS[step]
         )
         for step, label in BRIDGE_LINES
-    ]
-    return row.select(F.inline(F.array(*steps)))
+    )
+    return row.selectExpr(f"inline(array({steps}))")
 
 
 def revenue_bridge(ledger: DataFrame, payments: DataFrame, settlements: DataFrame) -> DataFrame:

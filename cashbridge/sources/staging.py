@@ -9,31 +9,34 @@ that the accepted-values check reports.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from cashbridge.sources.feeds import RawFeeds
 
 
+# Each projection is written as SQL expressions: one call per column when the
+# plan is built, rather than one per function in a Column chain.
+
+
 def stage_orders(raw: DataFrame) -> DataFrame:
-    return raw.select(
+    return raw.selectExpr(
         "order_id",
         "customer_id",
-        F.lower("order_status").alias("order_status"),
+        "lower(order_status) AS order_status",
         "order_amount",
-        F.upper("currency").alias("currency"),
-        F.col("created_at").alias("ordered_at"),
-        F.col("updated_at").alias("status_updated_at"),
+        "upper(currency) AS currency",
+        "created_at AS ordered_at",
+        "updated_at AS status_updated_at",
     )
 
 
 def stage_payments(raw: DataFrame) -> DataFrame:
-    return raw.select(
+    return raw.selectExpr(
         "payment_id",
         "order_id",
-        F.lower("payment_status").alias("payment_status"),
-        F.col("amount").alias("payment_amount"),
-        F.upper("currency").alias("currency"),
-        F.lower("payment_method").alias("payment_method"),
+        "lower(payment_status) AS payment_status",
+        "amount AS payment_amount",
+        "upper(currency) AS currency",
+        "lower(payment_method) AS payment_method",
         "gateway_fee",
         "attempted_at",
         "processed_at",
@@ -41,26 +44,26 @@ def stage_payments(raw: DataFrame) -> DataFrame:
 
 
 def stage_refunds(raw: DataFrame) -> DataFrame:
-    return raw.select(
+    return raw.selectExpr(
         "refund_id",
         "order_id",
         "payment_id",
         "refund_amount",
-        F.upper("currency").alias("currency"),
-        F.lower("refund_reason").alias("refund_reason"),
-        F.lower("refund_status").alias("refund_status"),
+        "upper(currency) AS currency",
+        "lower(refund_reason) AS refund_reason",
+        "lower(refund_status) AS refund_status",
         "requested_at",
-        F.col("processed_at").alias("refunded_at"),
+        "processed_at AS refunded_at",
     )
 
 
 def stage_shipping(raw: DataFrame) -> DataFrame:
-    return raw.select(
+    return raw.selectExpr(
         "shipment_id",
         "order_id",
-        F.lower("carrier").alias("carrier"),
+        "lower(carrier) AS carrier",
         "shipping_cost",
-        F.lower("status").alias("shipment_status"),
+        "lower(status) AS shipment_status",
         "shipped_at",
         "delivered_at",
     )
