@@ -102,8 +102,10 @@ def duplicate_payment_summary(payments: DataFrame) -> DataFrame:
     """Orders double-logged, surplus rows and the revenue they overstate.
 
     An order with n successful rows totalling T overstates T (n - 1) / n.  The
-    sum is taken exactly: orders are first grouped by n, so the division
-    happens once per distinct n at 18 decimal places before rounding to cents.
+    sum is exact: orders are grouped by n, each group's total is taken in whole
+    cents C, and (n - 1) C / n is split into an integer quotient and a
+    remainder; only the few remainders (one per distinct n) are divided, at 18
+    decimal places, before the total is rounded half away from zero to cents.
     """
     per_order = (
         successful(payments)
@@ -112,20 +114,29 @@ def duplicate_payment_summary(payments: DataFrame) -> DataFrame:
         .where(F.col("n") > 1)
     )
     per_n = per_order.groupBy("n").agg(
-        F.count(F.lit(1)).alias("orders"), F.sum("t").cast(MONEY_TOTAL).alias("t")
+        F.count(F.lit(1)).alias("orders"),
+        (F.sum("t") * 100).cast("decimal(38,0)").alias("cents"),
     )
-    exact = F.col("t").cast("decimal(38,18)") * (F.col("n") - 1).cast("decimal(20,0)")
-    share = exact / F.col("n").cast("decimal(20,0)")
-    return per_n.agg(
+    numerator = F.col("cents") * (F.col("n") - 1).cast("decimal(20,0)")
+    n = F.col("n").cast("decimal(20,0)")
+    parts = per_n.select(
+        "n",
+        "orders",
+        F.floor(numerator / n).cast("decimal(38,0)").alias("whole"),
+        F.pmod(numerator, n).cast("decimal(20,0)").alias("rest"),
+    )
+    fraction = (F.col("rest").cast("decimal(38,18)") / n).cast("decimal(38,18)")
+    return parts.agg(
         F.coalesce(F.sum("orders"), F.lit(0)).cast("bigint").alias("orders_double_logged"),
         F.coalesce(F.sum(F.col("orders") * (F.col("n") - 1)), F.lit(0))
         .cast("bigint")
         .alias("duplicate_rows"),
-        F.sum(share.cast("decimal(38,18)")).alias("_over"),
+        F.sum("whole").alias("_whole"),
+        F.sum(fraction).alias("_fraction"),
     ).select(
         "orders_double_logged",
         "duplicate_rows",
-        cents(F.round(F.col("_over"), 2)).alias("overstated_revenue"),
+        ((F.col("_whole") + F.round(F.col("_fraction"), 0)) / 100).cast(MONEY_TOTAL).alias("overstated_revenue"),
     )
 
 

@@ -155,3 +155,19 @@ def test_results_do_not_depend_on_partitioning(spark):
     a = Reconciliation.from_raw(feeds).revenue_bridge().collect()
     b = Reconciliation.from_raw(shuffled).revenue_bridge().collect()
     assert a == b
+
+
+@pytest.mark.parametrize("hours,status", [(36, "pass"), (37, "warn"), (49, "error")])
+def test_freshness_grades_the_orders_feed(spark, hours, status):
+    import datetime as dt
+
+    from cashbridge.sources.feeds import RawFeeds
+
+    feeds = fixture.fixture_feeds(spark)
+    newest = max(o[5] for o in fixture.ORDERS)
+    as_of = (newest + dt.timedelta(hours=hours)).strftime("%Y-%m-%d %H:%M:%S")
+    rows = {r["feed"]: r for r in quality.feed_freshness_run(feeds, as_of).collect()}
+    assert rows["orders"]["status"] == status
+    assert rows["orders"]["age_seconds"] == hours * 3600
+    empty = RawFeeds(orders=feeds.orders.limit(0), payments=feeds.payments, refunds=feeds.refunds, shipping=feeds.shipping)
+    assert {r["feed"]: r["status"] for r in quality.feed_freshness_run(empty, as_of).collect()}["orders"] == "error"
