@@ -204,20 +204,37 @@ def ledger_grain_check(relations: list[tuple[str, str, DataFrame]]) -> DataFrame
 
 
 def shipping_evidence(orders: DataFrame, settlements: DataFrame, shipping: DataFrame) -> DataFrame:
-    """Per status of charged orders: shipment rows, ship dates, delivery dates, unshipped cash."""
-    ship = shipping.select("order_id", "shipped_at", "delivered_at", F.lit(True).alias("_has_row"))
+    """Per status of charged orders: shipment rows, ship dates, delivery dates, unshipped cash.
+
+    Counted as if each paid order were repeated once per shipment row (once if
+    it has none), without materialising that fan-out: shipments are first
+    counted per order (a map-side combined aggregate, so an order with very
+    many shipment rows arrives as one row) and the paid orders are weighted
+    by those counts.
+    """
+    per_order = shipping.groupBy("order_id").agg(
+        F.count(F.lit(1)).alias("n_rows"),
+        F.count("shipped_at").alias("n_shipped"),
+        F.count("delivered_at").alias("n_delivered"),
+    )
     joined = (
         orders.select("order_id", "order_status")
         .join(settlements.select("order_id", "payment_amount"), "order_id")
-        .join(ship, "order_id", "left")
+        .join(per_order, "order_id", "left")
     )
-    unshipped = F.sum(F.when(F.col("shipped_at").isNull(), F.col("payment_amount")))
+    rows = F.coalesce(F.col("n_rows"), F.lit(0))
+    undated = F.when(rows == 0, F.lit(1)).otherwise(rows - F.col("n_shipped"))
     return joined.groupBy("order_status").agg(
-        F.count(F.lit(1)).cast("bigint").alias("paid_orders"),
-        F.count("_has_row").cast("bigint").alias("has_shipment_row"),
-        F.count("shipped_at").cast("bigint").alias("has_ship_date"),
-        F.count("delivered_at").cast("bigint").alias("has_delivery_date"),
-        cents(F.coalesce(unshipped, F.lit(0))).alias("cash_never_shipped"),
+        F.sum(F.greatest(rows, F.lit(1))).cast("bigint").alias("paid_orders"),
+        F.sum(rows).cast("bigint").alias("has_shipment_row"),
+        F.sum(F.coalesce(F.col("n_shipped"), F.lit(0))).cast("bigint").alias("has_ship_date"),
+        F.sum(F.coalesce(F.col("n_delivered"), F.lit(0))).cast("bigint").alias("has_delivery_date"),
+        cents(
+            F.coalesce(
+                F.sum(F.when(undated > 0, F.col("payment_amount") * undated.cast("decimal(20,0)"))),
+                F.lit(0),
+            )
+        ).alias("cash_never_shipped"),
     )
 
 
