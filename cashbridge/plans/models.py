@@ -2,15 +2,15 @@
 
 Features are built with DataFrame expressions and aggregates keyed by order;
 training and scoring use Spark ML pipelines (one-hot encoded categories plus
-numeric columns into a logistic regression), which fit on the executors with
-distributed gradient steps.  Training and scoring sets are split by time, so
+numeric columns into gradient-boosted trees for refunds and a logistic
+regression for payment failures), which fit on the executors.  Training and scoring sets are split by time, so
 a model never sees the period it scores.
 """
 
 from __future__ import annotations
 
 from pyspark.ml import Pipeline
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import GBTClassifier, LogisticRegression
 from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, Window
@@ -23,7 +23,7 @@ TRAIN_BEFORE = "2025-07-01"
 SCORE_UNTIL = "2025-09-30"
 
 
-def _pipeline(categorical: list[str], numeric: list[str], label: str = "label") -> Pipeline:
+def _pipeline(categorical: list[str], numeric: list[str], label: str = "label", model=None) -> Pipeline:
     indexers = [
         StringIndexer(inputCol=c, outputCol=f"{c}__idx", handleInvalid="keep") for c in categorical
     ]
@@ -37,7 +37,8 @@ def _pipeline(categorical: list[str], numeric: list[str], label: str = "label")
         outputCol="features",
         handleInvalid="keep",
     )
-    model = LogisticRegression(featuresCol="features", labelCol=label, maxIter=50, regParam=0.001)
+    if model is None:
+        model = LogisticRegression(featuresCol="features", labelCol=label, maxIter=50, regParam=0.001)
     return Pipeline(stages=[*indexers, encoder, assembler, model])
 
 
@@ -120,7 +121,11 @@ def refund_propensity_model(
     score = labelled.where(
         (day >= F.lit(train_before).cast("date")) & (day <= F.lit(score_until).cast("date"))
     )
-    model = _pipeline(REFUND_CATEGORIES, REFUND_NUMERIC).fit(train)
+    # Boosted trees pick up interactions (a cancelled order with no shipment row
+    # is refunded far more often than either alone suggests); the seed fixes the
+    # result.
+    trees = GBTClassifier(featuresCol="features", labelCol="label", maxIter=30, maxDepth=4, seed=7)
+    model = _pipeline(REFUND_CATEGORIES, REFUND_NUMERIC, model=trees).fit(train)
     scored = model.transform(score)
     return scored.select("order_id", _probability(scored).alias("refund_probability"))
 
