@@ -40,14 +40,21 @@ def _body(name: str) -> str:
     return _read(name).strip().rstrip(";")
 
 
+def _without_leading_comments(body: str) -> str:
+    lines = body.splitlines()
+    while lines and (not lines[0].strip() or lines[0].lstrip().startswith("--")):
+        lines.pop(0)
+    return "\n".join(lines).strip()
+
+
 def statement(name: str) -> str:
     """The complete statement for report ``name``."""
     shared = _read(SHARED).rstrip().rstrip(";")
     body = _body(name)
-    used = "".join(f",\nrpt_{u} AS (\n{_body(u)}\n)" for u in _uses(body))
-    lines = body.splitlines()
-    if _uses(body):
-        body = "\n".join(lines[1:]).strip()
+    used = "".join(
+        f",\nrpt_{u} AS (\n{_without_leading_comments(_body(u))}\n)" for u in _uses(body)
+    )
+    body = _without_leading_comments(body)
     if body[:4].upper() == "WITH":
         return f"{shared}{used},\n{body[4:].lstrip()}"
     return f"{shared}{used}\n{body}"
