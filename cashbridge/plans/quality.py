@@ -93,6 +93,18 @@ def _checked_relations(*declarations) -> list[str]:
     return seen
 
 
+def _record(condition, check_type: str, column: str, value) -> F.Column:
+    """A (check_type, column_name, value) finding when ``condition`` holds, else NULL."""
+    return F.when(
+        condition,
+        F.struct(
+            F.lit(check_type).alias("check_type"),
+            F.lit(column).alias("column_name"),
+            value.cast("string").alias("value"),
+        ),
+    )
+
+
 def row_check_findings(
     relations: dict[str, DataFrame],
     unique=UNIQUE_CHECKS,
@@ -109,23 +121,21 @@ def row_check_findings(
     """
     parts = []
     for relation in _checked_relations(unique, not_null, accepted):
-        records = []
-        for rel, c in unique:
-            if rel == relation:
-                value = F.col(c).cast("string")
-                records.append(F.when(value.isNotNull(), F.struct(
-                    F.lit("unique").alias("check_type"), F.lit(c).alias("column_name"), value.alias("value"))))
-        for rel, c, allowed in accepted:
-            if rel == relation:
-                bad = F.col(c).isNotNull() & ~F.col(c).isin(*allowed)
-                records.append(F.when(bad, F.struct(
-                    F.lit("accepted_values").alias("check_type"), F.lit(c).alias("column_name"),
-                    F.col(c).cast("string").alias("value"))))
-        for rel, c in not_null:
-            if rel == relation:
-                records.append(F.when(F.col(c).isNull(), F.struct(
-                    F.lit("not_null").alias("check_type"), F.lit(c).alias("column_name"),
-                    F.lit(None).cast("string").alias("value"))))
+        records = [
+            _record(F.col(c).isNotNull(), "unique", c, F.col(c))
+            for rel, c in unique
+            if rel == relation
+        ]
+        records += [
+            _record(F.col(c).isNotNull() & ~F.col(c).isin(*allowed), "accepted_values", c, F.col(c))
+            for rel, c, allowed in accepted
+            if rel == relation
+        ]
+        records += [
+            _record(F.col(c).isNull(), "not_null", c, F.lit(None))
+            for rel, c in not_null
+            if rel == relation
+        ]
         emitted = F.filter(F.array(*records), lambda r: r.isNotNull())
         parts.append(
             relations[relation]
