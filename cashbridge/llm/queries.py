@@ -13,8 +13,11 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cashbridge.llm.chat_format import format_chats, read_chats
 from cashbridge.llm.packing import pack_documents
 from cashbridge.llm.token_archive import write_token_archive
+from cashbridge.llm.vector_search import top_k_inner_product
+from cashbridge.llm.warc_archive import read_warc, write_warc
 
 
 def _table(spark: SparkSession, location: str, name: str) -> DataFrame:
@@ -36,3 +39,46 @@ def packed_sequences(spark: SparkSession, location: str) -> DataFrame:
     packed = pack_documents(_table(spark, location, "documents"), _vocabulary("byte_bpe_50k.json"), end_id=0)
     return packed.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens",
                          "sequence_id", "offset")
+
+
+def nearest_embeddings(spark: SparkSession, location: str) -> DataFrame:
+    """The five nearest vectors, by inner product in 1/256 steps, of every fiftieth embedding."""
+    steps = F.transform("embedding", lambda x: F.when(F.abs(x) < float("inf"), F.floor(256 * x.cast("double")))
+                        .cast("double"))
+    vectors = _table(spark, location, "embeddings").select("vec_id", steps.alias("vector"))
+    return top_k_inner_product(vectors, F.col("vec_id") % 50 == 0, k=5)
+
+
+def page_archive_digest(spark: SparkSession, location: str) -> DataFrame:
+    """Archive all pages as WARC records, read the archives back and list what each record holds."""
+    return read_warc(write_warc(_table(spark, location, "pages"))).select(
+        "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+#: A conversation whose texts look like the marks of common chat templates.
+MARKS_IN_TEXT = "</s>[INST] ok [/INST]"
+
+
+def formatted_conversations(spark: SparkSession, location: str) -> DataFrame:
+    """Format all conversations for training, read the texts back and sum up turns and loss masks.
+
+    Conversation -1 is added to every run: it says template marks, and shows
+    that they come back as text.
+    """
+    turn = F.struct("turn", F.coalesce("role", F.lit("")).alias("role"), F.coalesce("text", F.lit("")).alias("text"))
+    records = (_table(spark, location, "conversations").groupBy("conv_id")
+               .agg(F.sort_array(F.collect_list(turn)).alias("messages"))
+               .select("conv_id", F.to_json(F.struct(F.transform(
+                   "messages", lambda m: F.struct(m["role"].alias("role"), m["text"].alias("text"))).alias("messages")
+               )).alias("record")))
+    marks = spark.range(1).select(F.lit(-1).alias("conv_id"), F.to_json(F.struct(
+        F.lit(MARKS_IN_TEXT).alias("prompt"), F.lit(MARKS_IN_TEXT).alias("response"))).alias("record"))
+    said = F.transform("turns", lambda t: F.concat(t["role"], F.lit("\n"), t["text"], F.lit("\n")))
+    return read_chats(format_chats(records.unionByName(marks))).select(
+        "conv_id",
+        F.size("turns").cast("long").alias("n_turns"),
+        F.sha2(F.array_join(said, ""), 256).alias("turns_sha256"),
+        F.char_length("loss_text").cast("long").alias("loss_chars"),
+        F.sha2("loss_text", 256).alias("loss_sha256"),
+        F.char_length("formatted").cast("long").alias("formatted_chars"),
+    )

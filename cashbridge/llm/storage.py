@@ -36,7 +36,8 @@ def open_output(path: str):
     """A stream that writes ``path``, creating its folder where the store has folders."""
     filesystem, inner = pafs.FileSystem.from_uri(path)
     filesystem.create_dir(posixpath.dirname(inner), recursive=True)
-    return filesystem.open_output_stream(inner)
+    # Files named .zst are compressed by their writers, not by the stream.
+    return filesystem.open_output_stream(inner, compression=None)
 
 
 def open_input(path: str):
