@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from cashbridge.llm.chat_format import format_chats, read_chats
 from cashbridge.llm.packing import pack_documents
+from cashbridge.llm.secret_scan import KINDS, scan_secrets, train_randomness_model
 from cashbridge.llm.token_archive import write_token_archive
 from cashbridge.llm.vector_search import top_k_inner_product
 from cashbridge.llm.warc_archive import read_warc, write_warc
@@ -82,3 +83,17 @@ def formatted_conversations(spark: SparkSession, location: str) -> DataFrame:
         F.sha2("loss_text", 256).alias("loss_sha256"),
         F.char_length("formatted").cast("long").alias("formatted_chars"),
     )
+
+
+def secrets_by_document(spark: SparkSession, location: str) -> DataFrame:
+    """Secrets of every document: counts of the known formats and the places of all finds."""
+    docs = _table(spark, location, "documents")
+    kinds = F.array(*map(F.lit, KINDS))
+    places = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(
+        ":", F.element_at(kinds, s["kind"] + 1), s["start"], s["end"])), ",")
+    count = lambda kind: F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long")
+    return scan_secrets(docs, train_randomness_model(docs)).select(
+        "doc_id", count(0).alias("n_assign"), count(1).alias("n_access"), count(2).alias("n_hex"),
+        F.sha2(places(F.filter("spans", lambda s: s["kind"] < 3)), 256).alias("base_sha256"),
+        places(F.col("spans")).alias("spans"),
+    )
