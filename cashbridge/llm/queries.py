@@ -14,7 +14,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cashbridge.llm.chat_format import format_chats, read_chats
+from cashbridge.llm.language_spans import label_languages, train_language_model
 from cashbridge.llm.packing import pack_documents
+from cashbridge.llm.passage_quality import score_quality, train_quality_model
 from cashbridge.llm.secret_scan import KINDS, scan_secrets, train_randomness_model
 from cashbridge.llm.token_archive import write_token_archive
 from cashbridge.llm.vector_search import top_k_inner_product
@@ -29,6 +31,11 @@ def _vocabulary(file: str) -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], file)
 
 
+def _in_fold(parts: int, fold: int):
+    """Whether a document falls in one of ``parts`` folds, by the checksum of its id."""
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % parts == fold
+
+
 def token_archive_digest(spark: SparkSession, location: str) -> DataFrame:
     """Store all documents as compressed token ids, read them back and sum up each document."""
     archive = write_token_archive(_table(spark, location, "documents"), _vocabulary("word_bpe_49k.json"), end_id=2)
@@ -97,3 +104,21 @@ def secrets_by_document(spark: SparkSession, location: str) -> DataFrame:
         F.sha2(places(F.filter("spans", lambda s: s["kind"] < 3)), 256).alias("base_sha256"),
         places(F.col("spans")).alias("spans"),
     )
+
+
+def document_languages(spark: SparkSession, location: str) -> DataFrame:
+    """The main language of every document, from a model that never sees the held-out quarter."""
+    docs = _table(spark, location, "documents")
+    model = train_language_model(docs.where(~_in_fold(4, 2)))
+    return label_languages(docs, model).select(
+        "doc_id", _in_fold(4, 2).alias("held_out"), F.col("lang").alias("lang_pred"), "score")
+
+
+def document_quality(spark: SparkSession, location: str) -> DataFrame:
+    """A quality score for every document, from a model that never sees labels of the held-out third."""
+    docs = _table(spark, location, "documents").select("doc_id", "text")
+    labels = _table(spark, location, "labels").select("doc_id", "quality")
+    model = train_quality_model(docs.join(labels, "doc_id").where(~_in_fold(3, 1)))
+    return score_quality(docs, model).select(
+        "doc_id", _in_fold(3, 1).alias("held_out"), F.col("quality_score").alias("score"),
+        (F.col("quality_score") >= 0.5).cast("int").alias("predicted"))
