@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cashbridge.llm.chat_format import format_chats, read_chats
+from cashbridge.llm.decontamination import benchmark_matches
 from cashbridge.llm.language_spans import label_languages, train_language_model
 from cashbridge.llm.packing import pack_documents
 from cashbridge.llm.passage_quality import score_quality, train_quality_model
@@ -122,3 +123,8 @@ def document_quality(spark: SparkSession, location: str) -> DataFrame:
     return score_quality(docs, model).select(
         "doc_id", _in_fold(3, 1).alias("held_out"), F.col("quality_score").alias("score"),
         (F.col("quality_score") >= 0.5).cast("int").alias("predicted"))
+
+
+def benchmark_leaks(spark: SparkSession, location: str) -> DataFrame:
+    """Documents that hold benchmark items, word for word or with other numbers and names."""
+    return benchmark_matches(_table(spark, location, "documents"), _table(spark, location, "benchmark"))
