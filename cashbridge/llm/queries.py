@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from cashbridge.llm.chat_format import format_chats, read_chats
 from cashbridge.llm.decontamination import benchmark_matches
 from cashbridge.llm.language_spans import label_languages, train_language_model
+from cashbridge.llm.near_duplicates import near_duplicate_groups
 from cashbridge.llm.packing import pack_documents
 from cashbridge.llm.passage_quality import score_quality, train_quality_model
 from cashbridge.llm.secret_scan import KINDS, scan_secrets, train_randomness_model
@@ -128,3 +129,8 @@ def document_quality(spark: SparkSession, location: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, location: str) -> DataFrame:
     """Documents that hold benchmark items, word for word or with other numbers and names."""
     return benchmark_matches(_table(spark, location, "documents"), _table(spark, location, "benchmark"))
+
+
+def near_duplicate_documents(spark: SparkSession, location: str) -> DataFrame:
+    """Every document with its group of near copies: 85 % of three-word shingles in common links two."""
+    return near_duplicate_groups(_table(spark, location, "documents"), shingle_words=3, percent=85)
