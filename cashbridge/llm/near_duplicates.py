@@ -8,9 +8,9 @@ Candidates come from those sorted orders in two ways:
 
 * neighbours: each node with the few that follow it, which share the longest
   prefixes with it;
-* hubs: where many nodes share a prefix, the node that agrees most with all of
-  them is compared with each.  In a crowd of edited copies that is the least
-  edited one, to which the others are linked if they are linked at all.
+* hubs: where many nodes share a prefix, the nodes that agree most with all of
+  them are compared with each.  In a crowd of edited copies those are the least
+  edited ones, to which the others are linked if they are linked at all.
   Regions are taken at growing prefix depths until few nodes are left.
 
 Candidates are confirmed on their full shingle sets, first the most promising
@@ -34,6 +34,8 @@ from cashbridge.llm.storage import stored, text_slices
 HASHES = 128
 TREES = 12
 NEIGHBOURS = 6
+#: The nodes most alike to a crowded region that are compared with all of it.
+HUBS = 6
 #: Prefix lengths, in bytes, at which crowded regions are looked at.
 DEPTHS = (2, 3, 4, 6)
 BLOCK_ROWS = 40_000
@@ -102,14 +104,17 @@ def _hub_links(keys: np.ndarray, members: np.ndarray, floor: int, sure: int) ->
     while len(members) > NEIGHBOURS:
         own = keys[members]
         values = np.bincount((own + np.arange(HASHES) * 256).ravel(), minlength=HASHES * 256).reshape(HASHES, 256)
-        hub = members[_agreement(own, values.argmax(axis=1).astype(np.uint8)).argmax()]
-        agreement = _agreement(own, keys[hub])
-        yield hub, members[(agreement >= floor) & (members != hub)]
-        left = members[(agreement < sure) & (members != hub)]
+        typical = np.argsort(-_agreement(own, values.argmax(axis=1).astype(np.uint8)), kind="stable")[:HUBS]
+        served = np.zeros(len(members), bool)
+        served[typical] = True
+        for hub in members[typical]:
+            agreement = _agreement(own, keys[hub])
+            yield hub, members[(agreement >= floor) & (members != hub)]
+            served |= agreement >= sure
         # Groups that are small within this region are found deeper down.
-        if len(members) - len(left) < max(2, len(members) // 50):
+        if served.sum() < max(2 * HUBS, len(members) // 50):
             return
-        members = left
+        members = members[~served]
 
 
 def _candidates(forest: DataFrame, floor: int, sure: int) -> DataFrame:
