@@ -6,8 +6,8 @@ several orders, each starting at another place of the signature, so that
 similar documents share a long prefix in one of them and stand side by side.
 Candidates come from those sorted orders in two ways:
 
-* neighbours: each node with the few that follow it, which share the longest
-  prefixes with it;
+* neighbours: each node with the few that follow it (in a crowd only the next),
+  which share the longest prefixes with it;
 * hubs: where many nodes share a prefix, the nodes that agree most with all of
   them are compared with each.  In a crowd of edited copies those are the least
   edited ones, to which the others are linked if they are linked at all.
@@ -128,11 +128,7 @@ def _candidates(forest: DataFrame, floor: int, sure: int) -> DataFrame:
 
     def search(trees: np.ndarray, ids: np.ndarray, keys: np.ndarray) -> pa.RecordBatch:
         left, right = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
-        for k in range(1, min(NEIGHBOURS, len(ids) - 1) + 1):
-            at = np.flatnonzero((trees[:-k] == trees[k:]) & (_agreement(keys[:-k], keys[k:]) >= floor))
-            left.append(at)
-            right.append(at + k)
-        hubs = []
+        hubs, crowded = [], np.zeros(len(ids), bool)
         for depth in DEPTHS:
             new = np.ones(len(ids), bool)
             new[1:] = (trees[1:] != trees[:-1]) | (keys[1:, :depth] != keys[:-1, :depth]).any(axis=1)
@@ -140,10 +136,17 @@ def _candidates(forest: DataFrame, floor: int, sure: int) -> DataFrame:
             for r in np.flatnonzero(np.diff(edges) > NEIGHBOURS):
                 start, end = edges[r], edges[r + 1]
                 for hub, others in _hub_links(keys, np.arange(start, end), floor, sure):
+                    crowded[others] = True
                     left.append(np.full(len(others), hub))
                     right.append(others)
                     if depth == DEPTHS[0] and (start == 0 or end == len(ids)) and len(others):
                         hubs.append(hub)
+        for k in range(1, min(NEIGHBOURS, len(ids) - 1) + 1):
+            # A node that hubs serve needs no more than the next one.
+            at = np.flatnonzero((trees[:-k] == trees[k:]) & ((k == 1) | ~(crowded[:-k] & crowded[k:])))
+            at = at[_agreement(keys[at], keys[at + k]) >= floor]
+            left.append(at)
+            right.append(at + k)
         left, right = np.concatenate(left), np.concatenate(right)
         a, b = np.minimum(ids[left], ids[right]), np.maximum(ids[left], ids[right])
         pairs, first = np.unique(np.stack([a, b], axis=1), axis=0, return_index=True)
