@@ -205,21 +205,40 @@ class TokenArchive:
         return placed.repartition(n).mapInArrow(decode, "doc_id long, start long, n_tokens long, ids binary")
 
 
-def count_tokens(docs: DataFrame, tokenizer_path: str, end_id: int) -> np.ndarray:
-    """How often each token id occurs in the whole corpus, end tokens included."""
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _tokenized(docs: DataFrame, tokenizer_path: str, end_id: int) -> DataFrame:
+    """``doc_id``, ``n_tokens`` and ``ids``, unsigned and little-endian, in as few bytes as the vocabulary needs."""
+    def tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = shared_encoder(tokenizer_path)
-        total = np.zeros(max(encoder.tokenizer.get_vocab_size(), end_id + 1), np.int64)
         for part in text_slices(batches):
-            total += np.bincount(encoder.encode(part.column("text").to_pylist(), end_id)[0], minlength=len(total))
+            ids, lengths = encoder.encode(part.column("text").to_pylist(), end_id)
+            data, ends = ids.astype(kind).tobytes(), np.cumsum(lengths) * kind.itemsize
+            yield pa.record_batch({"doc_id": part.column("doc_id"), "n_tokens": lengths, "ids": [
+                data[e - n * kind.itemsize:e] for e, n in zip(ends.tolist(), lengths.tolist())]})
+
+    kind = _id_type(tokenizer_path, end_id)
+    return docs.mapInArrow(tokenize, "doc_id long, n_tokens long, ids binary")
+
+
+def _id_type(tokenizer_path: str, end_id: int) -> np.dtype:
+    largest = max(shared_encoder(tokenizer_path).tokenizer.get_vocab_size() - 1, end_id)
+    return np.dtype("<u2" if largest < 1 << 16 else "<u4")
+
+
+def count_tokens(tokenized: DataFrame, kind: np.dtype) -> np.ndarray:
+    """How often each token id occurs in the whole corpus."""
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(1, np.int64)
+        for part in text_slices(batches, "ids"):
+            found = np.bincount(np.frombuffer(b"".join(part.column("ids").to_pylist()), kind), minlength=len(total))
+            found[:len(total)] += total
+            total = found
         found = np.flatnonzero(total)
         yield pa.record_batch({"id": found, "n": total[found]})
 
     # At most one row per vocabulary entry reaches the driver.
-    rows = docs.select("text").mapInArrow(count, "id long, n long").groupBy("id").agg(F.sum("n").alias("n")).toArrow()
+    rows = tokenized.select("ids").mapInArrow(count, "id long, n long").groupBy("id").agg(F.sum("n").alias("n")).toArrow()
     ids, n = (rows.column(c).to_numpy() for c in ("id", "n"))
-    counts = np.zeros(int(ids.max(initial=end_id)) + 1, np.int64)
+    counts = np.zeros(int(ids.max(initial=0)) + 1, np.int64)
     counts[ids] = n
     return counts
 
@@ -229,28 +248,31 @@ def write_token_archive(docs: DataFrame, tokenizer_path: str, end_id: int, root:
 
     ``end_id`` closes every document; a null or empty text is that id alone.
     Documents are stored in ascending ``doc_id`` order; rows that repeat an id
-    all stay, side by side, by text.  Rows without an id cannot be addressed
+    all stay, side by side.  Rows without an id cannot be addressed
     and are left out.  Other columns are not read.  An empty table gives an
     archive without files.
     """
     spark = docs.sparkSession
     root = root or scratch_path(spark, "token-archive")
     docs = docs.select(F.col("doc_id").cast("long"), "text").where("doc_id IS NOT NULL")
-    counts = count_tokens(docs, tokenizer_path, end_id)
+    kind = _id_type(tokenizer_path, end_id)
+    # Texts are tokenized once; counting and sorting then work on the ids.
+    tokenized = stored(_tokenized(docs, tokenizer_path, end_id), "token-ids", compression="zstd")
+    counts = count_tokens(tokenized, kind)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, writer, tokens, first = shared_encoder(tokenizer_path), None, 0, None
+        writer, tokens, first = None, 0, None
         path = f"{root}/ids-{uuid.uuid4().hex}.rans"
-        for part in text_slices(batches):
+        for part in text_slices(batches, "ids"):
             if writer is None:
                 writer, first = ArchiveWriter(path, FrequencyTable(counts)), part.column("doc_id")[0].as_py()
-            ids, lengths = encoder.encode(part.column("text").to_pylist(), end_id)
-            writer.add(part.column("doc_id").to_numpy(), lengths, ids)
+            ids = np.frombuffer(b"".join(part.column("ids").to_pylist()), kind).astype(np.uint32)
+            writer.add(part.column("doc_id").to_numpy(), part.column("n_tokens").to_numpy(), ids)
             tokens += len(ids)
         if writer:
             writer.close()
             yield pa.record_batch({"path": [path], "first_doc": [first], "tokens": [tokens]})
 
-    ordered = docs.repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
+    ordered = tokenized.repartitionByRange("doc_id").sortWithinPartitions("doc_id", "ids")
     files = stored(ordered.mapInArrow(write, "path string, first_doc long, tokens long"), "token-archive-files")
     return TokenArchive(spark, files, counts)
