@@ -52,7 +52,7 @@ def split_words(texts: list[str | None]) -> Words:
     letters[2:-1] = lower_case_letters()[codes]
     text_of = np.repeat(np.arange(len(texts)), lengths)
     here, before = letters[2:], letters[1:-1]
-    starts = np.flatnonzero((here[:-1] > 0) & (before == 0))
+    starts = np.flatnonzero((here > 0) & (before == 0))
     # The trigram that ends one place behind a word marks its end; places further on have none.
     mixed = (letters[:-2] * np.uint32(0x9E3779B1) ^ before * np.uint32(0x85EBCA77)) + here * np.uint32(0xC2B2AE3D)
     trigrams = (mixed >> np.uint32(15)).astype(np.int32) % BUCKETS + 1

@@ -53,10 +53,13 @@ class RandomnessModel:
         return np.concatenate([[0], codes & 127])
 
     def _transitions(self, samples: Iterable[str]) -> np.ndarray:
-        counts = np.full((128, 128), 0.05)
+        counts = np.zeros((128, 128))
         for text in samples:
             codes = self._codes(text)
             np.add.at(counts, (codes[:-1], codes[1:]), 1)
+        # What rarely follows a character falls back on how common it is at all.
+        common = counts.sum(axis=0) + 0.5
+        counts += common / common.sum()
         return counts / counts.sum(axis=1, keepdims=True)
 
     def score(self, text: str) -> float:
