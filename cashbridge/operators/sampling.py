@@ -35,6 +35,11 @@ AUDIT_COLUMNS = [
 
 
 def audit_sample_orders(ledger: DataFrame, k: int = 50, seed: int = 7) -> DataFrame:
-    """Up to ``k`` random orders per revenue verdict, one row each, for manual audit."""
-    picked = stratified_sample(ledger.select(*AUDIT_COLUMNS), "revenue_category", "order_id", k, seed)
-    return picked.dropDuplicates(["order_id", "revenue_category"])
+    """Up to ``k`` random orders per revenue verdict, one row each, for manual audit.
+
+    An order whose shipments give it several verdicts stands for the first of
+    them by name.
+    """
+    columns = F.struct("revenue_category", *(c for c in AUDIT_COLUMNS if c not in ("order_id", "revenue_category")))
+    orders = ledger.groupBy("order_id").agg(F.min(columns).alias("row")).select("order_id", "row.*")
+    return stratified_sample(orders.select(*AUDIT_COLUMNS), "revenue_category", "order_id", k, seed)

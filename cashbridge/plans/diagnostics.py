@@ -122,7 +122,7 @@ def duplicate_payment_summary(payments: DataFrame) -> DataFrame:
     parts = per_n.select(
         "n",
         "orders",
-        F.floor(numerator / n).cast("decimal(38,0)").alias("whole"),
+        F.round((numerator - numerator % n) / n).cast("decimal(38,0)").alias("whole"),
         F.pmod(numerator, n).cast("decimal(20,0)").alias("rest"),
     )
     fraction = (F.col("rest").cast("decimal(38,18)") / n).cast("decimal(38,18)")

@@ -8,11 +8,11 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cashbridge.functions.columns import MONEY_TOTAL, cents, count_where, month_start, ratio, total
-from cashbridge.plans.reports import ledger_by_currency, revenue_bridge_by_currency
+from cashbridge.plans.reports import captured_cash, ledger_steps
 
 
 def _recognisable(ledger: DataFrame) -> DataFrame:
@@ -22,39 +22,28 @@ def _recognisable(ledger: DataFrame) -> DataFrame:
 def leakage_summary(ledger: DataFrame, payments: DataFrame, settlements: DataFrame) -> DataFrame:
     """Overstatement of gateway cash over recognised revenue, per currency and overall.
 
-    Per-currency rows are the bridge by currency; fees are the recognisable
-    ledger rows' fees in that currency.  The overall row sums the currency
-    rows, while its fees cover every currency in the ledger.  The ledger is
-    aggregated once per currency and both parts read that aggregate.
+    Per-currency rows are those of the bridge by currency, with the fees of
+    recognisable orders.  The overall row adds them up, while its fees cover
+    every currency in the ledger.  Each ledger currency contributes to its own
+    row and to the overall one, so the ledger is read once.
     """
-    totals = ledger_by_currency(ledger)
-    by_currency = revenue_bridge_by_currency(ledger, payments, settlements, totals)
-    fees = totals.select("currency", F.col("fees_recognised").alias("fees"))
-    fees_all = totals.agg(total("fees_recognised").alias("fees"))
-    zero = F.lit(0).cast(MONEY_TOTAL)
-    per_currency = by_currency.select(
-        "currency", "gateway_total", "defensible_revenue", "overstatement"
-    ).join(fees, "currency", "left").select(
-        "currency",
-        F.lit(False).alias("is_total"),
-        "gateway_total",
-        "defensible_revenue",
-        "overstatement",
-        F.coalesce(F.col("fees"), zero).alias("fees"),
-    )
-    overall = by_currency.agg(
-        total("gateway_total").alias("gateway_total"),
-        total("defensible_revenue").alias("defensible_revenue"),
-        total("overstatement").alias("overstatement"),
-    ).crossJoin(fees_all).select(
-        F.lit(None).cast("string").alias("currency"),
-        F.lit(True).alias("is_total"),
-        "gateway_total",
-        "defensible_revenue",
-        "overstatement",
-        F.coalesce(F.col("fees"), zero).alias("fees"),
+    joined = ledger_steps(ledger, "currency").join(captured_cash(payments, settlements, "currency"), "currency", "left")
+    reported = F.col("gateway_total").isNotNull() & F.col("defensible_revenue").isNotNull()
+
+    def part(currency: Column, is_total: bool) -> Column:
+        return F.struct(currency.alias("currency"), F.lit(is_total).alias("is_total"), reported.alias("reported"))
+
+    sums = (
+        joined.select("*", F.explode(F.array(part(F.col("currency"), False), part(F.lit(None), True))).alias("row"))
+        .where("row.is_total OR row.reported")
+        .groupBy("row.currency", "row.is_total")
+        .agg(
+            F.sum(F.when(reported, F.col("gateway_total"))).alias("gateway_total"),
+            F.sum(F.when(reported, F.col("defensible_revenue"))).alias("defensible_revenue"),
+            F.coalesce(F.sum(-F.col("fees_on_revenue")), F.lit(0)).alias("fees"),
+        )
     )
-    rows = per_currency.unionByName(overall)
+    rows = sums.withColumn("overstatement", F.col("gateway_total") - F.col("defensible_revenue"))
     return rows.select(
         "currency",
         "is_total",

@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from cashbridge.operators.ledger import LEDGER_COLUMNS
 from cashbridge.plans.build import Reconciliation
 from cashbridge.sources.feeds import FEED_TABLES, RawFeeds
-from cashbridge.sources.streams import BucketedTable, FeedHistory, default_buckets
+from cashbridge.sources.streams import BucketedTable, FeedHistory
 
 
 class IncrementalLedger:
@@ -34,10 +34,10 @@ class IncrementalLedger:
     def __init__(self, spark: SparkSession, root: str, buckets: int | None = None):
         self.spark = spark
         self.root = root.rstrip("/")
-        self.buckets = int(buckets or default_buckets(spark))
+        self.ledger = BucketedTable(spark, f"{self.root}/ledger", "order_id", buckets)
+        self.buckets = self.ledger.buckets
         schemas = {feed: schema for feed, (_, schema) in FEED_TABLES.items()}
         self.feeds = FeedHistory(spark, f"{self.root}/feeds", schemas, self.buckets)
-        self.ledger = BucketedTable(spark, f"{self.root}/ledger", "order_id", self.buckets)
 
     def is_applied(self, batch_id: str) -> bool:
         return self.feeds.is_applied(str(batch_id))

@@ -7,70 +7,81 @@ aggregated row with ``inline`` rather than by a union of scans.
 
 from __future__ import annotations
 
+from typing import NamedTuple
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cashbridge.functions.columns import MONEY_TOTAL, cents, month_start, sum_if
 from cashbridge.operators.settlement import successful
 
-# Bridge step number and its label, in order.
-BRIDGE_LINES = [
-    (1, "Gateway total: all successful payments"),
-    (2, "Less: duplicate payment webhooks"),
-    (3, "Less: cancelled orders that were charged"),
-    (4, "Less: placed orders that were charged"),
-    (5, "Less: charged orders with no shipping evidence"),
-    (6, "Less: refunds on recognisable orders"),
-    (7, "Defensible revenue (mixed currency)"),
-    (8, "Less: processing fees on recognised revenue"),
-    (9, "Revenue net of processing fees"),
-    (10, "Memo: fees paid on revenue not recognised"),
-]
-
-
-def _cat(name: str) -> Column:
-    return F.col("revenue_category") == name
-
-
-def ledger_totals(ledger: DataFrame) -> DataFrame:
-    """One row of the conditional ledger sums the bridge needs."""
-    fee = F.coalesce(F.col("gateway_fee"), F.lit(0))
-    return ledger.agg(
-        sum_if(_cat("cancelled_but_charged"), "payment_amount").alias("cancelled_charged"),
-        sum_if(_cat("placed_but_charged"), "payment_amount").alias("placed_charged"),
-        sum_if(_cat("charged_not_shipped"), "payment_amount").alias("not_shipped"),
-        sum_if(_cat("recognisable"), "refund_amount").alias("refunds_on_recognised"),
-        sum_if(_cat("recognisable"), fee).alias("fees_recognised"),
-        sum_if(F.col("revenue_category") != "recognisable", fee).alias("fees_other"),
-        F.sum("recognised_revenue").cast(MONEY_TOTAL).alias("recognised"),
-    )
 
 
-# Signed amount of each bridge step over the one-row totals, as SQL.
-BRIDGE_AMOUNTS = {
-    1: "gateway_total",
-    2: "-(gateway_total - deduped_total)",
-    3: "-cancelled_charged",
-    4: "-placed_charged",
-    5: "-not_shipped",
-    6: "-refunds_on_recognised",
-    7: "recognised",
-    8: "-fees_recognised",
-    9: "recognised - fees_recognised",
-    10: "-fees_other",
+class LedgerStep(NamedTuple):
+    """A bridge step taken from the ledger: one measure, summed over the verdicts that feed it."""
+
+    step: int
+    name: str
+    sign: int
+    measure: str
+    verdicts: tuple[str, ...] | None = None
+    other_than: tuple[str, ...] = ()
+
+    def amount(self) -> Column:
+        feeds = F.lit(True) if self.verdicts is None else F.col("revenue_category").isin(*self.verdicts)
+        if self.other_than:
+            feeds = ~F.col("revenue_category").isin(*self.other_than)
+        return (self.sign * sum_if(feeds, self.measure)).alias(self.name)
+
+
+LEDGER_STEPS = (
+    LedgerStep(3, "cancelled_but_charged", -1, "paid", ("cancelled_but_charged",)),
+    LedgerStep(4, "placed_but_charged", -1, "paid", ("placed_but_charged",)),
+    LedgerStep(5, "no_shipping_evidence", -1, "paid", ("charged_not_shipped",)),
+    LedgerStep(6, "refunds", -1, "refunded", ("recognisable",)),
+    LedgerStep(7, "defensible_revenue", 1, "recognised"),
+    LedgerStep(8, "fees_on_revenue", -1, "fees", ("recognisable",)),
+    LedgerStep(10, "fees_on_other_cash", -1, "fees", other_than=("recognisable",)),
+)
+
+# What each step tells a reader in finance.
+BRIDGE_LABELS = {
+    1: "Cash the gateway reports as captured",
+    2: "Captures logged more than once",
+    3: "Cash held for cancelled orders",
+    4: "Cash held for orders never confirmed",
+    5: "Cash held for goods not known to have left",
+    6: "Money given back on completed sales",
+    7: "Revenue that stands up to review, all currencies",
+    8: "What the gateway kept of that revenue",
+    9: "Revenue left once the gateway is paid",
+    10: "For information: gateway fees on all other cash",
 }
 
 
-def bridge_from_totals(row: DataFrame) -> DataFrame:
-    """Reshape the one-row totals into the ten bridge steps (one generator, no union)."""
-    steps = ", ".join(
-        "struct(CAST({step} AS INT) AS step, '{label}' AS line_item, "
-        "CAST(round(CAST({amount} AS DECIMAL(38,2)), 2) AS DECIMAL(38,2)) AS amount)".format(
-            step=step, label=label.replace("'", "\\'"), amount=BRIDGE_AMOUNTS[step]
-        )
-        for step, label in BRIDGE_LINES
+def verdict_summary(ledger: DataFrame, *keys: str) -> DataFrame:
+    """Payments, refunds, recognised revenue and fees per verdict (and ``keys``): a few rows that feed every bridge."""
+    money = lambda column, name: F.sum(column).cast(MONEY_TOTAL).alias(name)
+    return ledger.groupBy(*keys, "revenue_category").agg(
+        money("payment_amount", "paid"),
+        money("refund_amount", "refunded"),
+        money("recognised_revenue", "recognised"),
+        money(F.coalesce("gateway_fee", F.lit(0)), "fees"),
     )
-    return row.selectExpr(f"inline(array({steps}))")
+
+
+def ledger_steps(ledger: DataFrame, *keys: str) -> DataFrame:
+    """The signed amount of every step in ``LEDGER_STEPS``, one column each, per ``keys``."""
+    return verdict_summary(ledger, *keys).groupBy(*keys).agg(*(step.amount() for step in LEDGER_STEPS))
+
+
+def captured_cash(payments: DataFrame, settlements: DataFrame, *keys: str) -> DataFrame:
+    """What the gateway logged as captured, and what is left with one payment per order, for ``keys`` found in both."""
+    sums = (rows.groupBy(*keys).agg(F.sum("payment_amount").cast(MONEY_TOTAL).alias(name))
+            for rows, name in ((successful(payments), "gateway_total"), (settlements, "kept_total")))
+    logged, kept = sums
+    both = logged.join(kept, list(keys)) if keys else logged.crossJoin(kept)
+    return both.withColumn("duplicate_webhooks", F.col("kept_total") - F.col("gateway_total"))
 
 
 def revenue_bridge(ledger: DataFrame, payments: DataFrame, settlements: DataFrame) -> DataFrame:
@@ -78,63 +89,36 @@ def revenue_bridge(ledger: DataFrame, payments: DataFrame, settlements: DataFram
 
     Steps 1-2 read payments (every successful row, unknown orders included) and
     steps 3-10 read the ledger, so a payment with no order unbalances the
-    bridge; the balance check exists to catch exactly that.
+    bridge; the balance check exists to catch exactly that.  Without any ledger
+    row amounts are NULL, except that fees are 0.
     """
-    gateway = successful(payments).agg(
-        F.sum("payment_amount").cast(MONEY_TOTAL).alias("gateway_total")
-    )
-    deduped = settlements.agg(F.sum("payment_amount").cast(MONEY_TOTAL).alias("deduped_total"))
-    row = gateway.crossJoin(deduped).crossJoin(ledger_totals(ledger))
-    return bridge_from_totals(row)
-
-
-def ledger_by_currency(ledger: DataFrame) -> DataFrame:
-    """Per order currency: the bridge's ledger sums, plus fees of recognisable rows."""
-    fee = F.coalesce(F.col("gateway_fee"), F.lit(0))
-    return ledger.groupBy("currency").agg(
-        sum_if(_cat("cancelled_but_charged"), "payment_amount").alias("cancelled_charged"),
-        sum_if(_cat("placed_but_charged"), "payment_amount").alias("placed_charged"),
-        sum_if(_cat("charged_not_shipped"), "payment_amount").alias("not_shipped"),
-        sum_if(_cat("recognisable"), "refund_amount").alias("refunds_on_recognised"),
-        F.sum("recognised_revenue").cast(MONEY_TOTAL).alias("recognised"),
-        sum_if(_cat("recognisable"), fee).alias("fees_recognised"),
-    )
+    totals = ledger_steps(ledger)
+    amounts = {1: F.col("gateway_total"), 2: F.col("duplicate_webhooks")}
+    for step in LEDGER_STEPS:
+        amounts[step.step] = F.coalesce(step.name, F.lit(0)) if step.measure == "fees" else F.col(step.name)
+    amounts[9] = amounts[7] + amounts[8]
+    lines = F.array(*(
+        F.struct(F.lit(n).alias("step"), F.lit(label).alias("line_item"), cents(amounts[n]).alias("amount"))
+        for n, label in BRIDGE_LABELS.items()))
+    return captured_cash(payments, settlements).crossJoin(totals).select(F.inline(lines))
 
 
 def revenue_bridge_by_currency(
-    ledger: DataFrame,
-    payments: DataFrame,
-    settlements: DataFrame,
-    by_currency_totals: DataFrame | None = None,
+    ledger: DataFrame, payments: DataFrame, settlements: DataFrame
 ) -> DataFrame:
-    """Bridge steps 1-7 as columns per currency, plus overstatement.
+    """The first seven steps as columns per currency, and by how much gateway cash overstates revenue.
 
-    Gateway and deduplicated totals group by the payment's currency, the rest
-    by the order's.  Inner joins keep only currencies present in all three.
-    ``by_currency_totals`` may pass in an already built ``ledger_by_currency``.
+    Cash is grouped by the payment's currency and the ledger by the order's;
+    currencies missing from either are left out.
     """
-    gateway = (
-        successful(payments)
-        .groupBy("currency")
-        .agg(F.sum("payment_amount").cast(MONEY_TOTAL).alias("gateway_total"))
-    )
-    deduped = settlements.groupBy("currency").agg(
-        F.sum("payment_amount").cast(MONEY_TOTAL).alias("deduped_total")
+    ledger_columns = [step.name for step in LEDGER_STEPS if step.step <= 7]
+    return (
+        captured_cash(payments, settlements, "currency").join(ledger_steps(ledger, "currency"), "currency")
+        .withColumn("overstatement", F.col("gateway_total") - F.col("defensible_revenue"))
+        .select("currency", *(cents(c).alias(c) for c in (
+            "gateway_total", "duplicate_webhooks", *ledger_columns, "overstatement")))
+        .orderBy(F.col("defensible_revenue").desc(), F.col("currency"))
     )
-    agg = ledger_by_currency(ledger) if by_currency_totals is None else by_currency_totals
-    joined = gateway.join(deduped, "currency").join(agg, "currency")
-    g = F.col("gateway_total")
-    return joined.select(
-        "currency",
-        cents(g).alias("gateway_total"),
-        cents(-(g - F.col("deduped_total"))).alias("duplicate_webhooks"),
-        cents(-F.col("cancelled_charged")).alias("cancelled_but_charged"),
-        cents(-F.col("placed_charged")).alias("placed_but_charged"),
-        cents(-F.col("not_shipped")).alias("no_shipping_evidence"),
-        cents(-F.col("refunds_on_recognised")).alias("refunds"),
-        cents(F.col("recognised")).alias("defensible_revenue"),
-        cents(g - F.col("recognised")).alias("overstatement"),
-    ).orderBy(F.col("defensible_revenue").desc(), F.col("currency"))
 
 
 def month_postings(ledger: DataFrame, refunds: DataFrame, keys: list[str] | None = None) -> DataFrame:
@@ -149,7 +133,7 @@ def month_postings(ledger: DataFrame, refunds: DataFrame, keys: list[str] | None
     """
     keys = keys or []
     zero = F.lit(0).cast(MONEY_TOTAL)
-    sales = ledger.where(_cat("recognisable"))
+    sales = ledger.where(F.col("revenue_category") == "recognisable")
     booked = (
         refunds.where(F.col("refund_status") == "completed")
         .groupBy("order_id", month_start("refunded_at").alias("booked_month"))
@@ -223,7 +207,9 @@ def exact_mean_2dp(numerator: Column, denominator: Column) -> Column:
     """
     n = numerator.cast("decimal(38,0)")
     d = denominator.cast("decimal(38,0)")
-    scaled = F.floor((n * 200 + d) / (d * 2))
+    whole, part = n * 200 + d, d * 2
+    # Taking the remainder off first leaves a quotient without decimals, which no rounding can lift.
+    scaled = F.round((whole - whole % part) / part)
     return F.when(d > 0, (scaled.cast("decimal(38,0)") / F.lit(100)).cast("double"))
 
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -41,6 +43,20 @@ def default_buckets(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
 
 
+def stored_buckets(spark: SparkSession, root: str, buckets: int | None = None) -> int:
+    """The bucket count that the table under ``root`` was created with; a new table takes ``buckets``.
+
+    Rows are found by their bucket, so the count never changes once it is
+    written down, whatever the session is set to when the table is reopened.
+    """
+    known = list_names(spark, f"{root}/bucket_count")
+    if known:
+        return int(min(known, key=int))
+    count = int(buckets or default_buckets(spark))
+    touch(spark, f"{root}/bucket_count/{count}")
+    return count
+
+
 def bucket_of(key: str, buckets: int) -> F.Column:
     """Stable bucket of a key: 64-bit hash modulo the bucket count (NULL keys share one)."""
     return F.pmod(F.xxhash64(F.col(key)), F.lit(int(buckets))).cast("int")
@@ -55,15 +71,16 @@ class BucketedTable:
     commits it; a reader takes, per bucket, the newest committed version, and
     partition pruning reads only those folders.  Upserting a batch therefore
     writes a fraction of the table, a reader never sees a half-written
-    version, and a rerun of a batch adds an equal version.  Version ids sort
-    by the time they were written.
+    version, and a rerun of a batch adds an equal version.  Versions are
+    numbered, each one above the highest committed so far, so their order
+    does not depend on any machine's clock.
     """
 
     def __init__(self, spark: SparkSession, root: str, key: str, buckets: int | None = None):
         self.spark = spark
         self.root = root.rstrip("/")
         self.key = key
-        self.buckets = int(buckets or default_buckets(spark))
+        self.buckets = stored_buckets(spark, self.root, buckets)
 
     @property
     def data_path(self) -> str:
@@ -106,9 +123,18 @@ class BucketedTable:
         live = self.live_versions(buckets)
         return self._read_live(live) if live else None
 
+    def _next_number(self) -> str:
+        # Versions named by time, as earlier tables have them, sort before the letter.
+        numbers = [int(name[1:13]) for name in list_names(self.spark, f"{self.root}/commits") if name.startswith("n")]
+        return f"n{max(numbers, default=0) + 1:012d}"
+
+    def has_batch(self, batch_id: str) -> bool:
+        """Whether a version of ``batch_id`` is committed."""
+        return any(name.endswith(f"-{batch_id}") for name in list_names(self.spark, f"{self.root}/commits"))
+
     def replace_buckets(self, df: DataFrame, batch_id: str) -> str:
         """Add a version replacing every bucket present in ``df`` (which has a ``bucket`` column)."""
-        version = f"{new_attempt_id()}-{batch_id}"
+        version = f"{self._next_number()}-{uuid.uuid4().hex[:8]}-{batch_id}"
         (
             df.withColumn("version", F.lit(version))
             .repartition("bucket")

@@ -67,9 +67,12 @@ class MonthRevenueRestatement:
                 feed: batch.where(F.col("feed") == feed).select(f"{feed}.*")
                 for feed in FEED_TABLES
             }
-            touched = self.ledger.apply_batch(f"{batch_id:020d}", raw)
-            if touched:
-                self._restate(touched, batch_id)
+            self.ledger.apply_batch(f"{batch_id:020d}", raw)
+            # A stop between the two steps leaves the ledger applied and the months to be restated.
+            if not self.partials.has_batch(f"month-{batch_id:020d}"):
+                _, touched = self.ledger.feeds.touched(raw)
+                if touched:
+                    self._restate(touched, batch_id)
         finally:
             batch.unpersist()
 

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from cashbridge.operators.sessions import retry_sessions
 from cashbridge.sources.feeds import RAW_PAYMENTS
 from cashbridge.sources.staging import stage_payments
-from cashbridge.sources.streams import BucketedTable, FeedHistory, default_buckets, read_feed_stream
+from cashbridge.sources.streams import BucketedTable, FeedHistory, read_feed_stream
 
 SESSION_COLUMNS = ["order_id", "session_start", "session_end", "attempts", "failed", "succeeded"]
 
@@ -27,9 +27,8 @@ class RetrySessionStream:
         self.spark = spark
         self.root = store_root.rstrip("/")
         self.gap_minutes = gap_minutes
-        n = int(buckets or default_buckets(spark))
-        self.history = FeedHistory(spark, f"{self.root}/history", {"payments": RAW_PAYMENTS}, n)
-        self.table = BucketedTable(spark, f"{self.root}/sessions", "order_id", n)
+        self.table = BucketedTable(spark, f"{self.root}/sessions", "order_id", buckets)
+        self.history = FeedHistory(spark, f"{self.root}/history", {"payments": RAW_PAYMENTS}, self.table.buckets)
 
     def apply(self, raw_batch: DataFrame, batch_id: int) -> None:
         bid = f"{batch_id:020d}"

@@ -132,10 +132,11 @@ def test_unknown_status_is_reported_but_recognised(spark):
 
 def test_empty_feeds(spark):
     r = recon(spark, orders=[], payments=[], refunds=[], shipping=[])
-    assert bridge_amounts(r) == [None] * 10
+    # Missing fees count as none paid.
+    assert bridge_amounts(r) == [None] * 7 + [Decimal(0), None, Decimal(0)]
     assert quality.bridge_balance_check(r.revenue_bridge()).count() == 0
     nulls = {(x["relation"], x["column_name"]): x["null_rows"] for x in quality.not_null_violations(r.relations()).collect()}
-    assert nulls[("bridge", "amount")] == 10
+    assert nulls[("bridge", "amount")] == 8
     assert r.revenue_by_month().count() == 0 and r.payment_attempts_summary().count() == 0
 
 
