@@ -18,23 +18,33 @@ from cashbridge.operators import sampling, sessions
 from cashbridge.plans import (
     currency,
     diagnostics,
+    disputes,
     estimates,
     findings,
+    followups,
     models,
     nightly,
     operations,
     quality,
+    user_checks,
 )
 from cashbridge.plans.build import Reconciliation
-from cashbridge.sources.feeds import FEED_TABLES, feed_path, read_fx_rates, read_raw_feeds
-from cashbridge.sources.sinks import storage_root
+from cashbridge.sources.feeds import (
+    FEED_TABLES,
+    feed_path,
+    read_disputes,
+    read_fx_rates,
+    read_raw_feeds,
+    read_raw_tables,
+)
+from cashbridge.sources.sinks import publish_table, storage_root
 from cashbridge.streaming import gateway
 from cashbridge.streaming.restatement import MonthRevenueRestatement
 from cashbridge.streaming.sessions import RetrySessionStream
 from cashbridge.streaming.settlements import SettlementIngest
 
 
-# Instant at which time-dependent reports (freshness, ageing, follow-ups) are taken.
+# Instant at which time-dependent reports (freshness, ageing, follow-ups) are taken unless the caller names one.
 AS_OF = "2026-01-01 00:00:00"
 
 
@@ -211,11 +221,11 @@ def payment_recovery(spark: SparkSession, location: str) -> DataFrame:
 
 
 def unique_key_violations(spark: SparkSession, location: str) -> DataFrame:
-    return quality.unique_key_violations(_recon(spark, location).relations())
+    return quality.unique_key_violations(_recon(spark, location).materialize().relations())
 
 
 def not_null_violations(spark: SparkSession, location: str) -> DataFrame:
-    return quality.not_null_violations(_recon(spark, location).relations())
+    return quality.not_null_violations(_recon(spark, location).materialize().relations())
 
 
 def accepted_value_violations(spark: SparkSession, location: str) -> DataFrame:
@@ -249,15 +259,15 @@ def data_quality_run(spark: SparkSession, location: str) -> DataFrame:
     return quality.data_quality_run(r.relations())
 
 
-def feed_freshness_run(spark: SparkSession, location: str) -> DataFrame:
-    return quality.feed_freshness_run(read_raw_feeds(spark, location), AS_OF)
+def feed_freshness_run(spark: SparkSession, location: str, as_of: str = AS_OF) -> DataFrame:
+    return quality.feed_freshness_run(read_raw_feeds(spark, location), as_of)
 
 
 # Operations -------------------------------------------------------------------
 
 
-def stale_placed_charges(spark: SparkSession, location: str) -> DataFrame:
-    return operations.stale_placed_charges(_recon(spark, location).ledger, AS_OF)
+def stale_placed_charges(spark: SparkSession, location: str, as_of: str = AS_OF) -> DataFrame:
+    return operations.stale_placed_charges(_recon(spark, location).ledger, as_of)
 
 
 def unrecovered_failures_by_method(spark: SparkSession, location: str) -> DataFrame:
@@ -315,8 +325,8 @@ def split_payment_orders(spark: SparkSession, location: str) -> DataFrame:
     return operations.split_payment_orders(r.payments, r.settlements)
 
 
-def pending_refund_aging(spark: SparkSession, location: str) -> DataFrame:
-    return operations.pending_refund_aging(_recon(spark, location).refunds, AS_OF)
+def pending_refund_aging(spark: SparkSession, location: str, as_of: str = AS_OF) -> DataFrame:
+    return operations.pending_refund_aging(_recon(spark, location).refunds, as_of)
 
 
 def deferred_cash_rollforward(spark: SparkSession, location: str) -> DataFrame:
@@ -348,9 +358,16 @@ def _store_for(spark: SparkSession, kind: str, location: str) -> str:
     return storage_root(spark, kind, digest)
 
 
-def reconcile_revenue_run(spark: SparkSession, location: str) -> DataFrame:
-    """Nightly build into the shared checkpoint folder; returns the stored ledger."""
-    return nightly.reconcile_revenue_run(spark, location, _store_for(spark, "nightly", location))
+def reconcile_revenue_run(spark: SparkSession, location: str, store_root: str | None = None) -> DataFrame:
+    """Nightly build into ``store_root`` (by default in the shared checkpoint folder); returns the stored ledger."""
+    return nightly.reconcile_revenue_run(spark, location, store_root or _store_for(spark, "nightly", location))
+
+
+def refunds_due_run(spark: SparkSession, location: str, store_root: str | None = None) -> DataFrame:
+    """Store today's list of customers who are owed money, in place of the previous one."""
+    r = _recon(spark, location)
+    due = followups.refunds_due(r.orders, r.settlements, r.refunds)
+    return publish_table(due, store_root or _store_for(spark, "refunds_due", location), "refunds_due")
 
 
 # Currency restatement ---------------------------------------------------------
@@ -394,35 +411,42 @@ def audit_sample_orders(spark: SparkSession, location: str) -> DataFrame:
 
 
 # Streams ----------------------------------------------------------------------
-# Each call keeps its state (checkpoint and tables) in a new folder under the
-# shared checkpoint location, so it always processes the whole input.
+# A stream keeps its checkpoint and tables under ``store_root``: a later call with
+# the same folder processes only files that are new since.  Without one, each call
+# takes a new folder and so processes the whole input.
 
 
 def _fresh_store(spark: SparkSession, kind: str) -> str:
     return storage_root(spark, kind, uuid.uuid4().hex)
 
 
-def settlements_stream_ingest(spark: SparkSession, location: str) -> DataFrame:
-    ingest = SettlementIngest(spark, _fresh_store(spark, "settlements_stream"))
-    return ingest.run(feed_path(location, "raw_payments"))
+def settlements_stream_ingest(
+    spark: SparkSession, location: str, store_root: str | None = None, max_files_per_trigger: int | None = None
+) -> DataFrame:
+    ingest = SettlementIngest(spark, store_root or _fresh_store(spark, "settlements_stream"))
+    return ingest.run(feed_path(location, "raw_payments"), max_files_per_trigger)
 
 
-def hourly_gateway_cash_stream(spark: SparkSession, location: str) -> DataFrame:
-    return gateway.hourly_gateway_cash_stream(
-        spark, feed_path(location, "raw_payments"), _fresh_store(spark, "hourly_cash_stream")
-    )
+def hourly_gateway_cash_stream(
+    spark: SparkSession, location: str, store_root: str | None = None, max_files_per_trigger: int | None = None
+) -> DataFrame:
+    store = store_root or _fresh_store(spark, "hourly_cash_stream")
+    return gateway.hourly_gateway_cash_stream(spark, feed_path(location, "raw_payments"), store, max_files_per_trigger)
 
 
-def failure_rate_sliding_stream(spark: SparkSession, location: str) -> DataFrame:
-    return gateway.failure_rate_sliding_stream(
-        spark, feed_path(location, "raw_payments"), _fresh_store(spark, "failure_rate_stream")
-    )
+def failure_rate_sliding_stream(
+    spark: SparkSession, location: str, store_root: str | None = None, max_files_per_trigger: int | None = None
+) -> DataFrame:
+    store = store_root or _fresh_store(spark, "failure_rate_stream")
+    return gateway.failure_rate_sliding_stream(spark, feed_path(location, "raw_payments"), store, max_files_per_trigger)
 
 
-def month_revenue_stream_restatement(spark: SparkSession, location: str) -> DataFrame:
+def month_revenue_stream_restatement(
+    spark: SparkSession, location: str, store_root: str | None = None, max_files_per_trigger: int | None = None
+) -> DataFrame:
     locations = {feed: feed_path(location, table) for feed, (table, _) in FEED_TABLES.items()}
-    job = MonthRevenueRestatement(spark, _fresh_store(spark, "month_restatement"))
-    return job.run(locations)
+    job = MonthRevenueRestatement(spark, store_root or _fresh_store(spark, "month_restatement"))
+    return job.run(locations, max_files_per_trigger)
 
 
 # Models -----------------------------------------------------------------------
@@ -458,7 +482,43 @@ def repeat_refund_customers(spark: SparkSession, location: str) -> DataFrame:
     return operations.repeat_refund_customers(r.ledger, r.refunds)
 
 
-def retry_sessions_stream(spark: SparkSession, location: str) -> DataFrame:
+def retry_sessions_stream(
+    spark: SparkSession, location: str, store_root: str | None = None, max_files_per_trigger: int | None = None
+) -> DataFrame:
     """Retry sessions maintained from raw payments read as a stream."""
-    job = RetrySessionStream(spark, _fresh_store(spark, "retry_sessions_stream"))
-    return job.run(feed_path(location, "raw_payments"))
+    job = RetrySessionStream(spark, store_root or _fresh_store(spark, "retry_sessions_stream"))
+    return job.run(feed_path(location, "raw_payments"), max_files_per_trigger)
+
+
+# Disputes and follow-ups ---------------------------------------------------------
+
+
+def chargeback_exposure(spark: SparkSession, location: str) -> DataFrame:
+    return disputes.chargeback_exposure(_recon(spark, location).payments, read_disputes(spark, location))
+
+
+def chargebacks_by_verdict(spark: SparkSession, location: str) -> DataFrame:
+    r = _recon(spark, location)
+    return disputes.chargebacks_by_verdict(r.ledger, r.payments, read_disputes(spark, location))
+
+
+def failed_order_reorders(spark: SparkSession, location: str) -> DataFrame:
+    r = _recon(spark, location)
+    return followups.failed_order_reorders(r.orders, r.attempts, r.settlements)
+
+
+def fx_convention_comparison(spark: SparkSession, location: str) -> DataFrame:
+    return followups.fx_convention_comparison(_recon(spark, location).ledger, read_fx_rates(spark, location))
+
+
+def close_restatement_run(spark: SparkSession, location: str, as_of: str = "2025-01-01 00:00:00") -> DataFrame:
+    r = _recon(spark, location)
+    return followups.close_restatement(r.orders, r.payments, r.refunds, r.shipping, as_of)
+
+
+def user_checks_run(
+    spark: SparkSession, location: str | None, checks=user_checks.DEFAULT_CHECKS, tables: dict[str, str] | None = None
+) -> DataFrame:
+    """Grade the user's own checks over the feeds in ``location``, or in catalog ``tables`` by feed name."""
+    raw = read_raw_tables(spark, tables) if tables else read_raw_feeds(spark, location)
+    return user_checks.run_user_checks(spark, Reconciliation.from_raw(raw).materialize().relations(), checks)

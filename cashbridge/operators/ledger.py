@@ -93,27 +93,6 @@ def ship_date_required_policy() -> RecognitionPolicy:
     )
 
 
-def attach_shipments(orders: DataFrame, shipping: DataFrame) -> DataFrame:
-    """Every order with each of its shipment rows, or once with NULL times if it has none.
-
-    Equivalent to a left outer join, written as an inner join plus an anti
-    join on the distinct shipped order ids.  A left outer join can only have
-    its left side split when a key is skewed; here an order with an outsized
-    number of shipment rows meets its single order row in an inner join, whose
-    skewed side adaptive execution can split, and the fanned-out rows become
-    the left side of the later joins.  Both branches are hash-partitioned on
-    the order id, so their union feeds the next joins without a shuffle.
-    """
-    ship = shipping.select("order_id", "shipped_at", "delivered_at")
-    shipped = orders.join(ship, "order_id")
-    ids = shipping.select("order_id").distinct()
-    no_time = F.lit(None).cast("timestamp_ntz")
-    unshipped = orders.join(ids, "order_id", "left_anti").select(
-        *orders.columns, no_time.alias("shipped_at"), no_time.alias("delivered_at")
-    )
-    return shipped.unionByName(unshipped)
-
-
 def order_facts(
     orders: DataFrame,
     settlements: DataFrame,
@@ -122,10 +101,9 @@ def order_facts(
 ) -> DataFrame:
     """Attach kept payment, completed refund total and shipment times to every order.
 
-    Shipments are attached first (see ``attach_shipments``), then the kept
-    payment and the refund total, each at most one row per order.  No order is
-    lost; a second shipment row repeats the order, which the grain checks
-    report rather than hide.
+    The kept payment and the refund total are at most one row per order.  No
+    order is lost; a second shipment row repeats the order, which the grain
+    checks report rather than hide.
     """
     pay = settlements.select(
         "order_id",
@@ -141,7 +119,8 @@ def order_facts(
     o = orders.select(
         "order_id", "customer_id", "order_status", "currency", "order_amount", "ordered_at"
     )
-    joined = attach_shipments(o, shipping).join(pay, "order_id", "left").join(ref, "order_id", "left")
+    ship = shipping.select("order_id", "shipped_at", "delivered_at")
+    joined = o.join(pay, "order_id", "left").join(ref, "order_id", "left").join(ship, "order_id", "left")
     return joined.select(
         "order_id",
         "customer_id",

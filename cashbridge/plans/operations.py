@@ -189,25 +189,37 @@ def _months_between(start: str, end: str) -> F.Column:
 
 
 def refund_cohort_matrix(ledger: DataFrame, refunds: DataFrame) -> DataFrame:
-    """Completed refunds by month of sale and months elapsed, with the cohort's gross sales."""
-    sales = ledger.where(
-        (F.col("revenue_category") == "recognisable") & F.col("paid_at").isNotNull()
-    )
-    cohorts = sales.groupBy(month_start("paid_at").alias("sale_month")).agg(
-        total("payment_amount").alias("cohort_gross")
-    )
-    done = refunds.where(
-        (F.col("refund_status") == "completed") & F.col("refunded_at").isNotNull()
-    ).select("order_id", "refund_amount", "refunded_at")
-    joined = done.join(sales.select("order_id", "paid_at"), "order_id")
-    cells = joined.groupBy(
-        month_start("paid_at").alias("sale_month"),
-        _months_between("paid_at", "refunded_at").alias("months_after"),
-    ).agg(
-        F.count(F.lit(1)).cast("bigint").alias("refunds"),
-        total("refund_amount").alias("amount"),
-    )
-    return cells.join(cohorts, "sale_month", "left").select(
+    """Completed refunds by month of sale and months elapsed, with the cohort's gross sales.
+
+    Refunds are summed per order and month first, so each sale meets a short
+    list of them and posts its own amount and theirs in one pass over the ledger.
+    """
+    sales = ledger.where((F.col("revenue_category") == "recognisable") & F.col("paid_at").isNotNull())
+    per_order = (
+        refunds.where((F.col("refund_status") == "completed") & F.col("refunded_at").isNotNull())
+        .groupBy("order_id", month_start("refunded_at").alias("refund_month"))
+        .agg(F.count(F.lit(1)).alias("refunds"), total("refund_amount").alias("amount"))
+        .groupBy("order_id")
+        .agg(F.collect_list(F.struct("refund_month", "refunds", "amount")).alias("months"))
+    )
+
+    def posting(months_after, n, amount, gross) -> F.Column:
+        return F.struct(months_after.cast("int").alias("months_after"), n.cast("bigint").alias("refunds"),
+                        amount.cast(MONEY_TOTAL).alias("amount"), gross.cast(MONEY_TOTAL).alias("gross"))
+
+    none = F.lit(None)
+    refunded = F.transform(F.coalesce("months", F.array()), lambda r: posting(
+        _months_between(F.col("paid_at"), r["refund_month"]), r["refunds"], r["amount"], none))
+    postings = F.concat(F.array(posting(none, none, none, F.col("payment_amount"))), refunded)
+    cells = (
+        sales.select("order_id", "paid_at", "payment_amount").join(per_order, "order_id", "left")
+        .select(month_start("paid_at").alias("sale_month"), F.inline(postings))
+        .groupBy("sale_month", "months_after")
+        .agg(F.sum("refunds").alias("refunds"), total("amount").alias("amount"), F.sum("gross").alias("gross"))
+    )
+    # One row per month of sale and months elapsed is left, so the window stays small.
+    gross = F.sum("gross").over(Window.partitionBy("sale_month")).cast(MONEY_TOTAL)
+    return cells.withColumn("cohort_gross", gross).where(F.col("months_after").isNotNull()).select(
         "sale_month", "months_after", "refunds", "amount", "cohort_gross"
     )
 

@@ -93,18 +93,6 @@ def _checked_relations(*declarations) -> list[str]:
     return seen
 
 
-def _record(condition, check_type: str, column: str, value) -> F.Column:
-    """A (check_type, column_name, value) finding when ``condition`` holds, else NULL."""
-    return F.when(
-        condition,
-        F.struct(
-            F.lit(check_type).alias("check_type"),
-            F.lit(column).alias("column_name"),
-            value.cast("string").alias("value"),
-        ),
-    )
-
-
 def row_check_findings(
     relations: dict[str, DataFrame],
     unique=UNIQUE_CHECKS,
@@ -113,48 +101,53 @@ def row_check_findings(
 ) -> DataFrame:
     """All row-level findings of the declared checks, counted, in one aggregate.
 
-    Each relation is scanned once: every row emits one (check_type, column,
-    value) record per unique column (its non-NULL value), per accepted-value
-    column holding a value outside the list, and per not-null column that is
-    NULL.  One aggregate over the union of all relations counts the records,
-    combining repeated values map-side before the shuffle.
+    Each relation is scanned once: every row emits one record per unique column
+    (its non-NULL value), per accepted-value column holding a value outside the
+    list, and per not-null column that is NULL.  A record is the check's
+    position in the declarations and the value, whole numbers as such and
+    others as text; names and text are added to the counted findings only.
+    Values that occur once in a unique column are no finding.
     """
+    declared = (
+        [("unique", r, c, None) for r, c in unique]
+        + [("accepted_values", r, c, allowed) for r, c, allowed in accepted]
+        + [("not_null", r, c, None) for r, c in not_null]
+    )
     parts = []
     for relation in _checked_relations(unique, not_null, accepted):
-        records = [
-            _record(F.col(c).isNotNull(), "unique", c, F.col(c))
-            for rel, c in unique
-            if rel == relation
-        ]
-        records += [
-            _record(F.col(c).isNotNull() & ~F.col(c).isin(*allowed), "accepted_values", c, F.col(c))
-            for rel, c, allowed in accepted
-            if rel == relation
-        ]
-        records += [
-            _record(F.col(c).isNull(), "not_null", c, F.lit(None))
-            for rel, c in not_null
-            if rel == relation
-        ]
-        emitted = F.filter(F.array(*records), lambda r: r.isNotNull())
-        parts.append(
-            relations[relation]
-            .select(F.inline(emitted))
-            .select("check_type", F.lit(relation).alias("relation"), "column_name", "value")
-        )
-    return (
-        _union_all(parts)
-        .groupBy("check_type", "relation", "column_name", "value")
-        .agg(F.count(F.lit(1)).cast("bigint").alias("occurrences"))
+        types = dict(relations[relation].dtypes)
+        records = []
+        for at, (kind, rel, column, allowed) in enumerate(declared):
+            if rel != relation:
+                continue
+            value, whole = F.col(column), types[column] in ("bigint", "int", "smallint", "tinyint")
+            found = value.isNull() if kind == "not_null" else value.isNotNull()
+            if allowed:
+                found = found & ~value.isin(*allowed)
+            records.append(F.when(found, F.struct(
+                F.lit(at).alias("check"),
+                (value if whole else F.lit(None)).cast("bigint").alias("number"),
+                (F.lit(None) if whole else value).cast("string").alias("text"),
+            )))
+        parts.append(relations[relation].select(F.inline(F.filter(F.array(*records), lambda r: r.isNotNull()))))
+    counted = _union_all(parts).groupBy("check", "number", "text").agg(F.count(F.lit(1)).alias("occurrences"))
+
+    def declaration(place: int) -> F.Column:
+        return F.element_at(F.array(*(F.lit(d[place]) for d in declared)), F.col("check") + 1)
+
+    return counted.where((F.col("check") >= len(unique)) | (F.col("occurrences") > 1)).select(
+        declaration(0).alias("check_type"),
+        declaration(1).alias("relation"),
+        declaration(2).alias("column_name"),
+        F.coalesce(F.col("number").cast("string"), "text").alias("value"),
+        "occurrences",
     )
 
 
 def unique_key_violations(relations: dict[str, DataFrame], checks=UNIQUE_CHECKS) -> DataFrame:
     """Every non-NULL key value occurring more than once, per declared check."""
     found = row_check_findings(relations, unique=checks, not_null=[], accepted=[])
-    return found.where(F.col("occurrences") > 1).select(
-        "relation", "column_name", F.col("value").alias("key_value"), "occurrences"
-    )
+    return found.select("relation", "column_name", F.col("value").alias("key_value"), "occurrences")
 
 
 def not_null_violations(relations: dict[str, DataFrame], checks=NOT_NULL_CHECKS) -> DataFrame:
@@ -286,9 +279,7 @@ def data_quality_run(relations: dict[str, DataFrame], bridge_tolerance: str = "0
     """
     spark = relations["orders"].sparkSession
     findings = row_check_findings(relations)
-    failing = F.when(F.col("check_type") == "unique", (F.col("occurrences") > 1).cast("bigint")).when(
-        F.col("check_type") == "accepted_values", F.lit(1)
-    ).otherwise(F.col("occurrences"))
+    failing = F.when(F.col("check_type") == "not_null", F.col("occurrences")).otherwise(F.lit(1))
     row_checks = findings.groupBy("check_type", "relation", "column_name").agg(
         F.sum(failing).alias("failures")
     )

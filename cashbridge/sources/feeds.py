@@ -11,6 +11,7 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import (
     DateType,
     DecimalType,
@@ -73,6 +74,16 @@ RAW_SHIPPING = _schema(
     ("delivered_at", TS),
 )
 
+RAW_DISPUTES = _schema(
+    ("event_id", LongType()),
+    ("dispute_id", LongType()),
+    ("payment_id", LongType()),
+    ("event_type", StringType()),
+    ("amount", MONEY),
+    ("reason", StringType()),
+    ("occurred_at", TS),
+)
+
 FX_RATES = _schema(
     ("rate_date", DateType()),
     ("currency", StringType()),
@@ -99,6 +110,11 @@ def read_feed(spark: SparkSession, location: str, schema: StructType) -> DataFra
     return spark.read.schema(schema).parquet(location)
 
 
+def read_feed_table(spark: SparkSession, table: str, schema: StructType) -> DataFrame:
+    """Read one raw feed from the catalog table ``table``, its columns taken by name and cast to ``schema``."""
+    return spark.table(table).select(*(F.col(f.name).cast(f.dataType) for f in schema))
+
+
 def feed_path(root: str, table: str) -> str:
     """Location of ``table`` under a folder of Parquet tables."""
     return os.path.join(root, f"{table}.parquet")
@@ -160,6 +176,16 @@ def read_raw_feeds(spark: SparkSession, root: str) -> RawFeeds:
     return RawFeeds(spark=spark, root=root)
 
 
+def read_raw_tables(spark: SparkSession, tables: dict[str, str]) -> RawFeeds:
+    """The raw feeds from catalog tables, as ``{"orders": "shop.raw_orders", ...}``."""
+    return RawFeeds(**{feed: read_feed_table(spark, name, FEED_TABLES[feed][1]) for feed, name in tables.items()})
+
+
+def read_disputes(spark: SparkSession, root: str) -> DataFrame:
+    """Dispute events from the payment gateway."""
+    return read_feed(spark, feed_path(root, "raw_disputes"), RAW_DISPUTES)
+
+
 def read_fx_rates(spark: SparkSession, root: str) -> DataFrame:
     """Daily reference rates (US dollars per unit of currency)."""
     return read_feed(spark, feed_path(root, "fx_rates"), FX_RATES)
