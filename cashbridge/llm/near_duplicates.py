@@ -1,4 +1,4 @@
-"""Near-duplicate documents by a forest of sorted MinHash signatures.
+"""Near-duplicate documents by a forest of sorted MinHash signatures and an exact join for the rest.
 
 A document is the set of its word shingles.  Documents with equal sets are one
 node from the start.  The MinHash signatures of the nodes are sorted in
@@ -15,6 +15,12 @@ Candidates come from those sorted orders in two ways:
 
 Candidates are confirmed on their full shingle sets, first the most promising
 ones of each node and then those that still lie between different groups.
+
+The forest finds most links cheaply but can miss some, above all between pages
+that share a template.  Links that are left between different groups come from
+an exact join: when the shingles of all sets are put in one order, two similar
+sets have one in common among the first few of each.  Rare shingles come first
+in that order, so that few other sets have them.
 """
 
 from __future__ import annotations
@@ -81,7 +87,38 @@ def signature(shingles: np.ndarray) -> bytes:
     return ((least * np.uint64(0xD6E8FEB86659FD93)) >> np.uint64(56)).astype(np.uint8).tobytes()
 
 
-def _signatures(docs: DataFrame, size: int) -> DataFrame:
+def _common_shingles(docs: DataFrame, size: int, sample_docs: int = 2000,
+                     most: int = 200_000) -> tuple[np.ndarray, np.ndarray]:
+    """Shingles that several of about ``sample_docs`` texts share, sorted, and in how many they occur.
+
+    They only decide the order of shingles.  Every order gives the same links, a good one sooner.
+    """
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        word_hashes = _WordHashes()
+        for part in text_slices(batches):
+            for text in part.column("text").to_pylist():
+                yield pa.record_batch({"shingle": shingle_set(text, size, word_hashes).view(np.int64)})
+
+    every = max(1, docs.count() // sample_docs)
+    found = (docs.where(F.pmod(F.xxhash64("doc_id"), F.lit(every)) == 0).mapInArrow(cut, "shingle long")
+             .groupBy("shingle").count().where("count > 1").orderBy(F.desc("count"), "shingle").limit(most).toArrow())
+    shingles = found.column("shingle").to_numpy().view(np.uint64)
+    order = np.argsort(shingles)
+    return shingles[order], found.column("count").to_numpy()[order]
+
+
+def rarest(shingles: np.ndarray, percent: int, common: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """The first shingles in the order from rare to common: a set that is similar to this one has one of them."""
+    n = len(shingles) + (-percent * len(shingles) // 100) + 1
+    known = np.isin(shingles, common)
+    commonness = np.zeros(len(shingles), np.int64)
+    commonness[known] = counts[np.searchsorted(common, shingles[known])]
+    return shingles[np.argsort(commonness, kind="stable")[:n]]
+
+
+def _signatures(docs: DataFrame, size: int, percent: int) -> DataFrame:
+    common, counts = _common_shingles(docs, size)
+
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         word_hashes = _WordHashes()
         for part in text_slices(batches):
@@ -90,9 +127,10 @@ def _signatures(docs: DataFrame, size: int) -> DataFrame:
                 "doc_id": part.column("doc_id"), "n_shingles": np.array([len(s) for s in sets], np.int64),
                 "set_key": pa.array([xxhash.xxh3_128_digest(s.tobytes()) if len(s) else None for s in sets], pa.binary()),
                 "signature": pa.array([signature(s) if len(s) else None for s in sets], pa.binary()),
+                "rarest": pa.array([rarest(s, percent, common, counts).view(np.int64) for s in sets], pa.list_(pa.int64())),
             })
 
-    return docs.mapInArrow(sign, "doc_id long, n_shingles long, set_key binary, signature binary")
+    return docs.mapInArrow(sign, "doc_id long, n_shingles long, set_key binary, signature binary, rarest array<long>")
 
 
 def _agreement(a: np.ndarray, b: np.ndarray) -> np.ndarray:
@@ -226,6 +264,29 @@ def _shingles_of(docs: DataFrame, ids: DataFrame, size: int, broadcast_ids: int)
     return docs.join(ids, "doc_id", "left_semi").mapInArrow(cut, "doc_id long, shingles binary")
 
 
+def _pairs_between_groups(nodes: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
+    """All pairs of ``nodes`` in different groups that can still be similar: ``a`` < ``b``.
+
+    Behind the first shingle that two sets share, both need room for all that
+    they have to share.  The smaller set has that room only near its start.
+    """
+    placed = stored(nodes.join(groups.select(F.col("node").alias("doc_id"), "component"), "doc_id", "left")
+                    .select("doc_id", "n_shingles", "rarest", F.coalesce("component", "doc_id").alias("group")), "placed-sets")
+    places = (placed.select("doc_id", "n_shingles", "group", F.posexplode("rarest").alias("at", "shingle"))
+              .select("doc_id", "group", "shingle", F.col("n_shingles").alias("n"), (F.col("n_shingles") - F.col("at")).alias("room")))
+    near_start = F.col("room") * (100 + percent) >= 2 * percent * F.col("n")
+    # Most shingles are in one group only and go no further.
+    between = stored(places.groupBy("shingle").agg(F.min("group").alias("least"), F.max("group").alias("greatest"),
+                                                   F.max(near_start).alias("near_start"))
+                     .where("least <> greatest AND near_start").select("shingle"), "shingles-between-groups")
+    shared = stored(places.join(between, "shingle", "left_semi"), "shared-shingles")
+    small, large = shared.where(near_start).alias("s"), shared.alias("l")
+    enough = F.least("s.room", "l.room") * (100 + percent) >= percent * (F.col("s.n") + F.col("l.n"))
+    return (small.join(large, (F.col("s.shingle") == F.col("l.shingle")) & (F.col("s.group") != F.col("l.group"))
+                       & (F.col("s.n") <= F.col("l.n")) & enough)
+            .select(F.least("s.doc_id", "l.doc_id").alias("a"), F.greatest("s.doc_id", "l.doc_id").alias("b")).distinct())
+
+
 def near_duplicate_groups(docs: DataFrame, shingle_words: int = 5, percent: int = 80,
                           broadcast_ids: int = 2_000_000) -> DataFrame:
     """Groups of documents linked by a Jaccard similarity of ``percent`` or more of their shingle sets.
@@ -238,9 +299,9 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 5, percent: int
     any of their texts; rows without an id form no groups and are kept.
     """
     docs = docs.select(F.col("doc_id").cast("long"), "text")
-    signed = stored(_signatures(docs, shingle_words), "signatures")
+    signed = stored(_signatures(docs, shingle_words, percent), "signatures")
     nodes = stored(signed.where("set_key IS NOT NULL AND doc_id IS NOT NULL").groupBy("set_key")
-                   .agg(F.min(F.struct("doc_id", "signature")).alias("least"), F.count("*").alias("rows"))
+                   .agg(F.min(F.struct("doc_id", "signature", "n_shingles", "rarest")).alias("least"), F.count("*").alias("rows"))
                    .select("set_key", "least.*", "rows"), "distinct-sets")
     # Unequal places of a signature still agree once in 256 times.  The floor lies three and a half
     # standard deviations under what a pair at the threshold has on average.
@@ -270,7 +331,15 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 5, percent: int
     open_pairs = (pairs.join(first, ["a", "b"], "left_anti").join(side("a"), "a", "left").join(side("b"), "b", "left")
                   .where("group_a IS NULL OR group_b IS NULL OR group_a <> group_b").select("a", "b"))
     more = stored(_confirmed(stored(open_pairs, "open-pairs"), sets, percent), "more-links")
-    groups = connected_components(links.unionByName(more))
+    groups = stored(connected_components(links.unionByName(more)), "forest-groups")
+
+    # Then every link between groups that the forest did not propose.
+    missed = stored(_pairs_between_groups(nodes, groups, percent), "pairs-between-groups")
+    ids = stored(missed.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct(), "ids-between-groups")
+    sets = stored(_shingles_of(docs, ids, shingle_words, broadcast_ids), "sets-between-groups")
+    joining = stored(_confirmed(missed, sets, percent), "links-between-groups")
+    if not joining.isEmpty():
+        groups = connected_components(groups.select(F.col("component").alias("a"), F.col("node").alias("b")).unionByName(joining))
 
     grouped = stored(nodes.join(groups, nodes["doc_id"] == groups["node"], "left")
                      .where("rows > 1 OR component IS NOT NULL")

@@ -46,6 +46,19 @@ def test_near_copies_equal_those_of_all_pairs(spark):
     assert near_duplicate_groups(docs.where("false")).count() == 0
 
 
+def test_near_copies_among_pages_of_one_template(spark):
+    # Made-up pages: any two are 83 % alike, which is too little, and every 40th has a copy that is 88 % alike.
+    texts, group = [], []
+    for i in range(3000):
+        own = [f"p{i}w{j}" for j in range(18)]
+        first = len(texts)
+        for words in [own, own[:6] + [f"q{i}w{j}" for j in range(12)]][:1 + (i % 40 == 0)]:
+            texts.append(" ".join([f"t{j}" for j in range(180)] + words))
+            group.append(first)
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert [r.component_id for r in sorted(near_duplicate_groups(docs, 1, 87).collect())] == group
+
+
 def test_components_of_chains_stars_and_odd_links(spark):
     links = [(i, i + 1) for i in range(10, 30)] + [(50, i) for i in range(51, 70)] + [(70, 70), (None, 3), (5, 4), (4, 5)]
     found = dict(connected_components(spark.createDataFrame(links, "a long, b long")).collect())
