@@ -2,10 +2,10 @@
 
 Texts become templates: numbers, units and names give way to typed
 placeholders, and other words are folded to lower case.  Windows of template
-words are hash-joined with those of the benchmark.  Matches are then lined up
-per document, item and distance between their places, and the slots are
-compared: one value of the item has to stand for one value in the document
-throughout.  Everything is column expressions; a document's windows are made,
+words are hash-joined with those of the benchmark.  Matches are then
+lined up per document, item and distance between their places, and the slots
+are compared in every run of consecutive windows: one value of the item has to
+stand for one value in the document.  Everything is column expressions; a document's windows are made,
 joined and dropped within the scan, so only matches are shuffled.
 """
 
@@ -13,7 +13,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cashbridge.llm.storage import stored
@@ -39,14 +39,19 @@ def _template(word: Column) -> Column:
 
 
 def _windows(texts: DataFrame, key: str, width: int) -> DataFrame:
-    """Every window of ``width`` words: ``key``, ``words`` (the whole text), ``at`` and ``window`` (its template's hash)."""
+    """Every window of ``width`` words, as a template.
+
+    Returns ``key``, ``text_key`` (the text's hash), ``words`` (the whole text), ``at``, ``plain`` and ``window`` (a hash).
+    """
     # Each array goes through a generator of one row, which keeps it from being computed anew per window.
-    words = texts.select(key, F.explode(F.array(F.regexp_extract_all("text", F.lit(TOKEN), F.lit(0)))).alias("words"))
-    hashes = F.transform("words", lambda word: F.xxhash64(_template(word)))
-    hashed = words.where(F.size("words") >= width).select(key, "words", F.explode(F.array(hashes)).alias("hashes"))
-    each = hashed.select(key, "words", "hashes", F.explode(F.sequence(F.lit(0), F.size("words") - width)).alias("at"))
-    window = F.xxhash64(*(F.get("hashes", F.col("at") + i) for i in range(width)))
-    return each.select(key, "words", "at", window.alias("window"))
+    words = texts.select(key, F.xxhash64("text").alias("text_key"),
+                         F.explode(F.array(F.regexp_extract_all("text", F.lit(TOKEN), F.lit(0)))).alias("words"))
+    hashes = F.struct(F.transform("words", lambda word: F.xxhash64(_template(word))).alias("template"),
+                      F.transform("words", lambda word: F.xxhash64(word)).alias("plain"))
+    hashed = words.where(F.size("words") >= width).select(key, "text_key", "words", F.explode(F.array(hashes)).alias("hashes"))
+    each = hashed.select(key, "text_key", "words", "hashes", F.explode(F.sequence(F.lit(0), F.size("words") - width)).alias("at"))
+    window = lambda kind: F.xxhash64(F.lit(kind), *(F.get(F.col("hashes")[kind], F.col("at") + i) for i in range(width)))
+    return each.select(key, "text_key", "words", "at", F.posexplode(F.array(window("template"))).alias("plain", "window"))
 
 
 def benchmark_matches(docs: DataFrame, benchmark: DataFrame, width: int = 8, least_words: int = 13,
@@ -55,13 +60,14 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, width: int = 8, lea
 
     A document matches if at least ``least_words`` words in a row, or all words
     of a shorter item, agree with the item's template, with slots filled
-    consistently.  Items of fewer than ``width`` words are searched as a whole;
-    those under four words are like ordinary text and are not searched.
-    Windows that are mostly placeholders say nothing and do not count.
+    consistently in the whole run of matching words.  So many words that are
+    the same always match, whatever stands around
+    them.  Items of fewer than ``width`` words are searched as a whole; those
+    under four words are like ordinary text and are not searched.  Windows that are mostly placeholders do not count.
 
     Returns ``doc_id``, ``item_id``, ``matched_words`` and ``verbatim`` (false
-    where numbers, units or names differ), one row per pair.  Null and empty
-    texts match nothing; rows that repeat an id are matched together; other
+    where numbers, units or names differ) of the longest run, one row per pair.
+    Null and empty texts match nothing; rows that repeat an id count for it together; other
     columns are not read.  The benchmark's windows are broadcast in parts of
     about ``broadcast_windows`` rows, so that a large benchmark means more
     passes and never a larger broadcast.
@@ -73,16 +79,19 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, width: int = 8, lea
     found = [_matches(docs, items.where(F.least("n", F.lit(width)) == w), w, broadcast_windows) for w in sorted(widths)]
     if not found:
         found = [_matches(docs, items, width, broadcast_windows)]
-    slots = F.array_distinct(F.flatten(F.collect_set("slots")))
-    lined_up = (reduce(DataFrame.unionByName, found)
-                .groupBy("doc_id", "item_id", "n", "width", (F.col("at") - F.col("item_at")).alias("distance"))
-                .agg(F.count_distinct("item_at").alias("windows"), slots.alias("slots"))
-                .withColumn("matched_words", F.col("windows") + F.col("width") - 1))
+    alignment = ["doc_id", "text_key", "item_id", "n", "width", "distance", "same"]
+    is_same = lambda slots: F.forall(slots, lambda s: s["item"] == s["doc"])
+    matches = reduce(DataFrame.unionByName, found).withColumn("distance", F.col("at") - F.col("item_at")).drop("at").distinct()
+    # Windows without any change also form runs of their own.
+    both = matches.withColumn("same", F.explode(F.when(is_same("slots"), F.array(F.lit(False), F.lit(True))).otherwise(F.array(F.lit(False)))))
+    place = F.row_number().over(Window.partitionBy(*alignment).orderBy("item_at"))
+    runs = (both.withColumn("run", F.col("item_at") - place).groupBy(*alignment, "run")
+            .agg(F.count("*").alias("windows"), F.array_distinct(F.flatten(F.collect_set("slots"))).alias("slots"))
+            .withColumn("matched_words", F.col("windows") + F.col("width") - 1))
     one_value_each = F.size(F.array_distinct(F.transform("slots", lambda s: s["item"]))) == F.size("slots")
-    return (lined_up.where(one_value_each & (F.col("matched_words") >= F.least("n", F.lit(least_words))))
-            .groupBy("doc_id", "item_id")
-            .agg(F.max("matched_words").alias("matched_words"),
-                 F.max(F.forall("slots", lambda s: s["item"] == s["doc"])).alias("verbatim")))
+    return (runs.where(one_value_each & (F.col("matched_words") >= F.least("n", F.lit(least_words))))
+            .groupBy("doc_id", "item_id").agg(F.max(F.struct("matched_words", is_same("slots").alias("verbatim"))).alias("longest"))
+            .select("doc_id", "item_id", "longest.*"))
 
 
 def _matches(docs: DataFrame, items: DataFrame, width: int, broadcast_windows: int) -> DataFrame:
@@ -90,8 +99,9 @@ def _matches(docs: DataFrame, items: DataFrame, width: int, broadcast_windows: i
     here = F.slice("words", F.col("at") + 1, width)
     slots = F.transform(here, lambda word: _template(word).isin(NUMBER, UNIT, NAME))
     wanted = stored(_windows(items, "item_id", width)
-                    .select("item_id", "window", F.col("at").alias("item_at"), here.alias("item_words"), slots.alias("is_slot"))
-                    .where(F.size(F.filter("is_slot", lambda slot: slot)) * 2 <= width)
+                    .select("item_id", "window", F.col("at").alias("item_at"), here.alias("item_words"), slots.alias("is_slot"), "plain")
+                    .where((F.size(F.filter("is_slot", lambda slot: slot)) * 2 <= width))
+                    .drop("plain")
                     .join(items.select("item_id", "n"), "item_id"), "benchmark-windows")
     parts = max(1, -(-wanted.count() // broadcast_windows))
     windows = _windows(docs, "doc_id", width)
@@ -99,5 +109,5 @@ def _matches(docs: DataFrame, items: DataFrame, width: int, broadcast_windows: i
         windows.join(F.broadcast(wanted if parts == 1 else wanted.where(F.pmod("window", F.lit(parts)) == part)), "window")
         for part in range(parts)))
     pairs = F.arrays_zip(F.col("item_words").alias("item"), here.alias("doc"), F.col("is_slot").alias("is_slot"))
-    filled = F.transform(F.filter(pairs, lambda p: p["is_slot"]), lambda p: F.struct(p["item"].alias("item"), p["doc"].alias("doc")))
-    return joined.select("doc_id", "item_id", "n", F.lit(width).alias("width"), "at", "item_at", filled.alias("slots"))
+    filled = F.transform(F.filter(pairs, lambda p: p["is_slot"]), lambda p: F.struct(F.lower(p["item"]).alias("item"), F.lower(p["doc"]).alias("doc")))
+    return joined.select("doc_id", "text_key", "item_id", "n", F.lit(width).alias("width"), "at", "item_at", filled.alias("slots"))

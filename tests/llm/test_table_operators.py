@@ -79,6 +79,17 @@ def test_leaks_with_other_numbers_and_names(spark):
     assert benchmark_matches(docs, items.where("false")).count() == 0
 
 
+def test_leaks_with_one_edit(spark):
+    # Made-up benchmark items and copies of them.
+    farm = "The farmer sold 12 cows at the old market near the river before noon and later bought back 12 of them"
+    items = spark.createDataFrame([(1, farm)], "item_id long, text string")
+    docs = spark.createDataFrame([
+        (1, farm.replace("back 12", "back 13"))
+    ], "doc_id long, text string")
+    found = {(r.doc_id, r.item_id) for r in benchmark_matches(docs, items).collect()}
+    assert found == {(1, 1)}
+
+
 def test_archives_return_every_page(spark):
     html = ["<p>one</p>", "", None, "<p>one</p>", "é" * 50_000, "<p>one</p>", *(f"<p>page {i} of many</p>" * 9 for i in range(40))]
     pages = spark.createDataFrame([(i, f"http://x/{i}\r\nX: y", h, "z") for i, h in enumerate(html)],
