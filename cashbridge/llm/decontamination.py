@@ -2,7 +2,8 @@
 
 Texts become templates: numbers, units and names give way to typed
 placeholders, and other words are folded to lower case.  Windows of template
-words are hash-joined with those of the benchmark.  Matches are then
+words are hash-joined with those of the benchmark, and so are windows of the
+plain words.  Matches are then
 lined up per document, item and distance between their places, and the slots
 are compared in every run of consecutive windows: one value of the item has to
 stand for one value in the document.  Everything is column expressions; a document's windows are made,
@@ -39,7 +40,7 @@ def _template(word: Column) -> Column:
 
 
 def _windows(texts: DataFrame, key: str, width: int) -> DataFrame:
-    """Every window of ``width`` words, as a template.
+    """Every window of ``width`` words, once as a template and once ``plain``.
 
     Returns ``key``, ``text_key`` (the text's hash), ``words`` (the whole text), ``at``, ``plain`` and ``window`` (a hash).
     """
@@ -51,7 +52,7 @@ def _windows(texts: DataFrame, key: str, width: int) -> DataFrame:
     hashed = words.where(F.size("words") >= width).select(key, "text_key", "words", F.explode(F.array(hashes)).alias("hashes"))
     each = hashed.select(key, "text_key", "words", "hashes", F.explode(F.sequence(F.lit(0), F.size("words") - width)).alias("at"))
     window = lambda kind: F.xxhash64(F.lit(kind), *(F.get(F.col("hashes")[kind], F.col("at") + i) for i in range(width)))
-    return each.select(key, "text_key", "words", "at", F.posexplode(F.array(window("template"))).alias("plain", "window"))
+    return each.select(key, "text_key", "words", "at", F.posexplode(F.array(window("template"), window("plain"))).alias("plain", "window"))
 
 
 def benchmark_matches(docs: DataFrame, benchmark: DataFrame, width: int = 8, least_words: int = 13,
@@ -63,7 +64,8 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, width: int = 8, lea
     consistently in the whole run of matching words.  So many words that are
     the same always match, whatever stands around
     them.  Items of fewer than ``width`` words are searched as a whole; those
-    under four words are like ordinary text and are not searched.  Windows that are mostly placeholders do not count.
+    under four words are like ordinary text and are not searched.  Where most words are placeholders, their values have to
+    be the same.
 
     Returns ``doc_id``, ``item_id``, ``matched_words`` and ``verbatim`` (false
     where numbers, units or names differ) of the longest run, one row per pair.
@@ -100,7 +102,7 @@ def _matches(docs: DataFrame, items: DataFrame, width: int, broadcast_windows: i
     slots = F.transform(here, lambda word: _template(word).isin(NUMBER, UNIT, NAME))
     wanted = stored(_windows(items, "item_id", width)
                     .select("item_id", "window", F.col("at").alias("item_at"), here.alias("item_words"), slots.alias("is_slot"), "plain")
-                    .where((F.size(F.filter("is_slot", lambda slot: slot)) * 2 <= width))
+                    .where((F.col("plain") == 1) | (F.size(F.filter("is_slot", lambda slot: slot)) * 2 <= width))
                     .drop("plain")
                     .join(items.select("item_id", "n"), "item_id"), "benchmark-windows")
     parts = max(1, -(-wanted.count() // broadcast_windows))

@@ -79,15 +79,16 @@ def test_leaks_with_other_numbers_and_names(spark):
     assert benchmark_matches(docs, items.where("false")).count() == 0
 
 
-def test_leaks_with_one_edit(spark):
+def test_leaks_with_edits_and_slots(spark):
     # Made-up benchmark items and copies of them.
     farm = "The farmer sold 12 cows at the old market near the river before noon and later bought back 12 of them"
-    items = spark.createDataFrame([(1, farm)], "item_id long, text string")
+    apples = "Peter has 3 apples, Mary 5 and Tom 7. How many in total?"
+    items = spark.createDataFrame([(1, farm), (2, apples)], "item_id long, text string")
     docs = spark.createDataFrame([
-        (1, farm.replace("back 12", "back 13"))
+        (1, farm.replace("back 12", "back 13")), (2, f"So: {apples}")
     ], "doc_id long, text string")
     found = {(r.doc_id, r.item_id) for r in benchmark_matches(docs, items).collect()}
-    assert found == {(1, 1)}
+    assert found == {(1, 1), (2, 2)}
 
 
 def test_archives_return_every_page(spark):
