@@ -3,7 +3,7 @@
 Texts become templates: numbers, units and names give way to typed
 placeholders, and other words are folded to lower case.  Windows of template
 words are hash-joined with those of the benchmark, and so are windows of the
-plain words.  Matches are then
+plain words in lower case, which find copies in any case.  Matches are then
 lined up per document, item and distance between their places, and the slots
 are compared in every run of consecutive windows: one value of the item has to
 stand for one value in the document.  Everything is column expressions; a document's windows are made,
@@ -48,7 +48,7 @@ def _windows(texts: DataFrame, key: str, width: int) -> DataFrame:
     words = texts.select(key, F.xxhash64("text").alias("text_key"),
                          F.explode(F.array(F.regexp_extract_all("text", F.lit(TOKEN), F.lit(0)))).alias("words"))
     hashes = F.struct(F.transform("words", lambda word: F.xxhash64(_template(word))).alias("template"),
-                      F.transform("words", lambda word: F.xxhash64(word)).alias("plain"))
+                      F.transform("words", lambda word: F.xxhash64(F.lower(word))).alias("plain"))
     hashed = words.where(F.size("words") >= width).select(key, "text_key", "words", F.explode(F.array(hashes)).alias("hashes"))
     each = hashed.select(key, "text_key", "words", "hashes", F.explode(F.sequence(F.lit(0), F.size("words") - width)).alias("at"))
     window = lambda kind: F.xxhash64(F.lit(kind), *(F.get(F.col("hashes")[kind], F.col("at") + i) for i in range(width)))
@@ -62,10 +62,11 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, width: int = 8, lea
     A document matches if at least ``least_words`` words in a row, or all words
     of a shorter item, agree with the item's template, with slots filled
     consistently in the whole run of matching words.  So many words that are
-    the same always match, whatever stands around
+    the same but for upper and lower case always match, whatever stands around
     them.  Items of fewer than ``width`` words are searched as a whole; those
     under four words are like ordinary text and are not searched.  Where most words are placeholders, their values have to
-    be the same.
+    be the same.  Names are known by their capitals, so a copy in another case
+    is found by its unchanged words only.
 
     Returns ``doc_id``, ``item_id``, ``matched_words`` and ``verbatim`` (false
     where numbers, units or names differ) of the longest run, one row per pair.
