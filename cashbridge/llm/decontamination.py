@@ -19,8 +19,10 @@ from pyspark.sql import functions as F
 
 from cashbridge.llm.storage import stored
 
-#: A number or a word.
-TOKEN = r"\p{L}+|\p{N}+(?:[.,]\p{N}+)*"
+#: Letters of scripts that put no spaces between words (Thai to Lao, Burmese, Khmer, Chinese and Japanese).
+UNSPACED = r"\u0E00-\u0EFF\u1000-\u109F\u1780-\u17FF\u3005-\u30FF\u3400-\u9FFF\uF900-\uFAFF\x{20000}-\x{3FFFF}"
+#: A number or a word; each letter of an unspaced script is a word.
+TOKEN = rf"[\p{{L}}&&[^{UNSPACED}]]+|[\p{{L}}&&[{UNSPACED}]]|\p{{N}}+(?:[.,]\p{{N}}+)*"
 UNITS = (
     "mm", "cm", "m", "km", "inch", "inches", "foot", "feet", "yard", "yards", "mile", "miles",
     "mg", "g", "kg", "gram", "grams", "ton", "tons", "ounce", "ounces", "pound", "pounds",
@@ -29,6 +31,8 @@ UNITS = (
     "month", "months", "year", "years", "percent", "dollar", "dollars", "euro", "euros", "cent", "cents",
 )
 NUMBER, UNIT, NAME = "<number>", "<unit>", "<name>"
+#: Items of fewer words only match a text that says nothing else.
+LEAST_PART = 4
 
 
 def _template(word: Column) -> Column:
@@ -49,7 +53,9 @@ def _windows(texts: DataFrame, key: str, width: int) -> DataFrame:
                          F.explode(F.array(F.regexp_extract_all("text", F.lit(TOKEN), F.lit(0)))).alias("words"))
     hashes = F.struct(F.transform("words", lambda word: F.xxhash64(_template(word))).alias("template"),
                       F.transform("words", lambda word: F.xxhash64(F.lower(word))).alias("plain"))
-    hashed = words.where(F.size("words") >= width).select(key, "text_key", "words", F.explode(F.array(hashes)).alias("hashes"))
+    # Very short texts are ordinary phrases elsewhere, so they have to be the whole text.
+    long_enough = F.size("words") >= width if width >= LEAST_PART else F.size("words") == width
+    hashed = words.where(long_enough).select(key, "text_key", "words", F.explode(F.array(hashes)).alias("hashes"))
     each = hashed.select(key, "text_key", "words", "hashes", F.explode(F.sequence(F.lit(0), F.size("words") - width)).alias("at"))
     window = lambda kind: F.xxhash64(F.lit(kind), *(F.get(F.col("hashes")[kind], F.col("at") + i) for i in range(width)))
     return each.select(key, "text_key", "words", "at", F.posexplode(F.array(window("template"), window("plain"))).alias("plain", "window"))
@@ -64,7 +70,8 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, width: int = 8, lea
     consistently in the whole run of matching words.  So many words that are
     the same but for upper and lower case always match, whatever stands around
     them.  Items of fewer than ``width`` words are searched as a whole; those
-    under four words are like ordinary text and are not searched.  Where most words are placeholders, their values have to
+    under four words are like ordinary text and match only documents that
+    consist of them.  Where most words are placeholders, their values have to
     be the same.  Names are known by their capitals, so a copy in another case
     is found by its unchanged words only.
 
@@ -77,7 +84,7 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, width: int = 8, lea
     """
     docs = docs.select("doc_id", "text")
     items = stored(benchmark.select("item_id", "text").withColumn(
-        "n", F.size(F.regexp_extract_all("text", F.lit(TOKEN), F.lit(0)))).where("n >= 4"), "benchmark-items")
+        "n", F.size(F.regexp_extract_all("text", F.lit(TOKEN), F.lit(0)))).where("n > 0"), "benchmark-items")
     widths = [r.width for r in items.select(F.least("n", F.lit(width)).alias("width")).distinct().collect()]
     found = [_matches(docs, items.where(F.least("n", F.lit(width)) == w), w, broadcast_windows) for w in sorted(widths)]
     if not found:

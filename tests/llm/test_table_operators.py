@@ -79,16 +79,17 @@ def test_leaks_with_other_numbers_and_names(spark):
     assert benchmark_matches(docs, items.where("false")).count() == 0
 
 
-def test_leaks_with_edits_slots_and_cases(spark):
+def test_leaks_with_edits_slots_cases_and_scripts(spark):
     # Made-up benchmark items and copies of them.
     farm = "The farmer sold 12 cows at the old market near the river before noon and later bought back 12 of them"
     apples = "Peter has 3 apples, Mary 5 and Tom 7. How many in total?"
-    items = spark.createDataFrame([(1, farm), (2, apples)], "item_id long, text string")
+    chinese = "小明有三个苹果，又买了五个，一共有几个？"
+    items = spark.createDataFrame([(1, farm), (2, apples), (3, chinese), (4, "Why not?")], "item_id long, text string")
     docs = spark.createDataFrame([
         (1, farm.replace("back 12", "back 13")), (2, f"So: {apples}"), (3, apples.lower()), (4, apples.upper()),
-    ], "doc_id long, text string")
+        (5, f"问题：{chinese}谢谢"), (6, "why not"), (7, "And why not go there?")], "doc_id long, text string")
     found = {(r.doc_id, r.item_id) for r in benchmark_matches(docs, items).collect()}
-    assert found == {(1, 1), (2, 2), (3, 2), (4, 2)}
+    assert found == {(1, 1), (2, 2), (3, 2), (4, 2), (5, 3), (6, 4)}
 
 
 def test_archives_return_every_page(spark):
