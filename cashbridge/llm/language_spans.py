@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cashbridge.llm.characters import code_points, lower_case_letters
+from cashbridge.llm.samples import sample_texts
 from cashbridge.llm.storage import text_slices
 
 #: First code points of script ranges; letters before Greek are Latin.
@@ -125,13 +126,12 @@ def best_labels(scores: np.ndarray, sizes: np.ndarray, penalty: float) -> np.nda
 
 
 def train_language_model(labelled: DataFrame, sample_docs: int = 6000, sample_chars: int = 4000) -> LanguageModel:
-    """Fit a model on ``text`` and ``lang`` of at most ``sample_docs`` rows, and the first characters of each.
+    """Fit a model on ``text`` and ``lang`` of at most ``sample_docs`` different texts, and the first characters of each.
 
-    The sample is the rows that hash lowest; rows without text or language do not count.
+    Rows without text or language do not count.
     """
-    rows = (labelled.where("lang IS NOT NULL AND length(text) > 0")
-            .select(F.substring("text", 1, sample_chars).alias("text"), "lang", F.xxhash64("text", "lang").alias("h"))
-            .orderBy("h").limit(sample_docs).toArrow())
+    rows = (sample_texts(labelled.where("lang IS NOT NULL AND length(text) > 0"), "lang", sample_docs)
+            .select(F.substring("text", 1, sample_chars).alias("text"), "lang").toArrow())
     return LanguageModel(rows.column("text").to_pylist(), rows.column("lang").to_pylist())
 
 

@@ -15,10 +15,10 @@ from functools import lru_cache
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
 from cashbridge.llm.characters import code_points
+from cashbridge.llm.samples import sample_texts
 from cashbridge.llm.storage import text_slices
 
 PASSAGE_CHARS = 300
@@ -127,13 +127,11 @@ class AttentionModel:
 
 
 def train_quality_model(labelled: DataFrame, sample_docs: int = 6000) -> AttentionModel:
-    """Fit a model on ``text`` and ``quality`` (1 good, 0 bad) of at most ``sample_docs`` rows.
+    """Fit a model on ``text`` and ``quality`` (1 good, 0 bad) of at most ``sample_docs`` different texts.
 
-    The sample is the rows that hash lowest; rows without a label do not
-    count.  Without any labelled row every text gets the same score.
+    Rows without a label do not count.  Without any labelled row every text gets the same score.
     """
-    rows = (labelled.where("quality IN (0, 1)")
-            .select("text", "quality", F.xxhash64("text").alias("h")).orderBy("h").limit(sample_docs))
+    rows = sample_texts(labelled.where("quality IN (0, 1)"), "quality", sample_docs)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in text_slices(batches):

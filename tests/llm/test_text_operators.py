@@ -7,6 +7,7 @@ import pytest
 from tokenizers import Tokenizer
 
 from cashbridge.llm import chat_format, language_spans, packing, passage_quality, secret_scan, token_archive
+from cashbridge.llm.samples import sample_texts
 
 FOLDER = os.environ["TOKENIZER_DIR"]
 SCHEMA = "doc_id long, text string, lang string, path string"
@@ -92,6 +93,14 @@ def test_languages_of_mixed_texts(spark):
     assert found[2].score == 0 and 0.5 < found[1].score < 1
 
 
+def test_rare_languages_and_frequent_texts_in_samples(spark):
+    rows = [(f"house number {i}", "en") for i in range(80)] + [("the same page", "en")] * 300 + [("das haus", "de"), ("το σπίτι", "el")]
+    labelled = spark.createDataFrame(rows, "text string, lang string")
+    assert sorted(language_spans.train_language_model(labelled, sample_docs=10).languages) == ["de", "el", "en"]
+    texts = [r.text for r in sample_texts(labelled, "lang", 83).collect()]
+    assert sorted(texts) == sorted({text for text, _ in rows})
+
+
 def test_viterbi_labels_equal_the_best_of_all_labellings():
     from itertools import product
 
