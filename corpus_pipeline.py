@@ -35,10 +35,14 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, location: str) ->
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, location: str) -> DataFrame:
-    """Drop documents that hold benchmark items, also with other numbers or names."""
-    matches = benchmark_matches(docs, spark.read.parquet(f"{location}/benchmark.parquet"))
-    leaks = stored(matches.select("doc_id").distinct(), "benchmark-leaks")
-    return docs.join(leaks, "doc_id", "left_anti").select(docs.columns)
+    """Drop documents that hold benchmark items, also with other numbers or names.
+
+    Texts stand for themselves here, so that documents without an id are dropped too.
+    """
+    text_key = F.md5("text")
+    matches = benchmark_matches(docs.select(text_key.alias("doc_id"), "text"), spark.read.parquet(f"{location}/benchmark.parquet"))
+    leaks = stored(matches.select(F.col("doc_id").alias("leaked")).distinct(), "benchmark-leaks")
+    return docs.join(leaks, text_key == F.col("leaked"), "left_anti").select(docs.columns)
 
 
 def redact_credentials(spark: SparkSession, docs: DataFrame, location: str) -> DataFrame:

@@ -7,6 +7,7 @@ import random
 import numpy as np
 import pytest
 
+import corpus_pipeline
 from cashbridge.llm.components import connected_components
 from cashbridge.llm.decontamination import benchmark_matches
 from cashbridge.llm.near_duplicates import near_duplicate_groups
@@ -92,6 +93,15 @@ def test_leaks_with_edits_slots_cases_and_scripts(spark):
     assert found == {(1, 1), (2, 2), (3, 2), (4, 2), (5, 3), (6, 4)}
 
 
+def test_leaks_without_an_id_are_dropped(spark, scratch_dir):
+    # A made-up benchmark item.
+    item = "how many boats cross the wide river on a calm day in early spring"
+    spark.createDataFrame([(1, item)], "item_id long, text string").write.parquet(f"{scratch_dir}/benchmark.parquet")
+    docs = spark.createDataFrame([(None, f"so {item}"), (None, "other words"), (1, item), (2, None)], "doc_id long, text string")
+    kept = corpus_pipeline.drop_benchmark_leaks(spark, docs, scratch_dir).collect()
+    assert {tuple(r) for r in kept} == {(None, "other words"), (2, None)}
+
+
 def test_archives_return_every_page(spark):
     html = ["<p>one</p>", "", None, "<p>one</p>", "é" * 50_000, "<p>one</p>", *(f"<p>page {i} of many</p>" * 9 for i in range(40))]
     pages = spark.createDataFrame([(i, f"http://x/{i}\r\nX: y", h, "z") for i, h in enumerate(html)],
