@@ -73,14 +73,16 @@ def random_samples(n: int, seed: int = 7) -> list[str]:
     return ["".join(draw.choices(ALPHABETS[i % len(ALPHABETS)], k=draw.randint(16, 64))) for i in range(n)]
 
 
-def train_randomness_model(docs: DataFrame, sample_docs: int = 2000, samples: int = 20000) -> RandomnessModel:
+def train_randomness_model(docs: DataFrame, sample_docs: int = 2000, samples: int = 20000,
+                           sample_chars: int = 4000) -> RandomnessModel:
     """Fit the models: random strings against words and identifiers of at most ``sample_docs`` texts.
 
-    The texts are those whose ids hash lowest.  Known secrets in them count as
+    The texts are those whose ids hash lowest, and of each the first
+    ``sample_chars`` characters; scans always cover whole texts.  Known secrets in them count as
     random strings; other words of six characters or more are the ordinary ones.
     """
     order = F.xxhash64("doc_id", F.length("text"))
-    texts = (docs.where(F.length("text") > 0).select(F.substring("text", 1, 4000).alias("text"), order.alias("h"))
+    texts = (docs.where(F.length("text") > 0).select(F.substring("text", 1, sample_chars).alias("text"), order.alias("h"))
              .orderBy("h").limit(sample_docs).toArrow().column("text").to_pylist())
     secrets, ordinary = random_samples(samples), []
     for text in texts:
