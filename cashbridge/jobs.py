@@ -14,20 +14,26 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cashbridge.operators import sampling, sessions
+from cashbridge.operators import allocation, sampling, second_charges, sessions
 from cashbridge.plans import (
     currency,
+    deductions,
     diagnostics,
     disputes,
+    drift,
     estimates,
     findings,
     followups,
+    key_discovery,
     models,
     nightly,
     operations,
     quality,
+    recovery,
+    reserve,
     user_checks,
 )
+from cashbridge.operators.charged import charged_orders
 from cashbridge.plans.build import Reconciliation
 from cashbridge.sources.feeds import (
     FEED_TABLES,
@@ -40,6 +46,7 @@ from cashbridge.sources.feeds import (
 from cashbridge.sources.sinks import publish_table, storage_root
 from cashbridge.streaming import gateway
 from cashbridge.streaming.restatement import MonthRevenueRestatement
+from cashbridge.streaming.silence import FeedSilence
 from cashbridge.streaming.sessions import RetrySessionStream
 from cashbridge.streaming.settlements import SettlementIngest
 
@@ -522,3 +529,69 @@ def user_checks_run(
     """Grade the user's own checks over the feeds in ``location``, or in catalog ``tables`` by feed name."""
     raw = read_raw_tables(spark, tables) if tables else read_raw_feeds(spark, location)
     return user_checks.run_user_checks(spark, Reconciliation.from_raw(raw).materialize().relations(), checks)
+
+
+# Captures, refunds and deductions ------------------------------------------------
+
+
+def second_charge_review(spark: SparkSession, location: str) -> DataFrame:
+    return second_charges.second_charge_review(_recon(spark, location).payments)
+
+
+def refund_allocation(spark: SparkSession, location: str) -> DataFrame:
+    r = _recon(spark, location)
+    return allocation.refund_allocation(r.payments, r.refunds)
+
+
+def _charged(r: Reconciliation) -> DataFrame:
+    return charged_orders(r.orders, r.settlements, r.shipping)
+
+
+def deduction_rule_shares(spark: SparkSession, location: str) -> DataFrame:
+    return deductions.deduction_rule_shares(_charged(_recon(spark, location)))
+
+
+def leakage_drivers(spark: SparkSession, location: str, min_orders: int = 20) -> DataFrame:
+    r = _recon(spark, location)
+    return deductions.leakage_drivers(_charged(r), r.refunds_by_order, min_orders)
+
+
+def recovery_time_curve(spark: SparkSession, location: str, as_of: str = AS_OF) -> DataFrame:
+    return recovery.recovery_time_curve(_recon(spark, location).payments, as_of)
+
+
+def order_paths(spark: SparkSession, location: str) -> DataFrame:
+    r = _recon(spark, location)
+    return recovery.order_paths(r.orders, r.payments, r.refunds, r.shipping, read_disputes(spark, location), r.settlements)
+
+
+def refund_reserve_run(spark: SparkSession, location: str, as_of: str = "2025-01-01 00:00:00") -> DataFrame:
+    r = _recon(spark, location)
+    return reserve.refund_reserve(_charged(r), r.refunds, as_of)
+
+
+def feed_key_discovery(spark: SparkSession, location: str, max_share: float = 0.02) -> DataFrame:
+    feeds = read_raw_feeds(spark, location).as_dict() | {"disputes": read_disputes(spark, location)}
+    return key_discovery.feed_key_discovery(spark, feeds, max_share)
+
+
+# What feeds deliver --------------------------------------------------------------
+
+
+def feed_drift_run(
+    spark: SparkSession, location: str, store_root: str | None = None, first: str | None = None, end: str | None = None
+) -> DataFrame:
+    """Take in the days from ``first`` to before ``end`` (by default all) and compare all months known so far."""
+    profiles = drift.FeedProfiles(spark, store_root or _fresh_store(spark, "feed_profiles"))
+    profiles.take_in(read_raw_feeds(spark, location), first, end)
+    return profiles.drift()
+
+
+def feed_silence_stream(
+    spark: SparkSession, location: str, store_root: str | None = None, max_files_per_trigger: int | None = None,
+    as_of: str = AS_OF,
+) -> DataFrame:
+    """Follow the four feeds as streams and report their silences at ``as_of``."""
+    monitor = FeedSilence(spark, store_root or _fresh_store(spark, "feed_silence_stream"))
+    monitor.follow({feed: feed_path(location, table) for feed, (table, _) in FEED_TABLES.items()}, max_files_per_trigger)
+    return monitor.silences(as_of)

@@ -3,11 +3,10 @@
 from __future__ import annotations
 
 import logging
+import re
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from py4j.protocol import Py4JError
-from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -37,11 +36,21 @@ DEFAULT_CHECKS = (
 )
 
 
+def _run_sql(spark: SparkSession, query: str, relations: dict[str, DataFrame]) -> DataFrame:
+    """Run ``query`` with the relations it names in braces; all other braces, as in patterns, are text."""
+    parts = re.split("({(?:" + "|".join(map(re.escape, relations)) + ")})", query)
+    named = {part[1:-1]: relations[part[1:-1]] for part in parts[1::2]}
+    if not named:
+        return spark.sql(query)
+    parts[::2] = [part.replace("{", "{{").replace("}", "}}") for part in parts[::2]]
+    return spark.sql("".join(parts), **named)
+
+
 def _violations(spark: SparkSession, check: UserCheck, relations: dict[str, DataFrame]) -> int:
     if callable(check.query):
         found = check.query(relations)
     else:
-        found = spark.sql(check.query, **{name: df for name, df in relations.items() if f"{{{name}}}" in check.query})
+        found = _run_sql(spark, check.query, relations)
     # Every column is computed, so that a query that fails on some row doesn't pass as a mere count.
     whole_row = F.length(F.to_json(F.struct("*")))
     return found.agg(F.count(F.lit(1)).alias("n"), F.max(whole_row)).first()["n"]
@@ -63,7 +72,7 @@ def run_user_checks(
     for check in checks:
         try:
             failures = _violations(spark, check, relations)
-        except (PySparkException, Py4JError, KeyError, ValueError) as error:
+        except Exception as error:  # a user's own function may raise anything
             logging.getLogger(__name__).warning("check %s cannot run: %s", check.name, error)
             failures = None
         status = "pass" if failures == 0 else "warn" if failures and check.severity == "warn" else "fail"

@@ -157,11 +157,14 @@ def test_checks_written_by_users_over_catalog_tables(spark, raw):
         UserCheck("unknown_column", "warn", "SELECT no_such_column FROM {orders}"),
         UserCheck("fails_on_a_row", "error", "SELECT CAST(order_status AS INT) AS n FROM {orders}"),
         UserCheck("large_orders", "error", "SELECT * FROM {ledger} WHERE order_amount >= 100"),
+        UserCheck("odd_currency", "error", "SELECT * FROM {orders} WHERE NOT currency RLIKE '^[A-Z]{3}$'"),
+        UserCheck("raises", "warn", lambda relations: 1 / 0),
     ]
     assert rows(run_user_checks(spark, relations, [*DEFAULT_CHECKS, *own])) == [
         ("bridge_balances", "error", 0, "pass"), ("delivery_has_ship_date", "warn", 1, "warn"),
         ("fails_on_a_row", "error", None, "fail"), ("large_orders", "error", 2, "fail"),
-        ("order_timestamps_sane", "warn", 1, "warn"), ("refunds_within_payment", "error", 0, "pass"),
+        ("odd_currency", "error", 0, "pass"), ("order_timestamps_sane", "warn", 1, "warn"), ("raises", "warn", None, "fail"),
+        ("refunds_within_payment", "error", 0, "pass"),
         ("unknown_column", "warn", None, "fail"),
     ]
     with pytest.raises(ValueError):
