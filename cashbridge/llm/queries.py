@@ -8,6 +8,7 @@ the environment variable ``TOKENIZER_DIR`` names.
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,12 +16,16 @@ from pyspark.sql import functions as F
 
 from cashbridge.llm.chat_format import format_chats, read_chats
 from cashbridge.llm.decontamination import benchmark_matches
+from cashbridge.llm.exact_duplicates import exact_duplicates
 from cashbridge.llm.language_spans import label_languages, train_language_model
+from cashbridge.llm.lexical_search import best_documents
 from cashbridge.llm.near_duplicates import near_duplicate_groups
 from cashbridge.llm.packing import pack_documents
 from cashbridge.llm.passage_quality import score_quality, train_quality_model
 from cashbridge.llm.secret_scan import KINDS, scan_secrets, train_randomness_model
+from cashbridge.llm.storage import stored
 from cashbridge.llm.token_archive import write_token_archive
+from cashbridge.llm.vector_codes import compress_vectors
 from cashbridge.llm.vector_search import top_k_inner_product
 from cashbridge.llm.warc_archive import read_warc, write_warc
 
@@ -134,3 +139,27 @@ def benchmark_leaks(spark: SparkSession, location: str) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, location: str) -> DataFrame:
     """Every document with its group of near copies: 85 % of three-word shingles in common links two."""
     return near_duplicate_groups(_table(spark, location, "documents"), shingle_words=3, percent=85)
+
+
+def embedding_codes(spark: SparkSession, location: str) -> DataFrame:
+    """All embeddings in steps of 1/4096, compressed to eight codes each, with the error that this makes."""
+    steps = F.transform("embedding", lambda x: F.when(F.abs(x) < float("inf"), F.floor(4096 * x.cast("double"))))
+    vectors = _table(spark, location, "embeddings").select("vec_id", "label", steps.alias("vector"))
+    coded, books = compress_vectors(vectors, parts=8, entries=16, rounds=6)
+    coded = stored(coded, "embedding-codes")
+    digest = hashlib.sha256(",".join(str(x) for book in books for x in book.ravel()).encode()).hexdigest()
+    by_label = coded.groupBy("label").agg(F.sum("error").alias("label_error")).withColumnRenamed("label", "of_label")
+    return coded.join(by_label, F.col("label").eqNullSafe(F.col("of_label"))).select(
+        "vec_id", F.array_join(F.transform("codes", lambda c: F.lpad(F.lower(F.hex(c)), 2, "0")), "").alias("code"),
+        "error", "label_error", F.lit(digest).alias("codebooks_sha256"))
+
+
+def documents_by_item(spark: SparkSession, location: str) -> DataFrame:
+    """The ten documents that fit the words of each benchmark item best."""
+    return best_documents(_table(spark, location, "documents"), _table(spark, location, "benchmark"), k=10)
+
+
+def exact_duplicate_documents(spark: SparkSession, location: str) -> DataFrame:
+    """Every document with the one that stays of all documents with the same text."""
+    found = exact_duplicates(_table(spark, location, "documents"))
+    return found.select("doc_id", "keep_id", "group_size", "kept", F.lower(F.hex("digest")).alias("text_sha256"))
