@@ -32,6 +32,8 @@ BITS_PER_ROW = 16
 SEGMENT = 1 << 20
 #: At most 256 MB are held by a task.  Beyond 130 million rows more texts pass by chance; results stay the same.
 MOST_SEGMENTS = 2048
+#: A text that takes more than one in so many rows is frequent; there are at most that many such texts.
+FREQUENT_SHARE = 1000
 #: Rows whose marks a task collects before it hands them on.
 ROWS_AT_ONCE = 1 << 21
 
@@ -127,18 +129,22 @@ def exact_duplicates(docs: DataFrame, bits_per_row: int = BITS_PER_ROW) -> DataF
     """
     spark = docs.sparkSession
     keys = stored(_digests(docs), "text-digests")
-    bits = SEGMENT * min(MOST_SEGMENTS, max(1, -(-bits_per_row * keys.count() // SEGMENT)))
+    rows = keys.count()
+    bits = SEGMENT * min(MOST_SEGMENTS, max(1, -(-bits_per_row * rows // SEGMENT)))
     path = scratch_path(spark, "repeated-digests")
     _marks(keys, bits).groupBy("segment").applyInArrow(_combine, "segment long, again binary").write.parquet(path)
     tested = stored(_tested(keys, path, bits), "tested-digests")
 
     candidates = tested.where("repeated").select("doc_id", "digest")
-    groups = (candidates.groupBy("digest").agg(F.max("doc_id").alias("keep_id"), F.count("*").alias("group_size"))
-              .where("group_size > 1"))
-    # Left outer, so that a very frequent text can be split over tasks.
-    grouped = candidates.join(groups, "digest", "left").select(
+    groups = stored(candidates.groupBy("digest").agg(F.max("doc_id").alias("keep_id"), F.count("*").alias("group_size"))
+                    .where("group_size > 1"), "repeated-texts")
+    # Rows of frequent texts stay where they are, so that none of those texts fills a task.
+    is_frequent = F.col("group_size") * FREQUENT_SHARE > rows
+    frequent = F.broadcast(groups.where(is_frequent))
+    copies = candidates.join(frequent, "digest").select("doc_id", "keep_id", "group_size", "digest")
+    others = candidates.join(frequent, "digest", "left_anti").join(groups.where(~is_frequent), "digest", "left").select(
         "doc_id", F.when(F.col("group_size").isNull(), F.col("doc_id")).otherwise(F.col("keep_id")).alias("keep_id"),
         F.coalesce("group_size", F.lit(1)).alias("group_size"), "digest")
     single = tested.where("NOT repeated").select("doc_id", F.col("doc_id").alias("keep_id"), F.lit(1).cast("long").alias("group_size"), "digest")
-    return grouped.unionByName(single).select(
+    return copies.unionByName(others).unionByName(single).select(
         "doc_id", "keep_id", "group_size", F.col("doc_id").eqNullSafe(F.col("keep_id")).alias("kept"), "digest")

@@ -137,10 +137,10 @@ def _search(counted: DataFrame, items: list[tuple[int | None, np.ndarray]], tota
             sizes = np.concatenate([np.diff(x.offsets.to_numpy()) for x in table.column("words").chunks])
             block = _Block(table.column("doc_id").to_numpy(), table.column("length").to_numpy(), sizes, flat("words"), flat("times"),
                            *totals, weights)
-            best = [block.best(words, k) for _, words in items]
+            best, none = [block.best(words, k) for _, words in items], np.zeros(0, np.int64)
             return pa.record_batch({
                 "item": np.repeat(np.arange(len(items)), [len(ids) for ids, _ in best]),
-                "doc_id": np.concatenate([ids for ids, _ in best]), "score": np.concatenate([s for _, s in best])})
+                "doc_id": np.concatenate([none, *(ids for ids, _ in best)]), "score": np.concatenate([none, *(s for _, s in best)])})
 
         rows = 0
         for batch in batches:
