@@ -5,37 +5,23 @@ filter of those that may occur twice; a second pass tests every row against
 it.  Rows that pass can have copies and are grouped; all others go straight to
 the result.  The filter never misses a repeated text, and a text that passes
 by chance only takes the longer way.
-
-Every task marks what it has seen once and what it has seen again.  Two such
-marks combine like one longer task: seen again is what either has seen again
-or what both have seen.
 """
 
 from __future__ import annotations
 
 import hashlib
-import zlib
 from collections.abc import Iterator
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.dataset as pads
-from pyarrow import fs as pafs
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cashbridge.llm.storage import scratch_path, stored, text_slices
+from cashbridge.llm.repeats import find_repeats
+from cashbridge.llm.storage import stored, text_slices
 
-BITS_PER_ROW = 16
-#: The filter is cut into segments of so many bits, combined one by one.
-SEGMENT = 1 << 20
-#: At most 256 MB are held by a task.  Beyond 130 million rows more texts pass by chance; results stay the same.
-MOST_SEGMENTS = 2048
 #: A text that takes more than one in so many rows is frequent; there are at most that many such texts.
 FREQUENT_SHARE = 1000
-#: Rows whose marks a task collects before it hands them on.
-ROWS_AT_ONCE = 1 << 21
 
 
 def _digests(docs: DataFrame) -> DataFrame:
@@ -49,75 +35,12 @@ def _digests(docs: DataFrame) -> DataFrame:
     return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(digest, "doc_id long, digest binary")
 
 
-def _places(digests: pa.Array, bits: int) -> np.ndarray:
-    """Two places in the filter for each digest."""
-    words = np.frombuffer(b"".join(digests.to_pylist()), "<u8").reshape(-1, 4)
-    return (words[:, :2] % np.uint64(bits)).astype(np.int64)
-
-
-def _bitmap(places: np.ndarray) -> bytes:
-    flags = np.zeros(SEGMENT, np.uint8)
-    flags[places] = 1
-    return zlib.compress(np.packbits(flags).tobytes(), 1)
-
-
-def _marks(keys: DataFrame, bits: int) -> DataFrame:
-    def mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held = []
-
-        def segments() -> pa.RecordBatch:
-            places, times = np.unique(np.concatenate(held), return_counts=True)
-            held.clear()
-            numbers, starts = np.unique(places // SEGMENT, return_index=True)
-            once = [_bitmap(p % SEGMENT) for p in np.split(places, starts[1:])]
-            again = [_bitmap(p[t > 1] % SEGMENT) for p, t in zip(np.split(places, starts[1:]), np.split(times, starts[1:]))]
-            return pa.record_batch({"segment": numbers, "seen": pa.array(once, pa.binary()), "again": pa.array(again, pa.binary())})
-
-        for batch in batches:
-            held.append(_places(batch.column("digest"), bits).ravel())
-            if sum(map(len, held)) >= 2 * ROWS_AT_ONCE:
-                yield segments()
-        if held:
-            yield segments()
-
-    return keys.mapInArrow(mark, "segment long, seen binary, again binary")
-
-
-def _combine(parts: pa.Table) -> pa.Table:
-    """The marks of one segment from all tasks; only what was seen again is kept."""
-    bits = lambda data: np.frombuffer(zlib.decompress(data), np.uint8)
-    seen, again = np.zeros(SEGMENT // 8, np.uint8), np.zeros(SEGMENT // 8, np.uint8)
-    for one, more in zip(parts.column("seen"), parts.column("again")):
-        one = bits(one.as_py())
-        again |= bits(more.as_py()) | (seen & one)
-        seen |= one
-    return pa.table({"segment": parts.column("segment")[:1], "again": pa.array([zlib.compress(again.tobytes(), 1)], pa.binary())})
-
-
-@lru_cache(maxsize=1)
-def _load(path: str, bits: int) -> np.ndarray:
-    """The whole filter as packed bits, read by each worker once."""
-    filesystem, inner = pafs.FileSystem.from_uri(path)
-    found = np.zeros((bits // SEGMENT, SEGMENT // 8), np.uint8)
-    for batch in pads.dataset(inner, filesystem=filesystem, format="parquet").to_batches():
-        for segment, again in zip(batch.column("segment").to_pylist(), batch.column("again").to_pylist()):
-            found[segment] = np.frombuffer(zlib.decompress(again), np.uint8)
-    return found.ravel()
-
-
-def _tested(keys: DataFrame, path: str, bits: int) -> DataFrame:
-    """``keys`` with ``repeated``: false for digests that certainly occur once."""
-    def test(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        again = _load(path, bits)
-        for batch in batches:
-            places = _places(batch.column("digest"), bits)
-            hit = (again[places >> 3] >> (7 - (places & 7)).astype(np.uint8)) & 1
-            yield batch.append_column("repeated", pa.array(hit.all(axis=1)))
-
-    return keys.mapInArrow(test, "doc_id long, digest binary, repeated boolean")
+def _hashes(batch: pa.RecordBatch) -> np.ndarray:
+    """The first eight bytes of each digest."""
+    return np.frombuffer(b"".join(batch.column("digest").to_pylist()), np.uint64).reshape(-1, 4)[:, 0]
 
 
-def exact_duplicates(docs: DataFrame, bits_per_row: int = BITS_PER_ROW) -> DataFrame:
+def exact_duplicates(docs: DataFrame) -> DataFrame:
     """One row per document with the group of documents whose texts equal its own but for the case of A-Z.
 
     ``docs`` has ``doc_id`` and ``text``; other columns are not read.  Returns
@@ -127,14 +50,15 @@ def exact_duplicates(docs: DataFrame, bits_per_row: int = BITS_PER_ROW) -> DataF
     and text are kept or dropped together.  A row without an id stays only if
     no row of its group has one.  An empty table gives no rows.
     """
-    spark = docs.sparkSession
     keys = stored(_digests(docs), "text-digests")
     rows = keys.count()
-    bits = SEGMENT * min(MOST_SEGMENTS, max(1, -(-bits_per_row * rows // SEGMENT)))
-    path = scratch_path(spark, "repeated-digests")
-    _marks(keys, bits).groupBy("segment").applyInArrow(_combine, "segment long, again binary").write.parquet(path)
-    tested = stored(_tested(keys, path, bits), "tested-digests")
+    repeats = find_repeats(keys, _hashes, rows)
+
+    def test(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.append_column("repeated", pa.array(repeats.may_repeat(_hashes(batch))))
 
+    tested = stored(keys.mapInArrow(test, "doc_id long, digest binary, repeated boolean"), "tested-digests")
     candidates = tested.where("repeated").select("doc_id", "digest")
     groups = stored(candidates.groupBy("digest").agg(F.max("doc_id").alias("keep_id"), F.count("*").alias("group_size"))
                     .where("group_size > 1"), "repeated-texts")

@@ -128,9 +128,10 @@ def best_labels(scores: np.ndarray, sizes: np.ndarray, penalty: float) -> np.nda
 def train_language_model(labelled: DataFrame, sample_docs: int = 6000, sample_chars: int = 4000) -> LanguageModel:
     """Fit a model on ``text`` and ``lang`` of at most ``sample_docs`` different texts, and the first characters of each.
 
-    Rows without text or language do not count.
+    Rows without id, text or language do not count.
     """
-    rows = (sample_texts(labelled.where("lang IS NOT NULL AND length(text) > 0"), "lang", sample_docs)
+    labelled = labelled.where("length(text) > 0")
+    rows = (sample_texts(labelled, labelled, "lang", sample_docs)
             .select(F.substring("text", 1, sample_chars).alias("text"), "lang").toArrow())
     return LanguageModel(rows.column("text").to_pylist(), rows.column("lang").to_pylist())
 

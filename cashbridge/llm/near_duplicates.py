@@ -25,16 +25,20 @@ in that order, so that few other sets have them.
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cashbridge.llm.components import connected_components
-from cashbridge.llm.storage import stored, text_slices
+from cashbridge.llm.repeats import find_repeats
+from cashbridge.llm.storage import scratch_path, stored, stored_batches, text_slices
 
 #: One byte of each of so many hash functions makes a signature.
 HASHES = 128
@@ -45,6 +49,8 @@ HUBS = 6
 #: Prefix lengths, in bytes, at which crowded regions are looked at.
 DEPTHS = (2, 3, 4, 6)
 BLOCK_ROWS = 40_000
+#: Shingles are counted by the first 24 bits of their hash.
+BUCKETS, BUCKET_SHIFT = 1 << 24, np.uint64(40)
 _rng = np.random.default_rng(11)
 FACTORS = _rng.integers(1, 1 << 63, HASHES, np.uint64) * np.uint64(2) + np.uint64(1)
 OFFSETS = _rng.integers(0, 1 << 63, HASHES, np.uint64)
@@ -87,47 +93,61 @@ def signature(shingles: np.ndarray) -> bytes:
     return ((least * np.uint64(0xD6E8FEB86659FD93)) >> np.uint64(56)).astype(np.uint8).tobytes()
 
 
-def _common_shingles(docs: DataFrame, size: int, sample_docs: int = 2000,
-                     most: int = 200_000) -> tuple[np.ndarray, np.ndarray]:
-    """Shingles that several of about ``sample_docs`` texts share, sorted, and in how many they occur.
+def _count_shingles(docs: DataFrame, size: int) -> str:
+    """Count the shingles of all documents in ``BUCKETS`` buckets by their hash; returns where the counts are stored.
 
     They only decide the order of shingles.  Every order gives the same links, a good one sooner.
     """
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        word_hashes = _WordHashes()
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        word_hashes, counts = _WordHashes(), np.zeros(BUCKETS, np.uint32)
         for part in text_slices(batches):
             for text in part.column("text").to_pylist():
-                yield pa.record_batch({"shingle": shingle_set(text, size, word_hashes).view(np.int64)})
-
-    every = max(1, docs.count() // sample_docs)
-    found = (docs.where(F.pmod(F.xxhash64("doc_id"), F.lit(every)) == 0).mapInArrow(cut, "shingle long")
-             .groupBy("shingle").count().where("count > 1").orderBy(F.desc("count"), "shingle").limit(most).toArrow())
-    shingles = found.column("shingle").to_numpy().view(np.uint64)
-    order = np.argsort(shingles)
-    return shingles[order], found.column("count").to_numpy()[order]
-
-
-def rarest(shingles: np.ndarray, percent: int, common: np.ndarray, counts: np.ndarray) -> np.ndarray:
+                np.add.at(counts, shingle_set(text, size, word_hashes) >> BUCKET_SHIFT, 1)
+        segments = counts.reshape(-1, 1 << 16)
+        used = np.flatnonzero(segments.any(axis=1))
+        yield pa.record_batch({"segment": used, "counts": pa.array([zlib.compress(segments[s].tobytes(), 1) for s in used], pa.binary())})
+
+    def add_up(parts: pa.Table) -> pa.Table:
+        total = np.zeros(1 << 16, np.uint64)
+        for counts in parts.column("counts"):
+            total += np.frombuffer(zlib.decompress(counts.as_py()), np.uint32)
+        # Counts beyond this are all very common.
+        total = np.minimum(total, 65535).astype(np.uint16)
+        return pa.table({"segment": parts.column("segment")[:1], "counts": pa.array([total.tobytes()], pa.binary())})
+
+    path = scratch_path(docs.sparkSession, "shingle-counts")
+    (docs.select("text").mapInArrow(count, "segment long, counts binary").groupBy("segment")
+     .applyInArrow(add_up, "segment long, counts binary").write.parquet(path))
+    return path
+
+
+@lru_cache(maxsize=1)
+def _load_counts(path: str) -> np.ndarray:
+    counts = np.zeros((BUCKETS >> 16, 1 << 16), np.uint16)
+    for batch in stored_batches(path):
+        for segment, values in zip(batch.column("segment").to_pylist(), batch.column("counts").to_pylist()):
+            counts[segment] = np.frombuffer(values, np.uint16)
+    return counts.ravel()
+
+
+def rarest(shingles: np.ndarray, percent: int, counts: np.ndarray) -> np.ndarray:
     """The first shingles in the order from rare to common: a set that is similar to this one has one of them."""
     n = len(shingles) + (-percent * len(shingles) // 100) + 1
-    known = np.isin(shingles, common)
-    commonness = np.zeros(len(shingles), np.int64)
-    commonness[known] = counts[np.searchsorted(common, shingles[known])]
-    return shingles[np.argsort(commonness, kind="stable")[:n]]
+    return shingles[np.argsort(counts[shingles >> BUCKET_SHIFT], kind="stable")[:n]]
 
 
 def _signatures(docs: DataFrame, size: int, percent: int) -> DataFrame:
-    common, counts = _common_shingles(docs, size)
+    counts_path = _count_shingles(docs, size)
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        word_hashes = _WordHashes()
+        word_hashes, counts = _WordHashes(), _load_counts(counts_path)
         for part in text_slices(batches):
             sets = [shingle_set(text, size, word_hashes) for text in part.column("text").to_pylist()]
             yield pa.record_batch({
                 "doc_id": part.column("doc_id"), "n_shingles": np.array([len(s) for s in sets], np.int64),
                 "set_key": pa.array([xxhash.xxh3_128_digest(s.tobytes()) if len(s) else None for s in sets], pa.binary()),
                 "signature": pa.array([signature(s) if len(s) else None for s in sets], pa.binary()),
-                "rarest": pa.array([rarest(s, percent, common, counts).view(np.int64) for s in sets], pa.list_(pa.int64())),
+                "rarest": pa.array([rarest(s, percent, counts).view(np.int64) for s in sets], pa.list_(pa.int64())),
             })
 
     return docs.mapInArrow(sign, "doc_id long, n_shingles long, set_key binary, signature binary, rarest array<long>")
@@ -264,16 +284,33 @@ def _shingles_of(docs: DataFrame, ids: DataFrame, size: int, broadcast_ids: int)
     return docs.join(ids, "doc_id", "left_semi").mapInArrow(cut, "doc_id long, shingles binary")
 
 
-def _pairs_between_groups(nodes: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
-    """All pairs of ``nodes`` in different groups that can still be similar: ``a`` < ``b``.
+def _repeated_places(rare: DataFrame) -> DataFrame:
+    """The ``rarest`` shingles of all sets with their places, without those that only one set has."""
+    flat = lambda batch: batch.column("rarest").flatten().to_numpy().view(np.uint64)
+    size = rare.agg(F.sum(F.size("rarest").cast("long"))).first()[0] or 0
+    repeats = find_repeats(rare, flat, size)
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sizes = pc.list_value_length(batch.column("rarest")).to_numpy()
+            kept = np.flatnonzero(repeats.may_repeat(flat(batch)))
+            of_set = np.repeat(np.arange(len(sizes)), sizes)[kept]
+            at = kept - (np.cumsum(sizes) - sizes)[of_set]
+            yield pa.record_batch({"doc_id": batch.column("doc_id").take(pa.array(of_set)), "n": batch.column("n_shingles").take(pa.array(of_set)),
+                                   "at": at, "shingle": flat(batch)[kept].view(np.int64)})
+
+    return rare.mapInArrow(keep, "doc_id long, n long, at long, shingle long")
+
+
+def _pairs_between_groups(rare: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
+    """All pairs of sets in different groups that can still be similar: ``a`` < ``b``.
 
     Behind the first shingle that two sets share, both need room for all that
     they have to share.  The smaller set has that room only near its start.
     """
-    placed = stored(nodes.join(groups.select(F.col("node").alias("doc_id"), "component"), "doc_id", "left")
-                    .select("doc_id", "n_shingles", "rarest", F.coalesce("component", "doc_id").alias("group")), "placed-sets")
-    places = (placed.select("doc_id", "n_shingles", "group", F.posexplode("rarest").alias("at", "shingle"))
-              .select("doc_id", "group", "shingle", F.col("n_shingles").alias("n"), (F.col("n_shingles") - F.col("at")).alias("room")))
+    group = groups.select(F.col("node").alias("doc_id"), "component")
+    places = stored(_repeated_places(rare).join(group, "doc_id", "left").select(
+        "doc_id", F.coalesce("component", "doc_id").alias("group"), "shingle", "n", (F.col("n") - F.col("at")).alias("room")), "repeated-shingles")
     near_start = F.col("room") * (100 + percent) >= 2 * percent * F.col("n")
     # Most shingles are in one group only and go no further.
     between = stored(places.groupBy("shingle").agg(F.min("group").alias("least"), F.max("group").alias("greatest"),
@@ -301,7 +338,7 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 5, percent: int
     docs = docs.select(F.col("doc_id").cast("long"), "text")
     signed = stored(_signatures(docs, shingle_words, percent), "signatures")
     nodes = stored(signed.where("set_key IS NOT NULL AND doc_id IS NOT NULL").groupBy("set_key")
-                   .agg(F.min(F.struct("doc_id", "signature", "n_shingles", "rarest")).alias("least"), F.count("*").alias("rows"))
+                   .agg(F.min(F.struct("doc_id", "signature", "n_shingles")).alias("least"), F.count("*").alias("rows"))
                    .select("set_key", "least.*", "rows"), "distinct-sets")
     # Unequal places of a signature still agree once in 256 times.  The floor lies three and a half
     # standard deviations under what a pair at the threshold has on average.
@@ -334,7 +371,9 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 5, percent: int
     groups = stored(connected_components(links.unionByName(more)), "forest-groups")
 
     # Then every link between groups that the forest did not propose.
-    missed = stored(_pairs_between_groups(nodes, groups, percent), "pairs-between-groups")
+    rare = stored(signed.select("doc_id", "set_key", "n_shingles", "rarest").join(nodes.select("doc_id", "set_key"), ["doc_id", "set_key"], "left_semi")
+                  .select("doc_id", "n_shingles", "rarest"), "rare-shingles")
+    missed = stored(_pairs_between_groups(rare, groups, percent), "pairs-between-groups")
     ids = stored(missed.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct(), "ids-between-groups")
     sets = stored(_shingles_of(docs, ids, shingle_words, broadcast_ids), "sets-between-groups")
     joining = stored(_confirmed(missed, sets, percent), "links-between-groups")

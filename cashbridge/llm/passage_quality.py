@@ -22,6 +22,8 @@ from cashbridge.llm.samples import sample_texts
 from cashbridge.llm.storage import text_slices
 
 PASSAGE_CHARS = 300
+#: Texts are encoded in slices of about this size.
+SLICE_BYTES = 512 << 10
 #: Characters of one kind are treated alike; letters are told apart by case only.
 KINDS = ("\n", " \t\r", ".", ",", "!?", "|", "-_", "\"'()[]{}<>", ":;", "/\\@", "#$%&*+=~^`")
 UPPER, LOWER, DIGIT, OTHER = range(len(KINDS), len(KINDS) + 4)
@@ -48,15 +50,23 @@ def passage_features(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
     codes, lengths = code_points(texts)
     passages = np.maximum(1, -(-lengths // PASSAGE_CHARS))
     text_of = np.repeat(np.arange(len(texts)), passages)
-    first = np.cumsum(passages) - passages
-    place = np.arange(len(codes)) - np.repeat(np.cumsum(lengths) - lengths, lengths)
-    passage = np.repeat(first, lengths) + place // PASSAGE_CHARS
-    kinds = _kind_of()[codes].astype(np.int64)
-    before = np.concatenate([[0], kinds[:-1]])
+    kinds = _kind_of()[codes]
+    starts = np.cumsum(lengths) - lengths
+    before = np.concatenate([[0], kinds[:-1]]).astype(np.uint8)[:len(kinds)]
     # A text starts as if after a line break.
-    before[place == 0] = 0
-    counts = np.bincount(passage * FEATURES + before * N_KINDS + kinds, minlength=len(text_of) * FEATURES)
-    counts = counts.reshape(-1, FEATURES).astype(np.float32)
+    before[starts[lengths > 0]] = 0
+    # The characters at which passages start, where the text has any.
+    place = np.arange(len(text_of)) - np.repeat(np.cumsum(passages) - passages, passages)
+    edges = starts[text_of] + place * PASSAGE_CHARS
+    counts = np.zeros((len(text_of), FEATURES), np.float32)
+    # Some passages at a time, so that a long text needs no large arrays of whole numbers.
+    for first in range(0, len(text_of), 1024):
+        last = min(first + 1024, len(text_of))
+        start, end = edges[first], edges[last] if last < len(edges) else len(codes)
+        sizes = np.diff(np.append(edges[first:last], end))
+        pair = before[start:end].astype(np.int64) * N_KINDS + kinds[start:end]
+        pair += np.repeat(np.arange(last - first) * FEATURES, sizes)
+        counts[first:last] = np.bincount(pair, minlength=(last - first) * FEATURES).reshape(-1, FEATURES)
     return np.sqrt(counts / np.maximum(1, counts.sum(axis=1, keepdims=True))), text_of
 
 
@@ -126,19 +136,22 @@ class AttentionModel:
         return self
 
 
-def train_quality_model(labelled: DataFrame, sample_docs: int = 6000) -> AttentionModel:
-    """Fit a model on ``text`` and ``quality`` (1 good, 0 bad) of at most ``sample_docs`` different texts.
+def train_quality_model(docs: DataFrame, labels: DataFrame, sample_docs: int = 6000, sample_passages: int = 100) -> AttentionModel:
+    """Fit a model on the texts of ``docs`` that ``labels`` calls good (``quality`` 1) or bad (0).
 
-    Rows without a label do not count.  Without any labelled row every text gets the same score.
+    At most ``sample_docs`` different texts are used, and of each at most
+    ``sample_passages`` passages, evenly spread over the whole text.  Rows
+    without an id or a label do not count.  Without any labelled row every text
+    gets the same score.
     """
-    rows = sample_texts(labelled.where("quality IN (0, 1)"), "quality", sample_docs)
+    rows = sample_texts(docs, labels.where("quality IN (0, 1)"), "quality", sample_docs)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in text_slices(batches):
+        for part in text_slices(batches, max_bytes=SLICE_BYTES):
             x, text_of = passage_features(part.column("text").to_pylist())
             edges = np.append(np.flatnonzero(np.diff(text_of, prepend=-1)), len(text_of))
-            data = [x[a:b].tobytes() for a, b in zip(edges[:-1], edges[1:])]
-            yield pa.record_batch({"features": data, "quality": part.column("quality").cast(pa.int64())})
+            spread = [np.unique(np.linspace(a, b - 1, min(b - a, sample_passages)).astype(int)) for a, b in zip(edges[:-1], edges[1:])]
+            yield pa.record_batch({"features": [x[at].tobytes() for at in spread], "quality": part.column("quality").cast(pa.int64())})
 
     found = rows.mapInArrow(encode, "features binary, quality long").toArrow()
     model = AttentionModel()
@@ -162,7 +175,7 @@ def score_quality(docs: DataFrame, model: AttentionModel) -> DataFrame:
     docs = docs.drop("quality_score")
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in text_slices(batches):
+        for part in text_slices(batches, max_bytes=SLICE_BYTES):
             scores = pa.array(score_texts(part.column("text").to_pylist(), model), pa.float64())
             yield part.append_column("quality_score", scores)
 

@@ -125,7 +125,7 @@ def document_quality(spark: SparkSession, location: str) -> DataFrame:
     """A quality score for every document, from a model that never sees labels of the held-out third."""
     docs = _table(spark, location, "documents").select("doc_id", "text")
     labels = _table(spark, location, "labels").select("doc_id", "quality")
-    model = train_quality_model(docs.join(labels, "doc_id").where(~_in_fold(3, 1)))
+    model = train_quality_model(docs, labels.where(~_in_fold(3, 1)))
     return score_quality(docs, model).select(
         "doc_id", _in_fold(3, 1).alias("held_out"), F.col("quality_score").alias("score"),
         (F.col("quality_score") >= 0.5).cast("int").alias("predicted"))

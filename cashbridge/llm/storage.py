@@ -14,6 +14,7 @@ from collections.abc import Iterable, Iterator
 
 import pyarrow as pa
 import pyarrow.compute as pc
+import pyarrow.dataset as pads
 from pyarrow import fs as pafs
 from pyspark.sql import DataFrame, SparkSession
 
@@ -46,6 +47,12 @@ def open_input(path: str):
     return filesystem.open_input_file(inner)
 
 
+def stored_batches(path: str) -> Iterator[pa.RecordBatch]:
+    """The rows of a stored Parquet table, read by a task itself; for small tables that every task looks things up in."""
+    filesystem, inner = pafs.FileSystem.from_uri(path)
+    return pads.dataset(inner, filesystem=filesystem, format="parquet").to_batches()
+
+
 def text_slices(batches: Iterable[pa.RecordBatch], column: str = "text",
                 max_bytes: int = 4 << 20) -> Iterator[pa.RecordBatch]:
     """Cut Arrow batches so that each slice holds about ``max_bytes`` of ``column`` (one row at least)."""

@@ -11,11 +11,13 @@ from __future__ import annotations
 
 import re
 from functools import lru_cache
-from itertools import chain
 
 import numpy as np
 from tokenizers import Tokenizer
 
+#: Stands between pieces that are encoded together.  No other character gives its token.
+MARK = " \x01"
+TOGETHER = 200
 _SPACE_RUN = re.compile(r" (?:\s|\Z)")
 _WORD_START = re.compile(r" (?=\S)")
 
@@ -43,6 +45,7 @@ class PieceEncoder:
     def __init__(self, path: str, max_pieces: int = 1_000_000):
         self.tokenizer = Tokenizer.from_file(path)
         self.max_pieces = max_pieces
+        self.mark = self.tokenizer.encode(MARK, add_special_tokens=False).ids
         self.known, self.queue = 0, []
         self.first, self.later = _Positions(self, ""), _Positions(self, " ")
         self.flat = np.zeros(1 << 16, np.uint32)
@@ -58,23 +61,32 @@ class PieceEncoder:
             table.update(kept)
         self.known, self.used = keep, int(self.starts[keep])
 
-    def _encode_queue(self) -> None:
-        if not self.queue:
-            return
-        encoded = [e.ids for e in self.tokenizer.encode_batch_fast(self.queue, add_special_tokens=False)]
-        sizes = np.fromiter(map(len, encoded), np.int64, len(encoded))
-        total, end = int(sizes.sum()), self.known + len(encoded)
-        while self.used + total > len(self.flat):
+    def _store(self, numbers: list[int], ids: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> None:
+        """Remember ``ids`` of some queued pieces; each piece's lie from its start on."""
+        while self.used + len(ids) > len(self.flat):
             self.flat = np.concatenate([self.flat, np.zeros_like(self.flat)])
+        self.flat[self.used:self.used + len(ids)] = ids
+        at = self.known + np.array(numbers)
+        self.starts[at], self.sizes[at] = self.used + starts, sizes
+        self.used += len(ids)
+
+    def _encode_queue(self) -> None:
+        end = self.known + len(self.queue)
         while end > len(self.starts):
             self.starts = np.concatenate([self.starts, np.zeros_like(self.starts)])
             self.sizes = np.concatenate([self.sizes, np.zeros_like(self.sizes)])
-        self.flat[self.used:self.used + total] = np.fromiter(chain.from_iterable(encoded), np.uint32, total)
-        self.sizes[self.known:end] = sizes
-        self.starts[self.known:end] = self.used + np.cumsum(sizes) - sizes
-        self.used += total
-        self.known = end
-        self.queue = []
+        # A call of the library costs about as much as a word, so pieces are encoded many at a time.
+        together = [i for i, piece in enumerate(self.queue) if self.mark and piece[:1] == " " and MARK not in piece]
+        alone = sorted(set(range(len(self.queue))) - set(together))
+        groups = [together[i:i + TOGETHER] for i in range(0, len(together), TOGETHER)]
+        encode = lambda texts: [np.array(e.ids, np.uint32) for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        for group, ids in zip(groups, encode([MARK.join([*map(self.queue.__getitem__, group), ""]) for group in groups])):
+            ends = np.flatnonzero(ids == self.mark[-1]) + 1
+            starts = np.concatenate([[0], ends[:-1]])
+            self._store(group, ids, starts, ends - starts - len(self.mark))
+        for i, ids in zip(alone, encode([self.queue[i] for i in alone])):
+            self._store([i], ids, np.zeros(1, np.int64), np.array([len(ids)]))
+        self.known, self.queue = end, []
 
     def encode(self, texts: list[str | None], end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """All ids of ``texts`` in one array, ``end_id`` after each text, and the ids per text."""

@@ -11,7 +11,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from cashbridge.llm import exact_duplicates as duplicates
+from cashbridge.llm import repeats
 from cashbridge.llm.exact_duplicates import exact_duplicates
 from cashbridge.llm.lexical_search import _Block, best_documents
 from cashbridge.llm.vector_codes import compress_vectors, exact_products, largest_component, nearest_entries
@@ -51,8 +51,8 @@ def test_duplicates_keep_the_largest_id(spark):
 def test_marks_of_several_tasks_combine_like_one_task():
     rng = random.Random(7)
     tasks = [[rng.randrange(400) for _ in range(150)] for _ in range(3)]
-    marks = [(duplicates._bitmap(list(set(t))), duplicates._bitmap([p for p, n in Counter(t).items() if n > 1])) for t in tasks]
-    combined = duplicates._combine(pa.table({"segment": [5] * 3, "seen": [m[0] for m in marks], "again": [m[1] for m in marks]}))
+    marks = [(repeats._bitmap(list(set(t))), repeats._bitmap([p for p, n in Counter(t).items() if n > 1])) for t in tasks]
+    combined = repeats._combine(pa.table({"segment": [5] * 3, "seen": [m[0] for m in marks], "again": [m[1] for m in marks]}))
     again = np.unpackbits(np.frombuffer(zlib.decompress(combined.column("again")[0].as_py()), np.uint8))
     assert np.flatnonzero(again).tolist() == sorted(p for p, n in Counter(sum(tasks, [])).items() if n > 1)
     assert combined.column("segment").to_pylist() == [5]

@@ -95,9 +95,9 @@ def test_languages_of_mixed_texts(spark):
 
 def test_rare_languages_and_frequent_texts_in_samples(spark):
     rows = [(f"house number {i}", "en") for i in range(80)] + [("the same page", "en")] * 300 + [("das haus", "de"), ("το σπίτι", "el")]
-    labelled = spark.createDataFrame(rows, "text string, lang string")
+    labelled = spark.createDataFrame([(i, *r) for i, r in enumerate(rows)], "doc_id long, text string, lang string")
     assert sorted(language_spans.train_language_model(labelled, sample_docs=10).languages) == ["de", "el", "en"]
-    texts = [r.text for r in sample_texts(labelled, "lang", 83).collect()]
+    texts = [r.text for r in sample_texts(labelled, labelled, "lang", 83).collect()]
     assert sorted(texts) == sorted({text for text, _ in rows})
 
 
@@ -121,6 +121,22 @@ def test_quality_model_finds_one_bad_passage():
     assert ((0 <= (s := passage_quality.score_texts([None, ""], model))) & (s <= 1)).all()
 
 
+def test_features_equal_counts_of_single_characters():
+    rng = np.random.default_rng(4)
+    texts = [None, "", "a", "\n", "x" * 300, "".join(rng.choice(list("aB1 .\n,$é")) for _ in range(700)), "", "b" * 330_001]
+    x, text_of = passage_quality.passage_features(texts)
+    kinds, expected, owners = passage_quality._kind_of(), [], []
+    for i, text in enumerate(texts):
+        pairs = list(zip("\n" + (text or ""), text or ""))
+        for start in range(0, max(1, len(pairs)), 300):
+            counts = np.zeros((passage_quality.N_KINDS,) * 2)
+            for a, b in pairs[start:start + 300]:
+                counts[kinds[ord(a)], kinds[ord(b)]] += 1
+            expected.append(np.sqrt(counts.ravel() / max(1, counts.sum())))
+            owners.append(i)
+    assert text_of.tolist() == owners and np.allclose(x, expected, atol=1e-6)
+
+
 def test_attention_gradients_match_differences():
     rng = np.random.default_rng(2)
     model, x, text_of = passage_quality.AttentionModel(4, 3), rng.random((5, passage_quality.FEATURES)), np.array([0, 0, 1, 1, 1])
