@@ -23,8 +23,8 @@ from cashbridge.llm.storage import stored
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, location: str) -> DataFrame:
     """Drop documents that the quality classifier rejects; it learns from the labels table."""
-    labels = spark.read.parquet(f"{location}/labels.parquet").select("doc_id", "quality")
-    model = train_quality_model(docs.select("doc_id", "text").join(labels, "doc_id"))
+    labels = spark.read.parquet(f"{location}/labels.parquet")
+    model = train_quality_model(docs, labels)
     return score_quality(docs, model).where("quality_score >= 0.5").select(docs.columns)
 
 
