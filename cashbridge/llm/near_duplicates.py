@@ -179,7 +179,7 @@ def _candidates(forest: DataFrame, floor: int, sure: int) -> DataFrame:
     """Candidate pairs ``a`` < ``b`` with the number of equal signature places.
 
     A region cut by the end of a block is seen in pieces.  Its hubs come back
-    with a null ``b`` and their place in the forest, to meet the other pieces.
+    with a null ``b`` and their place in the forest, to meet those of other pieces.
     """
     schema = pa.schema([("a", pa.int64()), ("b", pa.int64()), ("agreement", pa.int32()),
                         ("tree", pa.int32()), ("prefix", pa.binary()), ("hub_key", pa.binary())])
@@ -240,19 +240,26 @@ def _candidates(forest: DataFrame, floor: int, sure: int) -> DataFrame:
         run, "a long, b long, agreement int, tree int, prefix binary, hub_key binary")
 
 
-def _meet_hubs(forest: DataFrame, hubs: DataFrame, floor: int) -> DataFrame:
-    """Pairs of hubs with all nodes that share their region, wherever those were sorted to."""
+def _meet_hubs(hubs: DataFrame, floor: int) -> DataFrame:
+    """Pairs of hubs that tie the pieces of a region together.
+
+    Within its piece each hub has met all nodes, so only hubs still have to
+    meet: each with a fixed number of others from its region, however many
+    pieces the region was cut into.
+    """
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            own, hub = (np.frombuffer(b"".join(batch.column(c).to_pylist()), np.uint8).reshape(-1, HASHES)
-                        for c in ("key", "hub_key"))
-            ids, hub_ids, agreement = batch.column("doc_id").to_numpy(), batch.column("hub").to_numpy(), _agreement(own, hub)
-            near = (agreement >= floor) & (ids != hub_ids)
-            yield pa.record_batch({"a": np.minimum(ids, hub_ids)[near], "b": np.maximum(ids, hub_ids)[near],
+            own, other = (np.frombuffer(b"".join(batch.column(c).to_pylist()), np.uint8).reshape(-1, HASHES)
+                          for c in ("hub_key", "leader_key"))
+            ids, leaders, agreement = batch.column("hub").to_numpy(), batch.column("leader").to_numpy(), _agreement(own, other)
+            near = (agreement >= floor) & (ids != leaders)
+            yield pa.record_batch({"a": np.minimum(ids, leaders)[near], "b": np.maximum(ids, leaders)[near],
                                    "agreement": agreement[near]})
 
-    placed = forest.withColumn("prefix", F.substring("key", 1, DEPTHS[0]))
-    return (placed.join(hubs, ["tree", "prefix"]).select("doc_id", "key", "hub", "hub_key")
+    any_first = Window.partitionBy("tree", "prefix").orderBy(F.xxhash64("hub"), "hub")
+    leaders = (hubs.withColumn("place", F.row_number().over(any_first)).where(F.col("place") <= HUBS)
+               .select("tree", "prefix", F.col("hub").alias("leader"), F.col("hub_key").alias("leader_key")))
+    return (hubs.join(leaders, ["tree", "prefix"]).select("hub", "hub_key", "leader", "leader_key")
             .mapInArrow(compare, "a long, b long, agreement int"))
 
 
@@ -352,7 +359,7 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 5, percent: int
     found = stored(_candidates(forest, floor, int(sure)), "candidates")
     hubs = stored(found.where("b IS NULL").select(F.col("a").alias("hub"), "tree", "prefix", "hub_key").distinct(), "hubs")
     pairs = stored(found.where("b IS NOT NULL").select("a", "b", "agreement")
-                   .unionByName(_meet_hubs(forest, hubs, floor)).where("a <> b")
+                   .unionByName(_meet_hubs(hubs, floor)).where("a <> b")
                    .groupBy("a", "b").agg(F.max("agreement").alias("agreement")), "candidate-pairs")
     ids = stored(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct(), "candidate-ids")
     sets = stored(_shingles_of(docs, ids, shingle_words, broadcast_ids), "candidate-sets")
