@@ -3,7 +3,9 @@
 A record's layout is recognised by its fingerprint: the hash of its nested
 field paths.  Each fingerprint selects a declarative mapping that says where
 roles and texts lie, so that message lists, prompts with responses and
-instructions with inputs all become the same canonical turns.
+instructions with inputs all become the same canonical turns.  A new
+fingerprint takes the mapping that finds most of its fields in the record;
+fields that no mapping uses, such as ids, don't matter.
 
 The template writes a turn as ``<s>[role]text</s>``.  Inside roles and texts a
 backslash follows every ``<``, ``[``, ``]`` and backslash, which breaks up any
@@ -24,6 +26,11 @@ from pyspark.sql import DataFrame
 TURNS = "array<struct<role:string,text:string>>"
 
 
+def _text(value) -> str:
+    """A value as text: nothing for null, anything but a string as JSON."""
+    return value if isinstance(value, str) else "" if value is None else json.dumps(value, ensure_ascii=False)
+
+
 @dataclass(frozen=True)
 class MessageList:
     """Turns are the items of one list."""
@@ -34,12 +41,15 @@ class MessageList:
     #: The layout's own role names, where they differ from ``system``, ``user`` and ``assistant``.
     roles: tuple[tuple[str, str], ...] = ()
 
-    def example(self) -> dict:
-        return {self.items: [{self.role: "", self.text: ""}]}
+    def fields(self) -> set[str]:
+        return {f".{self.items}[].{self.role}", f".{self.items}[].{self.text}"}
 
     def turns(self, record: dict) -> list[tuple[str, str]]:
         names = dict(self.roles)
-        return [(names.get(m[self.role], m[self.role] or ""), m[self.text] or "") for m in record[self.items]]
+        # An item that is no message is a text without a role.
+        messages = [m if isinstance(m, dict) else {self.text: m} for m in record[self.items]]
+        roles = [_text(m.get(self.role)) for m in messages]
+        return [(names.get(role, role), _text(m.get(self.text))) for role, m in zip(roles, messages)]
 
 
 @dataclass(frozen=True)
@@ -48,11 +58,11 @@ class Fields:
 
     parts: tuple[tuple[str, tuple[str, ...]], ...]
 
-    def example(self) -> dict:
-        return {field: "" for _, fields in self.parts for field in fields}
+    def fields(self) -> set[str]:
+        return {f".{field}" for _, fields in self.parts for field in fields}
 
     def turns(self, record: dict) -> list[tuple[str, str]]:
-        texts = [(role, "\n".join(record[f] for f in fields if record[f])) for role, fields in self.parts]
+        texts = [(role, "\n".join(filter(None, (_text(record.get(f)) for f in fields)))) for role, fields in self.parts]
         return [(role, text) for role, text in texts if text]
 
 
@@ -69,16 +79,23 @@ LAYOUTS = (
 
 
 def field_paths(value, path: str = "") -> set[str]:
-    """Paths of all leaves of a JSON value; items of a list share one path."""
+    """Paths of all leaves of a JSON value; items of a list share one path, and an empty list is a leaf."""
     if isinstance(value, dict):
         return set().union(*(field_paths(v, f"{path}.{k}") for k, v in value.items()))
-    if isinstance(value, list):
+    if isinstance(value, list) and value:
         return set().union(*(field_paths(v, f"{path}[]") for v in value))
     return {path}
 
 
-def fingerprint(record) -> str:
-    return hashlib.sha256("\n".join(sorted(field_paths(record))).encode()).hexdigest()[:16]
+def fingerprint(paths: set[str]) -> str:
+    return hashlib.sha256("\n".join(sorted(paths)).encode("utf-8", "surrogatepass")).hexdigest()[:16]
+
+
+def matching_layout(paths: set[str], layouts: tuple):
+    """The layout with most fields among those whose fields are all there, or whose list is empty; None if there is none."""
+    found = [layout for layout in layouts if layout.fields() <= paths]
+    empty = [layout for layout in layouts if isinstance(layout, MessageList) and f".{layout.items}" in paths]
+    return max(found, key=lambda layout: len(layout.fields()), default=empty[0] if empty else None)
 
 
 def _marked(text: str) -> str:
@@ -114,22 +131,28 @@ def format_chats(records: DataFrame, layouts: tuple = LAYOUTS) -> DataFrame:
     """Format JSON ``record`` strings with their ``conv_id`` into training texts.
 
     Returns ``conv_id``, ``fingerprint``, ``formatted`` and ``loss_spans``
-    (character positions of assistant texts).  Null roles and texts count as
-    empty.  A record that is null, not valid JSON or of an unknown layout keeps
+    (character positions of assistant texts).  Null and missing roles and texts
+    count as empty, and numbers as their text.  A record that is null, not valid JSON or of an unknown layout keeps
     its row with a null ``formatted``, and its fingerprint tells which mapping
     is missing.  Rows are formatted one by one, so repeated ids stay, and an
     empty table gives no rows.
     """
-    known = {fingerprint(layout.example()): layout for layout in layouts}
+    known = {}
 
     def one(record: str | None) -> tuple:
         try:
             value = json.loads(record) if record is not None else None
-        except ValueError:
+        except (ValueError, RecursionError):
             return None, None, None
-        mark = fingerprint(value)
-        # A list without items has no paths below it that could tell its layout.
-        return (mark, *format_turns(known[mark].turns(value))) if mark in known else (mark, None, None)
+        paths = field_paths(value)
+        mark = fingerprint(paths)
+        if mark not in known:
+            known[mark] = matching_layout(paths, layouts)
+        layout = known[mark]
+        # What is no list can't be read as one, whatever its name.
+        if layout is None or isinstance(layout, MessageList) and not isinstance(value[layout.items], list):
+            return mark, None, None
+        return mark, *format_turns(layout.turns(value))
 
     spans = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))
 

@@ -170,3 +170,21 @@ def test_layouts_become_the_same_turns(spark):
     rows = sorted(chat_format.read_chats(chat_format.format_chats(df)).collect())
     assert all([tuple(t) for t in r.turns] == [("user", "q"), ("assistant", "a")] and r.loss_text == "a" for r in rows[:4])
     assert all(r.turns is None and r.loss_text is None for r in rows[4:])
+
+
+def test_odd_chat_records_lose_no_text_and_stop_nothing(spark):
+    # Chat records made up for this test.
+    records = {
+        '{"question":"2+3?","answer":5}': [("user", "2+3?"), ("assistant", "5")],
+        '{"id":7,"messages":[{"role":"user","content":"q","at":1},{"role":"assistant"},{"content":"c"}],"source":"x"}':
+            [("user", "q"), ("assistant", ""), ("", "c")],
+        '{"messages":[]}': [], '{"messages":[null,{"role":null,"content":["a",1]},{"role":"user","content":"b"}]}':
+            [("", ""), ("", '["a", 1]'), ("user", "b")],
+        '{"prompt":"p","response":null,"score":0.5}': [("user", "p")],
+        '{"instruction":"i","input":"n","output":true,"meta":{"a":[]}}': [("user", "i\nn"), ("assistant", "true")],
+        '{"messages":"none"}': None, '[1]': None, '5': None, 'null': None, '{}': None, "[" * 100_000: None,
+    }
+    df = spark.createDataFrame(list(enumerate(records)), "conv_id long, record string")
+    found = {r.conv_id: [tuple(t) for t in r.turns] if r.turns else r.turns
+             for r in chat_format.read_chats(chat_format.format_chats(df)).collect()}
+    assert [found[i] for i in range(len(records))] == list(records.values())
