@@ -170,49 +170,46 @@ def payment_failure_model(payments: DataFrame, train_before: str = TRAIN_BEFORE)
 
 
 def gateway_cash_anomalies(settlements: DataFrame, weeks: int = 8, threshold: float = 3.0) -> DataFrame:
-    """Days whose captured cash per currency departs from its weekly pattern.
+    """Days whose captured cash per currency departs from its weekly and yearly pattern.
 
     Daily captured cash (kept payments, by capture date) is filled to a full
-    calendar per currency.  The expected value of a day is the mean of the
-    same weekday over the previous ``weeks`` weeks, which follows both the
-    weekly cycle and slow seasonal drift; a day is flagged when it lies more
-    than ``threshold`` standard deviations away.  Windows run per currency and
-    weekday, over at most one row per week of the calendar.
+    calendar per currency; payments without a currency are one of their own.
+    The expected value of a day is the mean of the same weekday over the
+    previous ``weeks`` weeks.  Where the year before is known, it is scaled by
+    how cash moved at that time of that year, so that a yearly rush is
+    expected.  A day is flagged when it lies more than ``threshold`` deviations
+    away.  A deviation is never below a tenth of an average day with cash (four
+    tenths where most days have none), so that a jump after a steady or empty
+    stretch stands out and a usual payment does not.  Neither is it
+    below half of what last year's three weeks differ by, since a rush rarely
+    starts on the same day.  Windows hold one row per day of the calendar.
     """
-    daily = (
-        successful_settled(settlements)
-        .groupBy("currency", F.to_date("processed_at").alias("day"))
-        .agg(F.sum("payment_amount").cast("double").alias("amount"))
-    )
-    span = daily.groupBy("currency").agg(F.min("day").alias("lo"), F.max("day").alias("hi"))
-    calendar = span.select("currency", F.explode(F.sequence("lo", "hi")).alias("day"))
-    filled = calendar.join(daily, ["currency", "day"], "left").fillna({"amount": 0.0})
-    w = (
-        Window.partitionBy("currency", F.dayofweek("day"))
-        .orderBy("day")
-        .rowsBetween(-int(weeks), -1)
-    )
-    scored = filled.select(
-        "currency",
-        "day",
-        "amount",
-        F.avg("amount").over(w).alias("expected"),
-        F.stddev_samp("amount").over(w).alias("spread"),
-        F.count("amount").over(w).alias("history_weeks"),
-    )
-    z = F.try_divide(F.col("amount") - F.col("expected"), F.col("spread"))
+    captured = settlements.where("processed_at IS NOT NULL").select(
+        "currency", F.to_date("processed_at").alias("day"), F.col("payment_amount").alias("amount"))
+    span = captured.groupBy("currency").agg(F.min("day").alias("lo"), F.max("day").alias("hi"))
+    calendar = span.select("currency", F.explode(F.sequence("lo", "hi")).alias("day"), F.lit(0).cast("decimal(18,2)").alias("amount"))
+    daily = (captured.unionByName(calendar).groupBy("currency", "day").agg(F.sum("amount").cast("double").alias("amount")))
+    by_weekday = Window.partitionBy("currency", F.dayofweek("day")).orderBy("day")
+    recent = by_weekday.rowsBetween(-int(weeks), -1)
+    # The same three weeks of last year, and the weeks before them.
+    then, before_then = by_weekday.rowsBetween(-53, -51), by_weekday.rowsBetween(-53 - int(weeks), -54)
+    season = F.when(F.count("amount").over(before_then) == int(weeks),
+                    F.try_divide(F.avg("amount").over(then), F.avg("amount").over(before_then)))
+    turn = F.try_divide(F.max("amount").over(then) - F.min("amount").over(then), 2 * F.avg("amount").over(before_then))
+    so_far = Window.partitionBy("currency").orderBy("day").rowsBetween(Window.unboundedPreceding, 0)
+    active_day = F.avg(F.when(F.col("amount") != 0, F.col("amount"))).over(so_far)
+    empty_days = F.avg((F.col("amount") == 0).cast("int")).over(so_far)
+    scored = daily.select(
+        "currency", "day", "amount",
+        F.greatest(F.lit(0.5), F.least(F.lit(2.0), F.coalesce(season, F.lit(1.0)))).alias("season"),
+        F.when(season.isNotNull(), turn).otherwise(0.0).alias("turn"),
+        F.avg("amount").over(recent).alias("level"),
+        F.coalesce(F.stddev_samp("amount").over(recent), F.lit(0.0)).alias("spread"),
+        F.count("amount").over(recent).alias("history_weeks"),
+        (active_day * (0.1 + 0.3 * empty_days)).alias("least_spread"),
+    ).withColumn("expected", F.col("level") * F.col("season"))
+    z = F.try_divide(F.col("amount") - F.col("expected"),
+                     F.greatest(F.col("spread") * F.col("season"), F.col("turn") * F.col("level"), "least_spread"))
     return scored.select(
-        "day",
-        "currency",
-        "amount",
-        "expected",
-        z.alias("z_score"),
-        (
-            (F.col("history_weeks") >= 4) & F.coalesce(F.abs(z) > F.lit(threshold), F.lit(False))
-        ).alias("is_anomaly"),
-    )
-
-
-def successful_settled(settlements: DataFrame) -> DataFrame:
-    """Kept payments with a capture time and currency."""
-    return settlements.where(F.col("processed_at").isNotNull() & F.col("currency").isNotNull())
+        "day", "currency", "amount", "expected", z.alias("z_score"),
+        ((F.col("history_weeks") >= 4) & F.coalesce(F.abs(z) > threshold, F.lit(False))).alias("is_anomaly"))

@@ -1,5 +1,6 @@
 """Estimates against exact answers, the audit sample's laws, and model quality on held-out data."""
 
+import datetime as dt
 import math
 
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
@@ -132,3 +133,19 @@ def test_cash_anomalies_flag_an_injected_spike(spark):
     flagged = models.gateway_cash_anomalies(r.settlements.unionByName(spike)).where("is_anomaly")
     days = {(x["currency"], str(x["day"])) for x in flagged.collect()}
     assert ("USD", "2025-06-18") in days
+
+
+def test_cash_anomalies_after_steady_and_empty_stretches_and_in_a_yearly_rush(spark):
+    start = dt.datetime(2022, 1, 1, 12)
+    at = lambda day: start + dt.timedelta(days=day)
+    # Made-up cash: a steady shop with a fourfold December, and one currency that is unknown and mostly silent.
+    steady = [(at(d), "USD", 400 if at(d).month == 12 else 100) for d in range(720)]
+    steady[250] = (at(250), "USD", 180)
+    silent = [(at(0), None, 10), (at(300), None, 900), (at(420), None, 1)]
+    rows = spark.createDataFrame(steady + silent, "processed_at timestamp_ntz, currency string, payment_amount int")
+    found = models.gateway_cash_anomalies(rows.withColumn("payment_amount", F.col("payment_amount").cast("decimal(18,2)")))
+    flagged = {(r.currency, r.day) for r in found.where("is_anomaly").collect()}
+    assert ("USD", at(250).date()) in flagged and (None, at(300).date()) in flagged
+    assert (None, at(420).date()) not in flagged
+    rush = lambda year: sum(c == "USD" and (d.year, d.month) == (year, 12) for c, d in flagged)
+    assert rush(2022) > 2 * rush(2023)
