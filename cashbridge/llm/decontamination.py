@@ -67,12 +67,12 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, width: int = 8, lea
 
     A document matches if at least ``least_words`` words in a row, or all words
     of a shorter item, agree with the item's template, with slots filled
-    consistently in the whole run of matching words.  So many words that are
+    consistently in the whole run of matching words and with at least half as
+    many ordinary words in it as have to agree.  So many words that are
     the same but for upper and lower case always match, whatever stands around
     them.  Items of fewer than ``width`` words are searched as a whole; those
     under four words are like ordinary text and match only documents that
-    consist of them.  Where most words are placeholders, their values have to
-    be the same.  Names are known by their capitals, so a copy in another case
+    consist of them.  Names are known by their capitals, so a copy in another case
     is found by its unchanged words only.
 
     Returns ``doc_id``, ``item_id``, ``matched_words`` and ``verbatim`` (false
@@ -89,17 +89,22 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, width: int = 8, lea
     found = [_matches(docs, items.where(F.least("n", F.lit(width)) == w), w, broadcast_windows) for w in sorted(widths)]
     if not found:
         found = [_matches(docs, items, width, broadcast_windows)]
-    alignment = ["doc_id", "text_key", "item_id", "n", "width", "distance", "same"]
+    alignment = ["doc_id", "text_key", "item_id", "n", "width", "distance", "kind"]
     is_same = lambda slots: F.forall(slots, lambda s: s["item"] == s["doc"])
     matches = reduce(DataFrame.unionByName, found).withColumn("distance", F.col("at") - F.col("item_at")).drop("at").distinct()
-    # Windows without any change also form runs of their own.
-    both = matches.withColumn("same", F.explode(F.when(is_same("slots"), F.array(F.lit(False), F.lit(True))).otherwise(F.array(F.lit(False)))))
+    # Windows without any change, and those of mostly ordinary words, also form runs of their own:
+    # a slot next to such a run that is filled otherwise doesn't undo it.
+    kinds = F.array(F.lit("any"), F.when(is_same("slots"), "same"), F.when(F.col("ordinary") * 2 >= F.col("width"), "ordinary"))
+    both = matches.withColumn("kind", F.explode(F.array_compact(kinds)))
     place = F.row_number().over(Window.partitionBy(*alignment).orderBy("item_at"))
     runs = (both.withColumn("run", F.col("item_at") - place).groupBy(*alignment, "run")
-            .agg(F.count("*").alias("windows"), F.array_distinct(F.flatten(F.collect_set("slots"))).alias("slots"))
+            .agg(F.count("*").alias("windows"), F.array_distinct(F.flatten(F.collect_set("slots"))).alias("slots"),
+                 (F.sum(1 - F.col("first_slot")) + F.max_by(F.col("ordinary") - 1 + F.col("first_slot"), "item_at")).alias("ordinary"))
             .withColumn("matched_words", F.col("windows") + F.col("width") - 1))
     one_value_each = F.size(F.array_distinct(F.transform("slots", lambda s: s["item"]))) == F.size("slots")
-    return (runs.where(one_value_each & (F.col("matched_words") >= F.least("n", F.lit(least_words))))
+    least = F.least("n", F.lit(least_words))
+    telling = is_same("slots") | (F.col("kind") == "ordinary") | (F.col("ordinary") * 2 >= least)
+    return (runs.where(one_value_each & (F.col("matched_words") >= least) & telling)
             .groupBy("doc_id", "item_id").agg(F.max(F.struct("matched_words", is_same("slots").alias("verbatim"))).alias("longest"))
             .select("doc_id", "item_id", "longest.*"))
 
@@ -110,7 +115,10 @@ def _matches(docs: DataFrame, items: DataFrame, width: int, broadcast_windows: i
     slots = F.transform(here, lambda word: _template(word).isin(NUMBER, UNIT, NAME))
     wanted = stored(_windows(items, "item_id", width)
                     .select("item_id", "window", F.col("at").alias("item_at"), here.alias("item_words"), slots.alias("is_slot"), "plain")
-                    .where((F.col("plain") == 1) | (F.size(F.filter("is_slot", lambda slot: slot)) * 2 <= width))
+                    .withColumns({"ordinary": F.size(F.filter("is_slot", lambda slot: ~slot)),
+                                  "first_slot": F.get("is_slot", F.lit(0)).cast("int")})
+                    # Windows of placeholders alone would match every table of numbers.
+                    .where((F.col("plain") == 1) | (F.col("ordinary") >= min(2, (width + 1) // 2)))
                     .drop("plain")
                     .join(items.select("item_id", "n"), "item_id"), "benchmark-windows")
     parts = max(1, -(-wanted.count() // broadcast_windows))
@@ -120,4 +128,5 @@ def _matches(docs: DataFrame, items: DataFrame, width: int, broadcast_windows: i
         for part in range(parts)))
     pairs = F.arrays_zip(F.col("item_words").alias("item"), here.alias("doc"), F.col("is_slot").alias("is_slot"))
     filled = F.transform(F.filter(pairs, lambda p: p["is_slot"]), lambda p: F.struct(F.lower(p["item"]).alias("item"), F.lower(p["doc"]).alias("doc")))
-    return joined.select("doc_id", "text_key", "item_id", "n", F.lit(width).alias("width"), "at", "item_at", filled.alias("slots"))
+    return joined.select("doc_id", "text_key", "item_id", "n", F.lit(width).alias("width"), "at", "item_at", "ordinary", "first_slot",
+                         filled.alias("slots"))

@@ -32,3 +32,20 @@ def sample_texts(docs: DataFrame, labels: DataFrame, label: str, size: int) -> D
                     .orderBy(F.least("place", F.lit(size // 10 + 1)), "h", label).limit(size).select("doc_id", "h", label), "sample")
     return (docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").where(F.xxhash64("text") == F.col("h"))
             .dropDuplicates(["h", label]).orderBy("h", label).select("text", label))
+
+
+def sample_pieces(rows: DataFrame, column: str, key: str, size: int, chars: int) -> DataFrame:
+    """``size`` of ``rows`` at most, in a fixed order, with a piece of ``column`` instead of the whole text.
+
+    Rows without text are passed over.  The rows whose ``key`` hashes lowest are
+    taken, and of a text longer than ``chars`` characters a piece that begins at
+    a place set by the same hash, so that pieces come from all parts of texts.
+    Only a few more rows than are taken leave the tasks that read them.
+    """
+    filled = rows.where(F.length(column) > 0)
+    order = F.xxhash64(key, F.length(column))
+    # Hashes are spread evenly, so that a share of their range holds that share of the rows.
+    low = filled.where((order.cast("double") / 2.0 ** 64 + 0.5) * filled.count() <= 1.2 * size + 100)
+    start = F.pmod(order, F.greatest(F.lit(1), F.length(column) - chars + 1)).cast("int") + 1
+    pieces = low.withColumns({"order_hash": order, column: F.substr(column, start, F.lit(chars))})
+    return pieces.orderBy("order_hash").limit(size).drop("order_hash")

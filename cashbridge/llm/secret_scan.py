@@ -17,6 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cashbridge.llm.samples import sample_pieces
 from cashbridge.llm.storage import text_slices
 
 #: A keyword, an equals sign or colon, and a value, which has to be long enough.
@@ -77,13 +78,13 @@ def train_randomness_model(docs: DataFrame, sample_docs: int = 2000, samples: in
                            sample_chars: int = 4000) -> RandomnessModel:
     """Fit the models: random strings against words and identifiers of at most ``sample_docs`` texts.
 
-    The texts are those whose ids hash lowest, and of each the first
-    ``sample_chars`` characters; scans always cover whole texts.  Known secrets in them count as
-    random strings; other words of six characters or more are the ordinary ones.
+    The texts are those whose ids hash lowest, and of each a piece of at most
+    ``sample_chars`` characters from any part of it; scans always cover whole
+    texts.  Known secrets in them count as random strings; other words of six
+    characters or more are the ordinary ones.
     """
-    order = F.xxhash64("doc_id", F.length("text"))
-    texts = (docs.where(F.length("text") > 0).select(F.substring("text", 1, sample_chars).alias("text"), order.alias("h"))
-             .orderBy("h").limit(sample_docs).toArrow().column("text").to_pylist())
+    pieces = sample_pieces(docs.select("doc_id", "text"), "text", "doc_id", sample_docs, sample_chars)
+    texts = pieces.select("text").toArrow().column("text").to_pylist()
     secrets, ordinary = random_samples(samples), []
     for text in texts:
         last = 0

@@ -36,6 +36,8 @@ BLOCK_TOKENS = 1 << 18
 #: Lane states stay in [LOW, LOW << 32).
 LOW = np.uint64(1 << 31)
 WORD = np.uint64(32)
+MANIFEST = "file string, first_doc long, tokens long"
+FREQUENCIES = "id long, n long"
 
 
 class FrequencyTable:
@@ -174,21 +176,26 @@ class ArchiveReader:
 
 
 class TokenArchive:
-    """Files of one corpus, their manifest table and the shared frequency table."""
+    """The archive under ``root``: coded files, their ``manifest`` and the shared ``frequencies``, both tables.
 
-    def __init__(self, spark: SparkSession, files: DataFrame, counts: np.ndarray):
-        self.spark, self.files, self.counts = spark, files, counts
+    Files are named relative to ``root``, so that an archive can be copied elsewhere.
+    """
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.root = root
+        self.files = spark.read.schema(MANIFEST).parquet(f"{root}/manifest")
+        self.counts = _counts(spark.read.schema(FREQUENCIES).parquet(f"{root}/frequencies"))
 
     def read(self) -> DataFrame:
         """Decode all files: ``doc_id``, ``start`` (tokens of all documents before it), ``n_tokens``
         and ``ids`` (unsigned 32-bit little-endian)."""
-        counts = self.counts
+        root, counts = self.root, self.counts
 
         def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             table = FrequencyTable(counts)
             for batch in batches:
-                for path, file_start in zip(*(batch.column(c).to_pylist() for c in ("path", "file_start"))):
-                    reader = ArchiveReader(path, table)
+                for file, file_start in zip(*(batch.column(c).to_pylist() for c in ("file", "file_start"))):
+                    reader = ArchiveReader(f"{root}/{file}", table)
                     starts = file_start + np.cumsum(reader.lengths) - reader.lengths
                     for at, lengths, tokens in reader.documents():
                         ends = np.cumsum(lengths) * 4
@@ -224,8 +231,8 @@ def _id_type(tokenizer_path: str, end_id: int) -> np.dtype:
     return np.dtype("<u2" if largest < 1 << 16 else "<u4")
 
 
-def count_tokens(tokenized: DataFrame, kind: np.dtype) -> np.ndarray:
-    """How often each token id occurs in the whole corpus."""
+def count_tokens(tokenized: DataFrame, kind: np.dtype) -> DataFrame:
+    """How often each token id (``id``, ``n``) occurs in the whole corpus."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(1, np.int64)
         for part in text_slices(batches, "ids"):
@@ -235,8 +242,12 @@ def count_tokens(tokenized: DataFrame, kind: np.dtype) -> np.ndarray:
         found = np.flatnonzero(total)
         yield pa.record_batch({"id": found, "n": total[found]})
 
+    return tokenized.select("ids").mapInArrow(count, FREQUENCIES).groupBy("id").agg(F.sum("n").alias("n"))
+
+
+def _counts(frequencies: DataFrame) -> np.ndarray:
     # At most one row per vocabulary entry reaches the driver.
-    rows = tokenized.select("ids").mapInArrow(count, "id long, n long").groupBy("id").agg(F.sum("n").alias("n")).toArrow()
+    rows = frequencies.toArrow()
     ids, n = (rows.column(c).to_numpy() for c in ("id", "n"))
     counts = np.zeros(int(ids.max(initial=0)) + 1, np.int64)
     counts[ids] = n
@@ -250,7 +261,8 @@ def write_token_archive(docs: DataFrame, tokenizer_path: str, end_id: int, root:
     Documents are stored in ascending ``doc_id`` order; rows that repeat an id
     all stay, side by side.  Rows without an id cannot be addressed
     and are left out.  Other columns are not read.  An empty table gives an
-    archive without files.
+    archive without files.  ``TokenArchive(spark, root)`` opens the archive again
+    in any later session; a ``root`` that already holds one is an error.
     """
     spark = docs.sparkSession
     root = root or scratch_path(spark, "token-archive")
@@ -258,21 +270,22 @@ def write_token_archive(docs: DataFrame, tokenizer_path: str, end_id: int, root:
     kind = _id_type(tokenizer_path, end_id)
     # Texts are tokenized once; counting and sorting then work on the ids.
     tokenized = stored(_tokenized(docs, tokenizer_path, end_id), "token-ids", compression="zstd")
-    counts = count_tokens(tokenized, kind)
+    count_tokens(tokenized, kind).coalesce(1).write.parquet(f"{root}/frequencies")
+    counts = _counts(spark.read.schema(FREQUENCIES).parquet(f"{root}/frequencies"))
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         writer, tokens, first = None, 0, None
-        path = f"{root}/ids-{uuid.uuid4().hex}.rans"
+        file = f"ids-{uuid.uuid4().hex}.rans"
         for part in text_slices(batches, "ids"):
             if writer is None:
-                writer, first = ArchiveWriter(path, FrequencyTable(counts)), part.column("doc_id")[0].as_py()
+                writer, first = ArchiveWriter(f"{root}/{file}", FrequencyTable(counts)), part.column("doc_id")[0].as_py()
             ids = np.frombuffer(b"".join(part.column("ids").to_pylist()), kind).astype(np.uint32)
             writer.add(part.column("doc_id").to_numpy(), part.column("n_tokens").to_numpy(), ids)
             tokens += len(ids)
         if writer:
             writer.close()
-            yield pa.record_batch({"path": [path], "first_doc": [first], "tokens": [tokens]})
+            yield pa.record_batch({"file": [file], "first_doc": [first], "tokens": [tokens]})
 
     ordered = tokenized.repartitionByRange("doc_id").sortWithinPartitions("doc_id", "ids")
-    files = stored(ordered.mapInArrow(write, "path string, first_doc long, tokens long"), "token-archive-files")
-    return TokenArchive(spark, files, counts)
+    ordered.mapInArrow(write, MANIFEST).write.parquet(f"{root}/manifest")
+    return TokenArchive(spark, root)

@@ -1,6 +1,6 @@
 """WARC archives whose records are Zstandard frames compressed with a shared dictionary.
 
-A dictionary is built from a bounded sample of the archived payloads.  Every
+A dictionary is built from a bounded sample of the archived records.  Every
 archive file starts with it, in a skippable frame that plain Zstandard readers
 step over, and each record follows as a frame of its own, so one record can be
 read without its neighbours.  A payload that occurs more than once is stored
@@ -14,6 +14,7 @@ import base64
 import hashlib
 import uuid
 from collections.abc import Iterator
+from datetime import datetime, timezone
 from functools import lru_cache
 
 import pyarrow as pa
@@ -21,25 +22,27 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cashbridge.llm.samples import sample_pieces
 from cashbridge.llm.storage import open_input, open_output, scratch_path, stored, text_slices
 
 #: First bytes of the skippable frame that holds the dictionary.
 DICTIONARY_FRAME = b"\x5d\x2a\x4d\x18"
+#: Pages are stored without their response headers, so every response starts with the least that HTTP asks for.
+HTTP_HEAD = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\n\r\n"
+SAME_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 RECORDS = ("page_id long, url string, payload_bytes long, payload_digest string, record_type string, "
            "refers_to long, payload binary")
 
 
-def train_dictionary(payloads: DataFrame, column: str, sample_rows: int, size: int) -> bytes:
-    """A Zstandard dictionary from at most ``sample_rows`` values of ``column``; empty if they are too few.
+def train_dictionary(pages: DataFrame, date: str, sample_rows: int, sample_chars: int, size: int) -> bytes:
+    """A Zstandard dictionary from the records of at most ``sample_rows`` pages; empty if they are too few.
 
-    The sample is the rows that hash lowest, so it is spread over the table
-    and does not depend on how the table is stored.
+    Of a page longer than ``sample_chars`` characters, a piece from any part of it is used.
     """
-    order = F.xxhash64(*payloads.columns)
-    sample = (payloads.where(F.length(column) > 0).select(F.substring(column, 1, 8192).alias("text"), order.alias("h"))
-              .orderBy("h").limit(sample_rows).toArrow().column("text").to_pylist())
+    sample = sample_pieces(pages, "html", "page_id", sample_rows, sample_chars).toArrow().to_pylist()
+    records = {page["html"]: record(page["page_id"], page["url"], page["html"].encode(), None, date) for page in sample}
     try:
-        return zstandard.train_dictionary(size, [s.encode() for s in dict.fromkeys(sample)]).as_bytes()
+        return zstandard.train_dictionary(size, list(records.values())).as_bytes()
     except zstandard.ZstdError:
         return b""
 
@@ -48,18 +51,21 @@ def _header(fields: dict) -> bytes:
     return "".join(["WARC/1.1\r\n", *(f"{k}: {v}\r\n" for k, v in fields.items() if v is not None), "\r\n"]).encode()
 
 
-def record(page_id: int, url: str | None, payload: bytes, digest: str, refers_to: int | None) -> bytes:
-    """One WARC record; a revisit has an empty block."""
-    block = payload if refers_to is None else b""
+def record(page_id: int, url: str | None, payload: bytes, refers_to: int | None, date: str) -> bytes:
+    """One WARC record; a revisit has an empty block.  A page without an address is named by its id."""
+    revisit = refers_to is not None
+    block = b"" if revisit else HTTP_HEAD + payload
     return _header({
-        "WARC-Type": "response" if refers_to is None else "revisit",
+        "WARC-Type": "revisit" if revisit else "response",
         "WARC-Record-ID": f"<urn:page:{page_id}>",
+        "WARC-Date": date,
         # Line breaks would end the header field.
-        "WARC-Target-URI": None if url is None else "".join(url.splitlines()),
-        "WARC-Payload-Digest": f"sha1:{digest}",
+        "WARC-Target-URI": f"urn:page:{page_id}" if url is None else "".join(url.splitlines()),
+        "WARC-Payload-Digest": f"sha1:{base64.b32encode(hashlib.sha1(payload).digest()).decode()}",
         "WARC-Payload-Length": len(payload),
-        "WARC-Refers-To": None if refers_to is None else f"<urn:page:{refers_to}>",
-        "Content-Type": "text/html; charset=utf-8",
+        "WARC-Profile": SAME_PAYLOAD if revisit else None,
+        "WARC-Refers-To": f"<urn:page:{refers_to}>" if revisit else None,
+        "Content-Type": "application/http; msgtype=response",
         "Content-Length": len(block),
     }) + block + b"\r\n\r\n"
 
@@ -69,10 +75,11 @@ def parse_record(data: bytes) -> tuple:
     head, _, rest = data.partition(b"\r\n\r\n")
     fields = dict(line.split(": ", 1) for line in head.decode().split("\r\n")[1:])
     page = lambda name: int(fields[name][len("<urn:page:"):-1]) if name in fields else None
-    payload = rest[:int(fields["Content-Length"])] if fields["WARC-Type"] == "response" else None
+    payload = rest[len(HTTP_HEAD):int(fields["Content-Length"])] if fields["WARC-Type"] == "response" else None
     if payload is not None and base64.b32encode(hashlib.sha1(payload).digest()).decode() != fields["WARC-Payload-Digest"][5:]:
         raise ValueError(f"payload of page {page('WARC-Record-ID')} does not match its digest")
-    return (page("WARC-Record-ID"), fields.get("WARC-Target-URI"), int(fields["WARC-Payload-Length"]),
+    url = fields["WARC-Target-URI"]
+    return (page("WARC-Record-ID"), None if fields["WARC-Record-ID"] == f"<{url}>" else url, int(fields["WARC-Payload-Length"]),
             fields["WARC-Payload-Digest"][5:], fields["WARC-Type"], page("WARC-Refers-To"), payload)
 
 
@@ -101,7 +108,7 @@ def read_records(path: str) -> Iterator[bytes]:
 
 
 def write_warc(pages: DataFrame, root: str | None = None, least_bytes: int = 0,
-               sample_rows: int = 2000, dictionary_bytes: int = 65536) -> DataFrame:
+               sample_rows: int = 2000, sample_chars: int = 8192, dictionary_bytes: int = 65536) -> DataFrame:
     """Archive every row of ``pages`` (``page_id``, ``url``, ``html``) under ``root``.
 
     The payload is ``html`` in UTF-8; null is an empty payload.  Payloads of
@@ -109,14 +116,16 @@ def write_warc(pages: DataFrame, root: str | None = None, least_bytes: int = 0,
     the smallest ``page_id``; rows that repeat that id too stay responses.
     Rows without an id cannot be named in a record and are left out.  Other
     columns are not read.  The dictionary is built from ``sample_rows`` rows
-    at most.  An empty table gives no files.  Returns the manifest: ``path``
+    at most, and from ``sample_chars`` characters of each.  All records carry
+    the time of writing.  An empty table gives no files.  Returns the manifest: ``path``
     and ``records`` per archive file.
     """
     spark = pages.sparkSession
     root = root or scratch_path(spark, "warc")
     pages = pages.select(F.col("page_id").cast("long"), "url", F.coalesce("html", F.lit("")).alias("html"))
     pages = pages.where("page_id IS NOT NULL")
-    dictionary = train_dictionary(pages, "html", sample_rows, dictionary_bytes)
+    date = datetime.now(timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ")
+    dictionary = train_dictionary(pages, date, sample_rows, sample_chars, dictionary_bytes)
     pages = pages.withColumn("digest", F.sha1("html"))
     digests = pages.select("page_id", "digest", F.octet_length("html").alias("bytes"))
     first = (digests.where(F.col("bytes") >= least_bytes).groupBy("digest")
@@ -132,10 +141,9 @@ def write_warc(pages: DataFrame, root: str | None = None, least_bytes: int = 0,
             if stream is None:
                 stream = open_output(path)
                 stream.write(DICTIONARY_FRAME + len(dictionary).to_bytes(4, "little") + dictionary)
-            columns = (part.column(c).to_pylist() for c in ("page_id", "url", "html", "digest", "refers_to"))
-            for page_id, url, html, digest, refers_to in zip(*columns):
-                digest = base64.b32encode(bytes.fromhex(digest)).decode()
-                stream.write(compressor.compress(record(page_id, url, html.encode(), digest, refers_to)))
+            columns = (part.column(c).to_pylist() for c in ("page_id", "url", "html", "refers_to"))
+            for page_id, url, html, refers_to in zip(*columns):
+                stream.write(compressor.compress(record(page_id, url, html.encode(), refers_to, date)))
             records += part.num_rows
         if stream:
             stream.close()

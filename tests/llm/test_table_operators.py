@@ -12,7 +12,7 @@ from cashbridge.llm.components import connected_components
 from cashbridge.llm.decontamination import benchmark_matches
 from cashbridge.llm.near_duplicates import near_duplicate_groups
 from cashbridge.llm.vector_search import top_k_inner_product
-from cashbridge.llm.warc_archive import read_warc, write_warc
+from cashbridge.llm.warc_archive import parse_record, read_warc, record, write_warc
 
 
 def exact_groups(texts, size, percent):
@@ -93,6 +93,18 @@ def test_leaks_with_edits_slots_cases_and_scripts(spark):
     assert found == {(1, 1), (2, 2), (3, 2), (4, 2), (5, 3), (6, 4)}
 
 
+def test_leaks_dense_with_numbers_and_names(spark):
+    # Made-up questions; the second document counts other things in the same form.
+    sold = "On Monday the baker sold Peter {} pies, Mary {} pies, Tom {} pies and Ann {} pies. How many pies is that?"
+    table = " ".join(f"Row {i} {i + 1} {i + 2}" for i in range(300))
+    items = spark.createDataFrame([(1, sold.format(3, 5, 7, 9)), (2, "Sum: " + " ".join(map(str, range(20))))], "item_id long, text string")
+    docs = spark.createDataFrame([
+        (1, sold.format(4, 6, 8, 10).replace("Peter", "Paul").replace("Mary", "Jane")), (2, sold.format(4, 6, 8, 10).replace("pies", "cakes")),
+        (3, table), (4, "so " + " ".join(map(str, range(20)))), (5, " ".join(map(str, range(100, 140))))], "doc_id long, text string")
+    found = {(r.doc_id, r.item_id, r.verbatim) for r in benchmark_matches(docs, items).collect()}
+    assert found == {(1, 1, False), (4, 2, True)}
+
+
 def test_leaks_without_an_id_are_dropped(spark, scratch_dir):
     # A made-up benchmark item.
     item = "how many boats cross the wide river on a calm day in early spring"
@@ -118,6 +130,16 @@ def test_archives_return_every_page(spark):
     assert read_warc(write_warc(pages.where("false"))).count() == 0
 
 
+def test_records_have_the_fields_that_the_format_requires():
+    common = {"WARC-Type", "WARC-Record-ID", "WARC-Date", "Content-Length"}
+    for refers_to, required in ((None, {"WARC-Target-URI"}), (1, {"WARC-Target-URI", "WARC-Profile"})):
+        data = record(2, None, b"<p>", refers_to, "2024-01-02T03:04:05Z")
+        head, block = data.split(b"\r\n\r\n", 1)
+        fields = dict(line.split(": ", 1) for line in head.decode().split("\r\n")[1:])
+        assert common | required <= set(fields) and int(fields["Content-Length"]) + 4 == len(block)
+        assert parse_record(data)[:2] == (2, None) and parse_record(data)[5:] == (refers_to, None if refers_to else b"<p>")
+
+
 @pytest.mark.parametrize("spread", [3, 40])
 def test_search_equals_brute_force(spark, spread):
     # A small spread gives many ties.

@@ -1,13 +1,14 @@
 """Operators on single texts: tokens, packing, secrets, languages, quality and chat formats."""
 
 import os
+import shutil
 
 import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
 from cashbridge.llm import chat_format, language_spans, packing, passage_quality, secret_scan, token_archive
-from cashbridge.llm.samples import sample_texts
+from cashbridge.llm.samples import sample_pieces, sample_texts
 
 FOLDER = os.environ["TOKENIZER_DIR"]
 SCHEMA = "doc_id long, text string, lang string, path string"
@@ -26,8 +27,11 @@ def expected_ids(file, end_id):
     return [np.array(tokenizer.encode(t or "", add_special_tokens=False).ids + [end_id], "<u4") for t in TEXTS]
 
 
-def test_token_archive_returns_all_ids_in_order(spark, docs):
-    rows = sorted(token_archive.write_token_archive(docs, f"{FOLDER}/word_bpe_49k.json", 2).read().collect())
+def test_token_archive_returns_all_ids_in_order(spark, docs, scratch_dir):
+    token_archive.write_token_archive(docs, f"{FOLDER}/word_bpe_49k.json", 2, f"{scratch_dir}/ids")
+    # The copy is opened by its path alone.
+    shutil.copytree(f"{scratch_dir}/ids", f"{scratch_dir}/copy")
+    rows = sorted(token_archive.TokenArchive(spark, f"{scratch_dir}/copy").read().collect())
     start = 0
     for row, (doc_id, ids) in zip(rows, enumerate(expected_ids("word_bpe_49k.json", 2)), strict=True):
         assert (row.doc_id, row.start, row.n_tokens, bytes(row.ids)) == (doc_id, start, len(ids), ids.tobytes())
@@ -101,6 +105,15 @@ def test_rare_languages_and_frequent_texts_in_samples(spark):
     assert sorted(texts) == sorted({text for text, _ in rows})
 
 
+def test_sampled_pieces_come_from_all_parts_of_texts(spark):
+    text = "".join(chr(0x4e00 + i) for i in range(10_000))
+    rows = [(i, text) for i in range(4000)] + [(None, "short"), (1, None), (2, "")]
+    pieces = [r.text for r in sample_pieces(spark.createDataFrame(rows, "doc_id long, text string"), "text", "doc_id", 500, 100).collect()]
+    assert len(pieces) == 500 and all(p in text and len(p) == 100 or p == "short" for p in pieces)
+    starts = np.array([ord(p[0]) - 0x4e00 for p in pieces if p != "short"])
+    assert np.histogram(starts, 5, (0, 9901))[0].min() > 60
+
+
 def test_viterbi_labels_equal_the_best_of_all_labellings():
     from itertools import product
 
