@@ -22,10 +22,15 @@ from cashbridge.llm.storage import stored
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, location: str) -> DataFrame:
-    """Drop documents that the quality classifier rejects; it learns from the labels table."""
+    """Drop documents that the quality classifier rejects; it learns from the labels table.
+
+    Null and empty texts get one score, as empty passages.
+    """
     labels = spark.read.parquet(f"{location}/labels.parquet")
     model = train_quality_model(docs, labels)
-    return score_quality(docs, model).where("quality_score >= 0.5").select(docs.columns)
+    # Whole rows go through as one column, so that none of theirs can clash with the score.
+    scored = score_quality(docs.select("text", F.struct("*").alias("row")), model)
+    return scored.where("quality_score >= 0.5").select("row.*")
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, location: str) -> DataFrame:
@@ -42,7 +47,7 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, location: str) ->
     text_key = F.md5("text")
     matches = benchmark_matches(docs.select(text_key.alias("doc_id"), "text"), spark.read.parquet(f"{location}/benchmark.parquet"))
     leaks = stored(matches.select(F.col("doc_id").alias("leaked")).distinct(), "benchmark-leaks")
-    return docs.join(leaks, text_key == F.col("leaked"), "left_anti").select(docs.columns)
+    return docs.join(leaks, F.md5(docs["text"]) == leaks["leaked"], "left_anti")
 
 
 def redact_credentials(spark: SparkSession, docs: DataFrame, location: str) -> DataFrame:
@@ -54,7 +59,7 @@ def redact_credentials(spark: SparkSession, docs: DataFrame, location: str) -> D
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, location: str) -> DataFrame:
-    """Token ids of all remaining documents in sequences of 1024."""
+    """Token ids of all remaining documents in sequences of 1024; a null or empty text is its end token alone."""
     return pack_documents(docs, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), end_id=0)
 
 
