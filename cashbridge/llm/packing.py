@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cashbridge.llm.storage import text_slices
-from cashbridge.llm.tokenization import shared_encoder
+from cashbridge.llm.tokenization import SLICE_BYTES, shared_encoder
 
 PIECES = pa.schema([
     ("doc_id", pa.int64()), ("start", pa.int64()), ("length", pa.int64()), ("ids", pa.binary()),
@@ -117,7 +117,7 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, end_id: int, capacity:
             return pa.record_batch([pa.array(c, f.type) for c, f in zip(columns, PIECES)], schema=PIECES)
 
         key = 0
-        for part in text_slices(batches):
+        for part in text_slices(batches, max_bytes=SLICE_BYTES):
             ids, lengths = encoder.encode(part.column("text").to_pylist(), end_id)
             raw, at = ids.astype("<u4").tobytes(), 0
             for doc_id, total in zip(part.column("doc_id").to_pylist(), lengths.tolist()):

@@ -28,7 +28,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cashbridge.llm.storage import open_input, open_output, scratch_path, stored, text_slices
-from cashbridge.llm.tokenization import shared_encoder
+from cashbridge.llm.tokenization import SLICE_BYTES, shared_encoder
 
 MAGIC = b"TRA1"
 LANES = 1024
@@ -216,7 +216,7 @@ def _tokenized(docs: DataFrame, tokenizer_path: str, end_id: int) -> DataFrame:
     """``doc_id``, ``n_tokens`` and ``ids``, unsigned and little-endian, in as few bytes as the vocabulary needs."""
     def tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = shared_encoder(tokenizer_path)
-        for part in text_slices(batches):
+        for part in text_slices(batches, max_bytes=SLICE_BYTES):
             ids, lengths = encoder.encode(part.column("text").to_pylist(), end_id)
             data, ends = ids.astype(kind).tobytes(), np.cumsum(lengths) * kind.itemsize
             yield pa.record_batch({"doc_id": part.column("doc_id"), "n_tokens": lengths, "ids": [

@@ -9,6 +9,7 @@ position.  The result equals encoding the whole text.
 
 from __future__ import annotations
 
+import os
 import re
 from functools import lru_cache
 
@@ -18,6 +19,8 @@ from tokenizers import Tokenizer
 #: Stands between pieces that are encoded together.  No other character gives its token.
 MARK = " \x01"
 TOGETHER = 200
+#: Texts are encoded in slices of about this size, since their pieces take many times as much memory.
+SLICE_BYTES = 512 << 10
 _SPACE_RUN = re.compile(r" (?:\s|\Z)")
 _WORD_START = re.compile(r" (?=\S)")
 
@@ -115,4 +118,6 @@ class PieceEncoder:
 @lru_cache(maxsize=2)
 def shared_encoder(path: str) -> PieceEncoder:
     """The encoder of ``path`` for this worker process; later tasks find its pieces known."""
+    # Spark runs a task on every core already; threads of the library would only add memory and waiting.
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     return PieceEncoder(path)
