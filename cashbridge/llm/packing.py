@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cashbridge.llm.storage import text_slices
-from cashbridge.llm.tokenization import SLICE_BYTES, shared_encoder
+from cashbridge.llm.tokenization import SLICE_BYTES, PieceEncoder
 
 PIECES = pa.schema([
     ("doc_id", pa.int64()), ("start", pa.int64()), ("length", pa.int64()), ("ids", pa.binary()),
@@ -92,7 +92,7 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, end_id: int, capacity:
         raise ValueError("capacity must be a power of two")
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = shared_encoder(tokenizer_path)
+        encoder = PieceEncoder(tokenizer_path)
         packer, sequences, waiting = LevelPacker(capacity), 0, {}
         rows: list[tuple] = []
         size = 0

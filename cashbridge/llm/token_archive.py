@@ -28,7 +28,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cashbridge.llm.storage import open_input, open_output, scratch_path, stored, text_slices
-from cashbridge.llm.tokenization import SLICE_BYTES, shared_encoder
+from cashbridge.llm.tokenization import SLICE_BYTES, PieceEncoder, shared_tokenizer
 
 MAGIC = b"TRA1"
 LANES = 1024
@@ -215,7 +215,7 @@ class TokenArchive:
 def _tokenized(docs: DataFrame, tokenizer_path: str, end_id: int) -> DataFrame:
     """``doc_id``, ``n_tokens`` and ``ids``, unsigned and little-endian, in as few bytes as the vocabulary needs."""
     def tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = shared_encoder(tokenizer_path)
+        encoder = PieceEncoder(tokenizer_path)
         for part in text_slices(batches, max_bytes=SLICE_BYTES):
             ids, lengths = encoder.encode(part.column("text").to_pylist(), end_id)
             data, ends = ids.astype(kind).tobytes(), np.cumsum(lengths) * kind.itemsize
@@ -227,7 +227,7 @@ def _tokenized(docs: DataFrame, tokenizer_path: str, end_id: int) -> DataFrame:
 
 
 def _id_type(tokenizer_path: str, end_id: int) -> np.dtype:
-    largest = max(shared_encoder(tokenizer_path).tokenizer.get_vocab_size() - 1, end_id)
+    largest = max(shared_tokenizer(tokenizer_path).get_vocab_size() - 1, end_id)
     return np.dtype("<u2" if largest < 1 << 16 else "<u4")
 
 

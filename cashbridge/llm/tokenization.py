@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import os
 import re
+import weakref
 from functools import lru_cache
 
 import numpy as np
@@ -30,7 +31,8 @@ class _Positions(dict):
 
     def __init__(self, encoder: "PieceEncoder", prefix: str):
         super().__init__()
-        self.encoder, self.prefix = encoder, prefix
+        # Without a strong reference the whole encoder goes as soon as its task is done with it.
+        self.encoder, self.prefix = weakref.proxy(encoder), prefix
 
     def __missing__(self, piece: str) -> int:
         position = self[piece] = self.encoder.known + len(self.encoder.queue)
@@ -41,12 +43,15 @@ class _Positions(dict):
 class PieceEncoder:
     """Encodes lists of texts; remembers about ``max_pieces`` pieces.
 
+    Each task makes its own, so that a worker process holds no pieces while it
+    does other work.
+
     When the table is full the half that was seen first stays: frequent words
     come early in any text.
     """
 
     def __init__(self, path: str, max_pieces: int = 1_000_000):
-        self.tokenizer = Tokenizer.from_file(path)
+        self.tokenizer = shared_tokenizer(path)
         self.max_pieces = max_pieces
         self.mark = self.tokenizer.encode(MARK, add_special_tokens=False).ids
         self.known, self.queue = 0, []
@@ -116,8 +121,8 @@ class PieceEncoder:
 
 
 @lru_cache(maxsize=2)
-def shared_encoder(path: str) -> PieceEncoder:
-    """The encoder of ``path`` for this worker process; later tasks find its pieces known."""
+def shared_tokenizer(path: str) -> Tokenizer:
+    """The vocabulary of ``path``, loaded once by each worker process."""
     # Spark runs a task on every core already; threads of the library would only add memory and waiting.
     os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-    return PieceEncoder(path)
+    return Tokenizer.from_file(path)
