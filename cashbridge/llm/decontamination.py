@@ -113,6 +113,10 @@ def _matches(docs: DataFrame, items: DataFrame, width: int, broadcast_windows: i
     """Windows of ``docs`` that occur in ``items``, with the values in their slots."""
     here = F.slice("words", F.col("at") + 1, width)
     slots = F.transform(here, lambda word: _template(word).isin(NUMBER, UNIT, NAME))
+    # A task holds all matches of a text at once, so each keeps its own words only, not the whole text.
+    # The generator of one row keeps the cut next to the join.
+    own_words = lambda matches: matches.select("doc_id", "text_key", "item_id", "n", "at", "item_at", "ordinary", "first_slot", "item_words",
+                                               "is_slot", F.explode(F.array(here)).alias("doc_words"))
     wanted = stored(_windows(items, "item_id", width)
                     .select("item_id", "window", F.col("at").alias("item_at"), here.alias("item_words"), slots.alias("is_slot"), "plain")
                     .withColumns({"ordinary": F.size(F.filter("is_slot", lambda slot: ~slot)),
@@ -124,9 +128,9 @@ def _matches(docs: DataFrame, items: DataFrame, width: int, broadcast_windows: i
     parts = max(1, -(-wanted.count() // broadcast_windows))
     windows = _windows(docs, "doc_id", width)
     joined = reduce(DataFrame.unionByName, (
-        windows.join(F.broadcast(wanted if parts == 1 else wanted.where(F.pmod("window", F.lit(parts)) == part)), "window")
+        own_words(windows.join(F.broadcast(wanted if parts == 1 else wanted.where(F.pmod("window", F.lit(parts)) == part)), "window"))
         for part in range(parts)))
-    pairs = F.arrays_zip(F.col("item_words").alias("item"), here.alias("doc"), F.col("is_slot").alias("is_slot"))
+    pairs = F.arrays_zip(F.col("item_words").alias("item"), F.col("doc_words").alias("doc"), F.col("is_slot").alias("is_slot"))
     filled = F.transform(F.filter(pairs, lambda p: p["is_slot"]), lambda p: F.struct(F.lower(p["item"]).alias("item"), F.lower(p["doc"]).alias("doc")))
     return joined.select("doc_id", "text_key", "item_id", "n", F.lit(width).alias("width"), "at", "item_at", "ordinary", "first_slot",
                          filled.alias("slots"))

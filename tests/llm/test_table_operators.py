@@ -80,6 +80,13 @@ def test_leaks_with_other_numbers_and_names(spark):
     assert benchmark_matches(docs, items.where("false")).count() == 0
 
 
+def test_long_text_with_thousands_of_matches_fits_in_memory(spark):
+    item = "a farmer keeps many brown hens in old wooden sheds behind that quiet river mill near town"
+    docs = spark.createDataFrame([(1, " ".join([item] * 2000))], "doc_id long, text string")
+    items = spark.createDataFrame([(7, item)], "item_id long, text string")
+    assert [tuple(r) for r in benchmark_matches(docs, items).collect()] == [(1, 7, 17, True)]
+
+
 def test_leaks_with_edits_slots_cases_and_scripts(spark):
     # Made-up benchmark items and copies of them.
     farm = "The farmer sold 12 cows at the old market near the river before noon and later bought back 12 of them"
