@@ -13,15 +13,25 @@ from pyspark.sql.types import LongType, StringType
 from cashbridge.sources.sinks import publish_table, storage_root
 
 
-def _collisions(rows: DataFrame, column_sets: list[tuple[str, ...]]) -> dict[tuple[str, ...], int]:
-    """For each column set, the number of rows that agree in it with another row; one pass for all sets."""
+def _hashed(rows: DataFrame, column_sets: list[tuple[str, ...]]) -> DataFrame:
+    """One row per row and column set: the set's place in the list (``columns``) and a hash of the row's ``values`` in it.
+
+    Most sets give nearly every row a hash of its own, and all of them are
+    shuffled.  128 bits in binary are enough to tell any number of rows apart.
+    """
     # NULL and text need marks, or ('a', NULL) and (NULL, 'a') would look alike.
     value = lambda c: F.coalesce(F.concat(F.lit("="), F.col(c).cast("string")), F.lit("-"))
-    keys = F.array(*(F.struct(F.lit(i).alias("columns"), F.sha2(F.to_json(F.array(*map(value, chosen))), 256).alias("values"))
-                     for i, chosen in enumerate(column_sets)))
+    short_hash = lambda text: F.unhex(F.substring(F.sha2(text, 256), 1, 32))
+    return rows.select(F.inline(F.array(*(
+        F.struct(F.lit(i).alias("columns"), short_hash(F.to_json(F.array(*map(value, chosen)))).alias("values"))
+        for i, chosen in enumerate(column_sets)))))
+
+
+def _collisions(rows: DataFrame, column_sets: list[tuple[str, ...]]) -> dict[tuple[str, ...], int]:
+    """For each column set, the number of rows that agree in it with another row; one pass for all sets."""
     found = (
-        rows.select(F.explode(keys).alias("key")).groupBy("key").count().where("count > 1")
-        .groupBy("key.columns").agg(F.sum("count").alias("rows")).collect()
+        _hashed(rows, column_sets).groupBy("columns", "values").count().where("count > 1")
+        .groupBy("columns").agg(F.sum("count").alias("rows")).collect()
     )
     counts = {column_sets[r["columns"]]: r["rows"] for r in found}
     return {chosen: counts.get(chosen, 0) for chosen in column_sets}

@@ -9,7 +9,7 @@ from cashbridge import jobs
 from cashbridge.operators.charged import charged_orders
 from cashbridge.plans.build import Reconciliation
 from cashbridge.plans.deductions import deduction_rule_shares, leakage_drivers
-from cashbridge.plans.key_discovery import feed_keys
+from cashbridge.plans.key_discovery import _hashed, feed_keys
 from cashbridge.plans.recovery import order_paths, recovery_time_curve
 from tests.conftest import data_folder
 from tests.fixture import fixture_feeds, m
@@ -114,6 +114,13 @@ def test_keys_equal_a_search_of_all_column_sets(spark):
     assert feed_keys(table.limit(0)) == []
 
 
+def test_key_search_shuffles_short_hashes(spark):
+    rows = spark.createDataFrame([("a" * 100, None), (None, "a" * 100)], "one string, two string")
+    found = _hashed(rows, [("one",), ("one", "two")]).collect()
+    assert {len(r["values"]) for r in found} == {16}
+    assert len({tuple(r) for r in found}) == 4
+
+
 def all_keys(rows, names, share):
     keys = {}
     for size in range(1, len(names) + 1):
