@@ -9,7 +9,9 @@ a model never sees the period it scores.
 
 from __future__ import annotations
 
-from pyspark.ml import Pipeline
+import uuid
+
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import GBTClassifier, LogisticRegression
 from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
@@ -18,12 +20,14 @@ from pyspark.sql import functions as F
 
 from cashbridge.operators.attempts import attempt_counts
 from cashbridge.operators.sessions import attempt_position
+from cashbridge.sources.sinks import publish_table, storage_root
 
 TRAIN_BEFORE = "2025-07-01"
 SCORE_UNTIL = "2025-09-30"
 
 
-def _pipeline(categorical: list[str], numeric: list[str], label: str = "label", model=None) -> Pipeline:
+def _fit(train: DataFrame, categorical: list[str], numeric: list[str], model) -> PipelineModel:
+    """Encode the columns of ``train`` and fit ``model`` on them."""
     indexers = [
         StringIndexer(inputCol=c, outputCol=f"{c}__idx", handleInvalid="keep") for c in categorical
     ]
@@ -37,9 +41,13 @@ def _pipeline(categorical: list[str], numeric: list[str], label: str = "label",
         outputCol="features",
         handleInvalid="keep",
     )
-    if model is None:
-        model = LogisticRegression(featuresCol="features", labelCol=label, maxIter=50, regParam=0.001)
-    return Pipeline(stages=[*indexers, encoder, assembler, model])
+    encoding = Pipeline(stages=[*indexers, encoder, assembler]).fit(train)
+    return PipelineModel(stages=[encoding, model.fit(encoding.transform(train))])
+
+
+def _stored(features: DataFrame, name: str) -> DataFrame:
+    """The table of features, built once: encoding, training and scoring each read it again."""
+    return publish_table(features, storage_root(features.sparkSession, "work", uuid.uuid4().hex), name)
 
 
 def _probability(scored: DataFrame) -> F.Column:
@@ -115,7 +123,7 @@ def refund_propensity_model(
         .distinct()
         .withColumn("label", F.lit(1.0))
     )
-    labelled = features.join(refunded, "order_id", "left").fillna({"label": 0.0})
+    labelled = _stored(features.join(refunded, "order_id", "left").fillna({"label": 0.0}), "refund_features")
     day = F.to_date("paid_at")
     train = labelled.where(day < F.lit(train_before).cast("date"))
     score = labelled.where(
@@ -125,7 +133,7 @@ def refund_propensity_model(
     # is refunded far more often than either alone suggests); the seed fixes the
     # result.
     trees = GBTClassifier(featuresCol="features", labelCol="label", maxIter=30, maxDepth=4, seed=7)
-    model = _pipeline(REFUND_CATEGORIES, REFUND_NUMERIC, model=trees).fit(train)
+    model = _fit(train, REFUND_CATEGORIES, REFUND_NUMERIC, trees)
     scored = model.transform(score)
     return scored.select("order_id", _probability(scored).alias("refund_probability"))
 
@@ -160,11 +168,12 @@ def payment_failure_features(payments: DataFrame) -> DataFrame:
 
 def payment_failure_model(payments: DataFrame, train_before: str = TRAIN_BEFORE) -> DataFrame:
     """Probability that a payment attempt fails; trained before ``train_before``, scored after."""
-    features = payment_failure_features(payments)
+    features = _stored(payment_failure_features(payments), "payment_features")
     cut = F.lit(train_before).cast("timestamp_ntz")
     train = features.where(F.col("attempted_at") < cut)
     score = features.where(F.col("attempted_at") >= cut)
-    model = _pipeline(FAILURE_CATEGORIES, FAILURE_NUMERIC).fit(train)
+    regression = LogisticRegression(featuresCol="features", labelCol="label", maxIter=50, regParam=0.001)
+    model = _fit(train, FAILURE_CATEGORIES, FAILURE_NUMERIC, regression)
     scored = model.transform(score)
     return scored.select("payment_id", _probability(scored).alias("failure_probability"))
 

@@ -11,6 +11,7 @@ from cashbridge.operators.sampling import audit_sample_orders
 from cashbridge.plans import estimates, models
 from cashbridge.plans.build import Reconciliation
 from tests.conftest import data_folder
+from tests.fixture import fixture_feeds
 
 
 def test_distinct_customers_within_tolerance(spark):
@@ -121,6 +122,11 @@ def test_models_beat_baselines_on_held_out_data(spark):
     assert loss <= base
 
 
+def test_features_are_built_once_and_not_again_for_scoring(spark):
+    scored = models.payment_failure_model(Reconciliation.from_raw(fixture_feeds(spark)).payments, "2025-01-20")
+    assert "Exchange" not in scored._jdf.queryExecution().executedPlan().toString()
+
+
 def test_cash_anomalies_flag_an_injected_spike(spark):
     r = Reconciliation.from_location(spark, data_folder("sf0.01"))
     spike = r.settlements.where("processed_at IS NOT NULL AND currency = 'USD'").limit(1).select(
