@@ -24,10 +24,16 @@ from cashbridge.sources.sinks import publish_table, storage_root
 
 TRAIN_BEFORE = "2025-07-01"
 SCORE_UNTIL = "2025-09-30"
+#: Rows that one task holds in memory during training.
+ROWS_PER_TASK = 250_000
 
 
-def _fit(train: DataFrame, categorical: list[str], numeric: list[str], model) -> PipelineModel:
-    """Encode the columns of ``train`` and fit ``model`` on them."""
+def _fit(train: DataFrame, key: str, categorical: list[str], numeric: list[str], model) -> PipelineModel:
+    """Encode the columns of ``train`` and fit ``model`` on them.
+
+    Every task keeps its encoded rows for all passes of the training, so rows
+    are dealt out by ``key``, at most about ``ROWS_PER_TASK`` to each.
+    """
     indexers = [
         StringIndexer(inputCol=c, outputCol=f"{c}__idx", handleInvalid="keep") for c in categorical
     ]
@@ -42,7 +48,9 @@ def _fit(train: DataFrame, categorical: list[str], numeric: list[str], model) ->
         handleInvalid="keep",
     )
     encoding = Pipeline(stages=[*indexers, encoder, assembler]).fit(train)
-    return PipelineModel(stages=[encoding, model.fit(encoding.transform(train))])
+    tasks = max(train.sparkSession.sparkContext.defaultParallelism, -(-train.count() // ROWS_PER_TASK))
+    dealt = train.select(key, "label", *categorical, *numeric).repartition(tasks, key)
+    return PipelineModel(stages=[encoding, model.fit(encoding.transform(dealt))])
 
 
 def _stored(features: DataFrame, name: str) -> DataFrame:
@@ -133,7 +141,7 @@ def refund_propensity_model(
     # is refunded far more often than either alone suggests); the seed fixes the
     # result.
     trees = GBTClassifier(featuresCol="features", labelCol="label", maxIter=30, maxDepth=4, seed=7)
-    model = _fit(train, REFUND_CATEGORIES, REFUND_NUMERIC, trees)
+    model = _fit(train, "order_id", REFUND_CATEGORIES, REFUND_NUMERIC, trees)
     scored = model.transform(score)
     return scored.select("order_id", _probability(scored).alias("refund_probability"))
 
@@ -173,7 +181,7 @@ def payment_failure_model(payments: DataFrame, train_before: str = TRAIN_BEFORE)
     train = features.where(F.col("attempted_at") < cut)
     score = features.where(F.col("attempted_at") >= cut)
     regression = LogisticRegression(featuresCol="features", labelCol="label", maxIter=50, regParam=0.001)
-    model = _fit(train, FAILURE_CATEGORIES, FAILURE_NUMERIC, regression)
+    model = _fit(train, "payment_id", FAILURE_CATEGORIES, FAILURE_NUMERIC, regression)
     scored = model.transform(score)
     return scored.select("payment_id", _probability(scored).alias("failure_probability"))
 

@@ -127,6 +127,17 @@ def test_features_are_built_once_and_not_again_for_scoring(spark):
     assert "Exchange" not in scored._jdf.queryExecution().executedPlan().toString()
 
 
+def test_training_deals_out_rows_by_their_number(spark, monkeypatch):
+    class Recorder:
+        def fit(self, rows):
+            self.sizes = [r["count"] for r in rows.groupBy(F.spark_partition_id()).count().collect()]
+
+    monkeypatch.setattr(models, "ROWS_PER_TASK", 100)
+    train = spark.range(0, 5000, 1, 1).select("id", F.lit(1.0).alias("label"), F.lit("a").alias("kind"), F.rand(1).alias("x"))
+    models._fit(train, "id", ["kind"], ["x"], recorder := Recorder())
+    assert sum(recorder.sizes) == 5000 and max(recorder.sizes) < 200
+
+
 def test_cash_anomalies_flag_an_injected_spike(spark):
     r = Reconciliation.from_location(spark, data_folder("sf0.01"))
     spike = r.settlements.where("processed_at IS NOT NULL AND currency = 'USD'").limit(1).select(
