@@ -63,12 +63,8 @@ class IncrementalLedger:
             for feed in FEED_TABLES
         }
         rebuilt = Reconciliation.from_raw(RawFeeds(**history)).ledger
-        rebuilt = self.ledger.with_bucket(rebuilt)
-        stored = self.ledger.read_buckets(buckets)
-        if stored is not None:
-            kept = stored.join(orders, "order_id", "left_anti").select(rebuilt.columns)
-            rebuilt = kept.unionByName(rebuilt)
-        self.ledger.replace_buckets(rebuilt, f"ledger-{batch_id}")
+        # An order in the stored ledger has its order row in the history, so it is always rebuilt when touched.
+        self.ledger.replace_keys(self.ledger.with_bucket(rebuilt), buckets, f"ledger-{batch_id}")
 
     def current(self) -> DataFrame:
         """The stored ledger, without its storage bucket."""

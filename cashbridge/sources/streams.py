@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -134,13 +134,29 @@ class BucketedTable:
 
     def replace_buckets(self, df: DataFrame, batch_id: str) -> str:
         """Add a version replacing every bucket present in ``df`` (which has a ``bucket`` column)."""
+        return self._add_version(df.repartition("bucket"), batch_id)
+
+    def replace_keys(self, df: DataFrame, buckets: list[int], batch_id: str) -> str:
+        """Add a version of ``buckets`` in which each key of ``df`` has the rows of ``df`` only, and other keys stay.
+
+        Stored and new rows meet in the shuffle that deals them to their
+        buckets, so the stored table is shuffled once.
+        """
+        stored = self.read_buckets(buckets)
+        if stored is None:
+            return self.replace_buckets(df, batch_id)
+        both = df.withColumn("_new", F.lit(1)).unionByName(stored.select(*df.columns, F.lit(0).alias("_new")))
+        newest = F.max("_new").over(Window.partitionBy("bucket", self.key))
+        kept = both.repartition("bucket").withColumn("_newest", newest).where("_new = _newest")
+        return self._add_version(kept.drop("_new", "_newest"), batch_id)
+
+    def _add_version(self, df: DataFrame, batch_id: str) -> str:
         version = f"{self._next_number()}-{uuid.uuid4().hex[:8]}-{batch_id}"
         (
             df.withColumn("version", F.lit(version))
-            .repartition("bucket")
             .write.mode("append")
             .partitionBy("bucket", "version")
-            .parquet(self.data_path)
+            .parquet(self.data_path, compression="zstd")
         )
         touch(self.spark, f"{self.root}/commits/{version}")
         return version
@@ -179,7 +195,7 @@ class FeedHistory:
             .repartition("bucket")
             .write.mode("append")
             .partitionBy("bucket", "version")
-            .parquet(f"{self.root}/{feed}")
+            .parquet(f"{self.root}/{feed}", compression="zstd")
         )
 
     def mark_applied(self, batch_id: str, version: str) -> None:

@@ -1,6 +1,7 @@
 """Streams, incremental merges, run history and published runs agree with the batch rules."""
 
 import os
+import uuid
 
 from pyspark.sql import functions as F
 
@@ -10,8 +11,9 @@ from cashbridge.plans.history import LedgerHistory, merge_history, order_states
 from cashbridge.plans.incremental import IncrementalLedger
 from cashbridge.plans.nightly import reconcile_revenue_run
 from cashbridge.sources.feeds import RAW_PAYMENTS, RawFeeds
-from cashbridge.sources.sinks import TableStore
+from cashbridge.sources.sinks import TableStore, storage_root
 from cashbridge.sources.staging import stage_payments
+from cashbridge.sources.streams import BucketedTable
 from cashbridge.streaming.gateway import (
     failure_rate_sliding_stream,
     hourly_cash,
@@ -176,3 +178,16 @@ def test_retry_sessions_stream_matches_batch_with_boundary_gaps(spark, scratch_d
     assert rows(result) == rows(batch)
     mine = sorted((r["session_start"], r["attempts"]) for r in batch.where("order_id = 500").collect())
     assert mine == [(base, 4), (base + 70 * minute + dt.timedelta(microseconds=1), 1)]
+
+
+def test_replaced_keys_meet_stored_rows_in_one_shuffle(spark, monkeypatch):
+    table = BucketedTable(spark, storage_root(spark, "replaced_keys", uuid.uuid4().hex), "id", 3)
+    rows = lambda *values: table.with_bucket(spark.createDataFrame(values, "id long, value string"))
+    table.replace_keys(rows((1, "a"), (1, "b"), (2, "c"), (3, "d"), (None, "e")), [0, 1, 2], "first")
+    plans = []
+    write = table._add_version
+    monkeypatch.setattr(table, "_add_version", lambda df, batch: (plans.append(df._jdf.queryExecution().executedPlan().toString()), write(df, batch)))
+    table.replace_keys(rows((1, "x"), (2, "y"), (2, "z")), [0, 1, 2], "second")
+    found = sorted((r.id or 0, r.value) for r in table.read().collect())
+    assert found == [(0, "e"), (1, "x"), (2, "y"), (2, "z"), (3, "d")]
+    assert plans[0].count("Exchange") == 1
