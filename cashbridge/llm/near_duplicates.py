@@ -27,7 +27,6 @@ from __future__ import annotations
 
 import zlib
 from collections.abc import Iterator
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -38,7 +37,7 @@ from pyspark.sql import functions as F
 
 from cashbridge.llm.components import connected_components
 from cashbridge.llm.repeats import find_repeats
-from cashbridge.llm.storage import scratch_path, stored, stored_batches, text_slices
+from cashbridge.llm.storage import forget_table, frees_memory, kept_table, scratch_path, stored, stored_batches, text_slices
 
 #: One byte of each of so many hash functions makes a signature.
 HASHES = 128
@@ -51,14 +50,18 @@ DEPTHS = (2, 3, 4, 6)
 BLOCK_ROWS = 40_000
 #: Shingles are counted by the first 24 bits of their hash.
 BUCKETS, BUCKET_SHIFT = 1 << 24, np.uint64(40)
+#: Words whose hashes a task keeps.
+MOST_WORDS = 100_000
 _rng = np.random.default_rng(11)
 FACTORS = _rng.integers(1, 1 << 63, HASHES, np.uint64) * np.uint64(2) + np.uint64(1)
 OFFSETS = _rng.integers(0, 1 << 63, HASHES, np.uint64)
 
 
 class _WordHashes(dict):
+    """Hashes of the latest words.  Hashing a word again costs little, so few are kept."""
+
     def __missing__(self, word: bytes) -> int:
-        if len(self) > 1_000_000:
+        if len(self) >= MOST_WORDS:
             self.clear()
         value = self[word] = xxhash.xxh3_64_intdigest(word)
         return value
@@ -98,6 +101,7 @@ def _count_shingles(docs: DataFrame, size: int) -> str:
 
     They only decide the order of shingles.  Every order gives the same links, a good one sooner.
     """
+    @frees_memory
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         word_hashes, counts = _WordHashes(), np.zeros(BUCKETS, np.uint32)
         for part in text_slices(batches):
@@ -121,7 +125,6 @@ def _count_shingles(docs: DataFrame, size: int) -> str:
     return path
 
 
-@lru_cache(maxsize=1)
 def _load_counts(path: str) -> np.ndarray:
     counts = np.zeros((BUCKETS >> 16, 1 << 16), np.uint16)
     for batch in stored_batches(path):
@@ -139,8 +142,9 @@ def rarest(shingles: np.ndarray, percent: int, counts: np.ndarray) -> np.ndarray
 def _signatures(docs: DataFrame, size: int, percent: int) -> DataFrame:
     counts_path = _count_shingles(docs, size)
 
+    @frees_memory
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        word_hashes, counts = _WordHashes(), _load_counts(counts_path)
+        word_hashes, counts = _WordHashes(), kept_table(counts_path, lambda: _load_counts(counts_path))
         for part in text_slices(batches):
             sets = [shingle_set(text, size, word_hashes) for text in part.column("text").to_pylist()]
             yield pa.record_batch({
@@ -161,7 +165,9 @@ def _hub_links(keys: np.ndarray, members: np.ndarray, floor: int, sure: int) ->
     """(hub, its candidates) of one crowded region; further hubs serve those that the first ones leave."""
     while len(members) > NEIGHBOURS:
         own = keys[members]
-        values = np.bincount((own + np.arange(HASHES) * 256).ravel(), minlength=HASHES * 256).reshape(HASHES, 256)
+        # In parts, since the numbers of the places take eight times the memory of the keys.
+        values = sum(np.bincount((own[at:at + 4096] + np.arange(HASHES) * 256).ravel(), minlength=HASHES * 256)
+                     for at in range(0, len(own), 4096)).reshape(HASHES, 256)
         typical = np.argsort(-_agreement(own, values.argmax(axis=1).astype(np.uint8)), kind="stable")[:HUBS]
         served = np.zeros(len(members), bool)
         served[typical] = True
@@ -220,6 +226,7 @@ def _candidates(forest: DataFrame, floor: int, sure: int) -> DataFrame:
             pa.array(none + [keys[h].tobytes() for h in hubs], pa.binary()),
         ], schema=schema)
 
+    @frees_memory
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, rows = [], 0
         arrays = lambda b: (b.column("tree").to_numpy(), b.column("doc_id").to_numpy(),
@@ -265,8 +272,9 @@ def _meet_hubs(hubs: DataFrame, floor: int) -> DataFrame:
 
 def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The ``pairs`` whose full sets have a Jaccard similarity of ``percent`` or more."""
+    @frees_memory
     def confirm(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in text_slices(batches, "set_a"):
             near = []
             for x, y in zip(batch.column("set_a").to_pylist(), batch.column("set_b").to_pylist()):
                 x, y = np.frombuffer(x, np.uint64), np.frombuffer(y, np.uint64)
@@ -280,7 +288,10 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
 
 
 def _shingles_of(docs: DataFrame, ids: DataFrame, size: int, broadcast_ids: int) -> DataFrame:
+    @frees_memory
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # Counts and repeats have served by now.
+        forget_table()
         word_hashes = _WordHashes()
         for part in text_slices(batches):
             sets = [shingle_set(t, size, word_hashes).tobytes() for t in part.column("text").to_pylist()]
@@ -297,6 +308,7 @@ def _repeated_places(rare: DataFrame) -> DataFrame:
     size = rare.agg(F.sum(F.size("rarest").cast("long"))).first()[0] or 0
     repeats = find_repeats(rare, flat, size)
 
+    @frees_memory
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             sizes = pc.list_value_length(batch.column("rarest")).to_numpy()

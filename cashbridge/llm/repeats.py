@@ -11,18 +11,18 @@ from __future__ import annotations
 import zlib
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from cashbridge.llm.storage import scratch_path, stored_batches
+from cashbridge.llm.storage import frees_memory, kept_table, scratch_path, stored_batches
 
 BITS_PER_HASH = 16
 #: The filter is cut into segments of so many bits, combined one by one.
 SEGMENT = 1 << 20
 #: At most 256 MB are held by a task.  Beyond 130 million hashes more of them pass by chance.
+#: Places in the filter have to fit in 32 bits.
 MOST_SEGMENTS = 2048
 #: Marks that a task collects before it hands them on.
 MARKS_AT_ONCE = 1 << 22
@@ -31,7 +31,7 @@ MARKS_AT_ONCE = 1 << 22
 def _places(hashes: np.ndarray, bits: int) -> np.ndarray:
     """Two places in the filter for each 64-bit hash."""
     other = (hashes ^ (hashes >> np.uint64(32))) * np.uint64(0x9E3779B97F4A7C15)
-    return np.stack([hashes % np.uint64(bits), (other >> np.uint64(16)) % np.uint64(bits)], axis=1).astype(np.int64)
+    return np.stack([hashes % np.uint64(bits), (other >> np.uint64(16)) % np.uint64(bits)], axis=1).astype(np.uint32)
 
 
 def _bitmap(places: np.ndarray) -> bytes:
@@ -51,9 +51,8 @@ def _combine(parts: pa.Table) -> pa.Table:
     return pa.table({"segment": parts.column("segment")[:1], "again": pa.array([zlib.compress(again.tobytes(), 1)], pa.binary())})
 
 
-@lru_cache(maxsize=1)
 def _load(path: str, bits: int) -> np.ndarray:
-    """The whole filter as packed bits, read by each worker once."""
+    """The whole filter as packed bits."""
     found = np.zeros((bits // SEGMENT, SEGMENT // 8), np.uint8)
     for batch in stored_batches(path):
         for segment, again in zip(batch.column("segment").to_pylist(), batch.column("again").to_pylist()):
@@ -71,7 +70,7 @@ class RepeatFilter:
     def may_repeat(self, hashes: np.ndarray) -> np.ndarray:
         """False for hashes that certainly occur once."""
         places = _places(hashes, self.bits)
-        again = _load(self.path, self.bits)
+        again = kept_table(self.path, lambda: _load(self.path, self.bits))
         return ((again[places >> 3] >> (7 - (places & 7)).astype(np.uint8)) & 1).all(axis=1)
 
 
@@ -80,6 +79,7 @@ def find_repeats(rows: DataFrame, hashes_of: Callable[[pa.RecordBatch], np.ndarr
     bits = SEGMENT * min(MOST_SEGMENTS, max(1, -(-BITS_PER_HASH * count // SEGMENT)))
     path = scratch_path(rows.sparkSession, "repeated-hashes")
 
+    @frees_memory
     def mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held = []
 
@@ -89,7 +89,7 @@ def find_repeats(rows: DataFrame, hashes_of: Callable[[pa.RecordBatch], np.ndarr
             numbers, starts = np.unique(places // SEGMENT, return_index=True)
             once = [_bitmap(p % SEGMENT) for p in np.split(places, starts[1:])]
             again = [_bitmap(p[t > 1] % SEGMENT) for p, t in zip(np.split(places, starts[1:]), np.split(times, starts[1:]))]
-            return pa.record_batch({"segment": numbers, "seen": pa.array(once, pa.binary()), "again": pa.array(again, pa.binary())})
+            return pa.record_batch({"segment": numbers.astype(np.int64), "seen": pa.array(once, pa.binary()), "again": pa.array(again, pa.binary())})
 
         for batch in batches:
             held.append(_places(hashes_of(batch), bits).ravel())

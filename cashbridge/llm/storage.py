@@ -8,9 +8,12 @@ count, so a task that is lost and rerun leaves at most an unreferenced file.
 
 from __future__ import annotations
 
+import ctypes
 import posixpath
 import uuid
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Hashable, Iterable, Iterator
+from functools import wraps
+from typing import Any
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -53,6 +56,40 @@ def stored_batches(path: str) -> Iterator[pa.RecordBatch]:
     return pads.dataset(inner, filesystem=filesystem, format="parquet").to_batches()
 
 
+_kept: dict[Hashable, Any] = {}
+
+
+def kept_table(key: Hashable, make: Callable[[], Any]) -> Any:
+    """The one large table that a worker process keeps from task to task; asking for another one frees it first."""
+    if key not in _kept:
+        _kept.clear()
+        _kept[key] = make()
+    return _kept[key]
+
+
+def forget_table() -> None:
+    """Free what ``kept_table`` keeps in this process."""
+    _kept.clear()
+
+
+def release_memory() -> None:
+    """Give freed memory back to the system; allocators keep much of it otherwise."""
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)
+    if trim:
+        trim(0)
+
+
+def frees_memory(task: Callable[[Iterator], Iterator]) -> Callable[[Iterator], Iterator]:
+    """Let a function for ``mapInArrow`` release its memory at its end, since worker processes outlive their tasks."""
+    @wraps(task)
+    def run(batches: Iterator) -> Iterator:
+        yield from task(batches)
+        release_memory()
+
+    return run
+
+
 def text_slices(batches: Iterable[pa.RecordBatch], column: str = "text",
                 max_bytes: int = 4 << 20) -> Iterator[pa.RecordBatch]:
     """Cut Arrow batches so that each slice holds about ``max_bytes`` of ``column`` (one row at least)."""
