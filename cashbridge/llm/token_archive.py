@@ -27,7 +27,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cashbridge.llm.storage import open_input, open_output, scratch_path, stored, text_slices
+from cashbridge.llm.storage import forget_table, frees_memory, kept_table, open_input, open_output, scratch_path, stored, text_slices
 from cashbridge.llm.tokenization import SLICE_BYTES, PieceEncoder, shared_tokenizer
 
 MAGIC = b"TRA1"
@@ -214,8 +214,11 @@ class TokenArchive:
 
 def _tokenized(docs: DataFrame, tokenizer_path: str, end_id: int) -> DataFrame:
     """``doc_id``, ``n_tokens`` and ``ids``, unsigned and little-endian, in as few bytes as the vocabulary needs."""
+    job = uuid.uuid4().hex
+
     def tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = PieceEncoder(tokenizer_path)
+        # Later tasks of this job go on with the words that earlier ones have encoded.
+        encoder = kept_table(job, lambda: PieceEncoder(tokenizer_path, max_pieces=2_000_000))
         for part in text_slices(batches, max_bytes=SLICE_BYTES):
             ids, lengths = encoder.encode(part.column("text").to_pylist(), end_id)
             data, ends = ids.astype(kind).tobytes(), np.cumsum(lengths) * kind.itemsize
@@ -233,7 +236,10 @@ def _id_type(tokenizer_path: str, end_id: int) -> np.dtype:
 
 def count_tokens(tokenized: DataFrame, kind: np.dtype) -> DataFrame:
     """How often each token id (``id``, ``n``) occurs in the whole corpus."""
+    @frees_memory
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # All texts are tokenized by now.
+        forget_table()
         total = np.zeros(1, np.int64)
         for part in text_slices(batches, "ids"):
             found = np.bincount(np.frombuffer(b"".join(part.column("ids").to_pylist()), kind), minlength=len(total))

@@ -43,8 +43,8 @@ class _Positions(dict):
 class PieceEncoder:
     """Encodes lists of texts; remembers about ``max_pieces`` pieces.
 
-    Each task makes its own, so that a worker process holds no pieces while it
-    does other work.
+    Whoever makes one decides how long it lives: for one task, or for all tasks
+    of a job in a worker process, which then encode fewer pieces.
 
     When the table is full the half that was seen first stays: frequent words
     come early in any text.

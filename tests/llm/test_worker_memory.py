@@ -1,11 +1,13 @@
 """What worker processes keep from task to task."""
 
+import os
 import weakref
 
 import numpy as np
 
-from cashbridge.llm import near_duplicates, repeats
+from cashbridge.llm import near_duplicates, repeats, token_archive
 from cashbridge.llm.storage import forget_table, kept_table
+from cashbridge.llm.tokenization import PieceEncoder
 
 
 class Table:
@@ -35,3 +37,17 @@ def test_places_of_the_largest_filter_take_four_bytes():
     places = repeats._places(hashes, bits)
     assert places.itemsize == 4
     assert places[:, 0].tolist() == [0, bits - 1, ((1 << 64) - 1) % bits]
+
+
+def test_tasks_of_one_archive_share_encoded_words(spark, monkeypatch):
+    made = []
+    monkeypatch.setattr(token_archive, "PieceEncoder", lambda *a, **k: made.append(1) or PieceEncoder(*a, **k))
+    docs = spark.createDataFrame([(1, "some words")], "doc_id long, text string")
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    tasks = []
+    monkeypatch.setattr(type(docs), "mapInArrow", lambda self, task, schema: tasks.append(task))
+    token_archive._tokenized(docs, path, 2)
+    batch = docs.toArrow().to_batches()
+    ids = [[b.column("ids").to_pylist() for b in tasks[0](iter(batch))] for _ in range(2)]
+    assert ids[0] == ids[1] and len(made) == 1
+    forget_table()
